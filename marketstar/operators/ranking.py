@@ -19,7 +19,6 @@ otherwise the positions of tied rows are arbitrary.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -68,22 +67,25 @@ def with_tile(df: DataFrame, order_by: list[Column], tiles: int, tile_col: str)
             .drop("_position", "_total"))
 
 
-def _same(a, b) -> bool:
-    if a is None or (isinstance(a, float) and pd.isna(a)):
-        return b is None or (isinstance(b, float) and pd.isna(b))
-    return a == b
+def _partition_edges(group_col: str):
+    """Per partition: first key, last key and the length of the last key's run.
 
+    The returned function refers to nothing of this package, so it pickles by
+    value and runs on workers that have only pandas.
+    """
 
-def _matches(keys: pd.Series, value) -> pd.Series:
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return keys.isna()
-    return keys == value
+    def is_missing(value) -> bool:
+        return value is None or (isinstance(value, float) and value != value)
 
+    def same(a, b) -> bool:
+        return is_missing(b) if is_missing(a) else (not is_missing(b) and a == b)
 
-def _partition_edges(group_col: str):
-    """Per partition: first key, last key and the length of the last key's run."""
+    def matches(keys, value):
+        return keys.isna() if is_missing(value) else keys == value
 
     def edges(batches):
+        import pandas as pd
+
         pid, first, last, last_run, started = None, None, None, 0, False
         for pdf in batches:
             if pdf.empty:
@@ -93,8 +95,8 @@ def _partition_edges(group_col: str):
                 pid, first, started = int(pdf["_pid"].iloc[0]), keys.iloc[0], True
                 last, last_run = keys.iloc[0], 0
             tail = keys.iloc[-1]
-            run = int(_matches(keys, tail).sum())
-            if run == len(pdf) and _same(last, tail):
+            run = int(matches(keys, tail).sum())
+            if run == len(pdf) and same(last, tail):
                 last_run += run
             else:
                 last_run = run
@@ -108,6 +110,15 @@ def _partition_edges(group_col: str):
 def _number_within_groups(group_col: str, position_col: str, keep: list[str]):
     """Running 1-based count per group over a partition's rows in sorted order."""
 
+    def is_missing(value) -> bool:
+        return value is None or (isinstance(value, float) and value != value)
+
+    def same(a, b) -> bool:
+        return is_missing(b) if is_missing(a) else (not is_missing(b) and a == b)
+
+    def matches(keys, value):
+        return keys.isna() if is_missing(value) else keys == value
+
     def number(batches):
         prev, prev_count, at_start = None, 0, True
         for pdf in batches:
@@ -118,12 +129,12 @@ def _number_within_groups(group_col: str, position_col: str, keep: list[str]):
             head = keys.iloc[0]
             if at_start:
                 carry = pdf["_carry"].iloc[0]
-                base = int(carry) if _same(head, pdf["_first"].iloc[0]) and not pd.isna(carry) else 0
+                base = int(carry) if same(head, pdf["_first"].iloc[0]) and not is_missing(carry) else 0
                 at_start = False
             else:
-                base = prev_count if _same(head, prev) else 0
+                base = prev_count if same(head, prev) else 0
             if base:
-                pos = pos + _matches(keys, head).astype("int64") * base
+                pos = pos + matches(keys, head).astype("int64") * base
             prev, prev_count = keys.iloc[-1], int(pos.iloc[-1])
             out = pdf[keep].copy()
             out[position_col] = pos.to_numpy()

@@ -117,14 +117,14 @@ FCT_ORDERS_COLUMNS = (
     "order_date_key")
 
 
-def order_sequence(located_orders: DataFrame) -> DataFrame:
+def order_sequence(orders: DataFrame) -> DataFrame:
     """Number each person's orders by purchase time, then order id, from 1.
 
     Counts orders of every status. Computed with the skew-safe position
     operator, so one person with a third of all orders still spreads over
     many tasks.
     """
-    narrow = located_orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    narrow = orders.select("order_id", "customer_id", "order_purchase_timestamp")
     numbered = with_group_position(
         narrow, "customer_id",
         [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc_nulls_last()],
@@ -132,20 +132,20 @@ def order_sequence(located_orders: DataFrame) -> DataFrame:
     return numbered.select("order_id", F.col("_sequence").cast("int").alias("customer_order_sequence"))
 
 
-def fct_orders_wide(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
-                    order_reviews: DataFrame) -> DataFrame:
-    """The order fact plus the customer row's state at order time.
+def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
+               order_reviews: DataFrame) -> DataFrame:
+    """The order fact without the per-person sequence, plus the state at order time.
 
-    The three joins on ``order_id`` share one shuffle of the orders.
+    Delivery and revenue reports read this; only reports that need the
+    sequence pay for ranking each person's orders. The joins on ``order_id``
+    share one shuffle of the orders.
     """
     located = orders_with_person(stg_orders, stg_customers)
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
-    sequence = F.col("customer_order_sequence")
     return (located
             .join(order_revenue, "order_id", "left")
             .join(order_reviews.select("order_id", "review_score"), "order_id", "left")
-            .join(order_sequence(located), "order_id", "left")
             .select(
                 "order_id", "customer_id", "customer_order_id", "order_status", "order_purchase_timestamp",
                 "order_delivered_customer_date", "order_estimated_delivery_date",
@@ -153,12 +153,18 @@ def fct_orders_wide(stg_orders: DataFrame, stg_customers: DataFrame, order_reven
                 day_difference(estimated, delivered).alias("delivery_vs_estimate_days"),
                 on_time_flag(delivered, estimated).alias("is_on_time_delivery"),
                 "order_total_revenue", "merchandise_revenue", "freight_revenue", "item_count",
-                "review_score", sequence.alias("customer_order_sequence"),
-                F.when(sequence == 1, "New").otherwise("Returning").alias("customer_order_type"),
-                F.to_date("order_purchase_timestamp").alias("order_date_key"),
+                "review_score", F.to_date("order_purchase_timestamp").alias("order_date_key"),
                 "customer_state"))
 
 
+def fct_orders_wide(base: DataFrame) -> DataFrame:
+    """The order fact with sequence and type, plus the state at order time."""
+    sequence = F.col("customer_order_sequence")
+    return (base.join(order_sequence(base), "order_id", "left")
+            .withColumn("customer_order_type", F.when(sequence == 1, "New").otherwise("Returning"))
+            .select(*FCT_ORDERS_COLUMNS, "customer_state"))
+
+
 def fct_orders(wide: DataFrame) -> DataFrame:
     """Order fact over every status: person, delivery timing, revenue, review and sequence.
 
@@ -175,6 +181,26 @@ FCT_ORDER_ITEMS_COLUMNS = (
     "price", "freight_value", "item_total_revenue")
 
 
+ORDER_SIDE_COLUMNS = ("order_id", "customer_id", "customer_order_id", "order_status",
+                      "order_purchase_timestamp", "order_date_key", "delivery_days", "is_on_time_delivery",
+                      "review_score", "customer_state")
+
+
+def _lines(stg_order_items: DataFrame, orders: DataFrame, stg_products: DataFrame, columns) -> DataFrame:
+    order_side = orders.select(*ORDER_SIDE_COLUMNS, *[c for c in ("customer_order_type",) if c in columns])
+    return (stg_order_items
+            .join(order_side, "order_id")
+            .join(stg_products.select("product_id", "category_name"), "product_id", "left")
+            .withColumn("item_total_revenue", F.col("price") + F.col("freight_value"))
+            .select(*columns))
+
+
+def order_lines(stg_order_items: DataFrame, base: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """The order-line fact without the order type: what the revenue reports read."""
+    return _lines(stg_order_items, base, stg_products,
+                  [c for c in FCT_ORDER_ITEMS_COLUMNS if c != "customer_order_type"])
+
+
 def fct_order_items(stg_order_items: DataFrame, orders_wide: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Order-line fact: each line with its order fact, category and state at order time.
 
@@ -182,12 +208,4 @@ def fct_order_items(stg_order_items: DataFrame, orders_wide: DataFrame, stg_prod
     product table gives a null category (not 'unknown'). The state is the one
     on the order's own customer row, not the person's latest.
     """
-    order_side = orders_wide.select(
-        "order_id", "customer_id", "customer_order_id", "order_status", "order_purchase_timestamp",
-        "order_date_key", "delivery_days", "is_on_time_delivery", "review_score", "customer_order_type",
-        "customer_state")
-    return (stg_order_items
-            .join(order_side, "order_id")
-            .join(stg_products.select("product_id", "category_name"), "product_id", "left")
-            .withColumn("item_total_revenue", F.col("price") + F.col("freight_value"))
-            .select(*FCT_ORDER_ITEMS_COLUMNS))
+    return _lines(stg_order_items, orders_wide, stg_products, list(FCT_ORDER_ITEMS_COLUMNS))

@@ -97,10 +97,20 @@ class StarSchema:
     def dim_sellers(self) -> DataFrame:
         return marts.dim_sellers(self.stg_sellers)
 
+    @cached_property
+    def order_base(self) -> DataFrame:
+        """Order fact without sequence and type (no per-person ranking needed)."""
+        return marts.order_base(self.stg_orders, self.stg_customers, self.int_order_revenue,
+                                self.stg_order_reviews)
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """Line fact without the order type (no per-person ranking needed)."""
+        return marts.order_lines(self.stg_order_items, self.order_base, self.stg_products)
+
     @cached_property
     def fct_orders_wide(self) -> DataFrame:
-        return marts.fct_orders_wide(self.stg_orders, self.stg_customers, self.int_order_revenue,
-                                     self.stg_order_reviews)
+        return marts.fct_orders_wide(self.order_base)
 
     @cached_property
     def fct_orders(self) -> DataFrame:
