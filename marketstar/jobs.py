@@ -11,11 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.plans import approximate, measures, quality
+from marketstar.plans import approximate, measures, quality, warehouse
 from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
 from marketstar.plans.star import StarSchema
+from marketstar.session import shared_work_dir
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -195,7 +196,25 @@ def check_delivery_after_purchase(spark, source_dir):
 def check_no_negative_revenue(spark, source_dir): return quality.check_no_negative_revenue(_star(spark, source_dir))
 def check_revenue_reconciles(spark, source_dir): return quality.check_revenue_reconciles(_star(spark, source_dir))
 def check_rfm_reconciles(spark, source_dir): return quality.check_rfm_reconciles(_star(spark, source_dir))
-def quality_report(spark, source_dir): return quality.quality_report(_star(spark, source_dir))
+def quality_report(spark, source_dir, work_dir: str | None = None):
+    """Every declared data test, run over marts stored once in a work folder.
+
+    The marts are written under ``work_dir`` (default: a new folder under the
+    shared checkpoint folder) so each test scans a stored table instead of
+    rebuilding the marts from raw data.
+    """
+    star = _star(spark, source_dir)
+    target = work_dir or shared_work_dir(spark, "quality-marts")
+    return quality.quality_report(warehouse.build_marts(star, target))
+
+
+def warehouse_build(spark, source_dir, target_dir: str | None = None):
+    """Build the sixteen models, store the seven marts and run all data tests.
+
+    ``target_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    target = target_dir or shared_work_dir(spark, "warehouse")
+    return warehouse.warehouse_build(_star(spark, source_dir), target)
 
 
 # operations ---------------------------------------------------------------------------------

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +76,11 @@ ACCEPTED_MARTS = (("fct_orders", "customer_order_type", CUSTOMER_ORDER_TYPES),
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """Union many frames pairwise in a balanced tree, so each plan is analysed O(log n) times."""
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def _model(star: StarSchema, name: str) -> DataFrame:
@@ -144,14 +146,19 @@ def check_no_negative_revenue(star: StarSchema) -> DataFrame:
         "order_id", "order_total_revenue")
 
 
-def check_revenue_reconciles(star: StarSchema, tolerance: float = 0.05) -> DataFrame:
+def check_revenue_reconciles(star: StarSchema, tolerance: float = 0.05, orders: DataFrame | None = None,
+                             items: DataFrame | None = None) -> DataFrame:
     """Both revenue totals when order grain and line grain differ by more than the tolerance.
 
     A side without rows has a null total, so the comparison is unknown and
-    no row is returned, as in the warehouse's own test.
+    no row is returned, as in the warehouse's own test. By default the order
+    and line facts are read without their sequence columns, which the sums
+    do not need.
     """
-    order_total = star.order_base.agg(F.round(F.sum("order_total_revenue"), 2).alias("order_grain_total"))
-    item_total = star.order_lines.agg(F.round(F.sum("item_total_revenue"), 2)).scalar()
+    orders = star.order_base if orders is None else orders
+    items = star.order_lines if items is None else items
+    order_total = orders.agg(F.round(F.sum("order_total_revenue"), 2).alias("order_grain_total"))
+    item_total = items.agg(F.round(F.sum("item_total_revenue"), 2)).scalar()
     both = order_total.select("order_grain_total", item_total.alias("item_grain_total"))
     gap = F.abs(F.col("order_grain_total") - F.col("item_grain_total"))
     return both.where(gap > F.lit(tolerance).cast("decimal(3,2)"))
@@ -166,10 +173,40 @@ def check_rfm_reconciles(star: StarSchema) -> DataFrame:
 
 
 def _failures(kind: str, model: str, column: str, failing: DataFrame, count_col: str | None = None) -> DataFrame:
-    total = F.sum(count_col) if count_col else F.count(F.lit(1))
-    return failing.agg(F.coalesce(total, F.lit(0)).cast("long").alias("failures")).select(
-        F.lit(model).alias("model_name"), F.lit(kind).alias("test_name"), F.lit(column).alias("column_name"),
-        "failures")
+    total = f"sum({count_col})" if count_col else "count(1)"
+    return failing.selectExpr(
+        f"'{model}' AS model_name", f"'{kind}' AS test_name", f"'{column}' AS column_name",
+        f"CAST(coalesce({total}, 0) AS BIGINT) AS failures")
+
+
+def _in_list(values) -> str:
+    return ", ".join(repr(v) if isinstance(v, str) else str(v) for v in values)
+
+
+def _row_rules() -> dict[str, list[tuple[str, str, str]]]:
+    """Row-level rules per model as (test name, column, SQL predicate of a failing row)."""
+    rules: dict[str, list] = {}
+    for model, cols in STAGING_NOT_NULL + OTHER_NOT_NULL:
+        rules.setdefault(model, []).extend(("not_null", c, f"{c} IS NULL") for c in cols)
+    for model, col, values in ACCEPTED_STAGING + ACCEPTED_MARTS:
+        rules.setdefault(model, []).append(
+            ("accepted_values", col, f"{col} IS NOT NULL AND {col} NOT IN ({_in_list(values)})"))
+    rules["stg_order_reviews"].append(
+        ("accepted_range", "review_score", "review_score IS NOT NULL AND (review_score < 1 OR review_score > 5)"))
+    rules["fct_orders"].append(("delivery_after_purchase", "order_delivered_customer_date",
+                                "order_delivered_customer_date < order_purchase_timestamp"))
+    rules["fct_orders"].append(("no_negative_revenue", "order_total_revenue", "order_total_revenue < 0"))
+    return rules
+
+
+def _row_rule_counts(df: DataFrame, model: str, rules) -> DataFrame:
+    """All row-level rules of one model from a single aggregate over its rows."""
+    counts = df.selectExpr(*[f"count_if({cond}) AS r{i}" for i, (_, _, cond) in enumerate(rules)])
+    cells = ", ".join(f"'{test}', '{col}', r{i}" for i, (test, col, _) in enumerate(rules))
+    return counts.selectExpr(
+        f"'{model}' AS model_name",
+        f"stack({len(rules)}, {cells}) AS (test_name, column_name, failures)").selectExpr(
+        "model_name", "test_name", "column_name", "CAST(failures AS BIGINT) AS failures")
 
 
 def quality_report(star: StarSchema) -> DataFrame:
@@ -178,31 +215,21 @@ def quality_report(star: StarSchema) -> DataFrame:
     ``failures`` counts offending rows, or offending key values for
     uniqueness tests (a repeated key counts once). The rule set covers not-null
     columns, single and composite keys, relationships, accepted values, the
-    review score range and the four table-level assertions.
+    review score range and the four table-level assertions. All row-level
+    rules of a model come from one pass over it; each key rule is one
+    aggregation.
     """
-    rules: list[DataFrame] = []
-    for model, cols in STAGING_NOT_NULL + OTHER_NOT_NULL:
-        counts = checks.null_counts(_model(star, model), model, cols)
-        rules.append(counts.select("model_name", F.lit("not_null").alias("test_name"), "column_name",
-                                   F.col("null_rows").alias("failures")))
+    parts: list[DataFrame] = [_row_rule_counts(_model(star, model), model, rules)
+                              for model, rules in _row_rules().items()]
     for model, col in STAGING_KEYS + OTHER_KEYS:
-        rules.append(_failures("unique", model, col, checks.repeated_values(_model(star, model), col)))
+        parts.append(_failures("unique", model, col, checks.repeated_values(_model(star, model), col)))
     for model, a, b in COMPOSITE_KEYS:
-        rules.append(_failures("unique_combination", model, f"{a}, {b}",
+        parts.append(_failures("unique_combination", model, f"{a}, {b}",
                                checks.repeated_combinations(star.model(model), [a, b])))
     for child, col, parent, pcol in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
-        rules.append(_failures("relationship", child, col,
+        parts.append(_failures("relationship", child, col,
                                checks.orphan_keys(star.model(child), col, star.model(parent), pcol), "child_rows"))
-    for model, col, values in ACCEPTED_STAGING + ACCEPTED_MARTS:
-        rules.append(_failures("accepted_values", model, col,
-                               checks.values_outside(star.model(model), col, values), "rows"))
-    rules.append(_failures("accepted_range", "stg_order_reviews", "review_score", check_review_score_range(star)))
-    rules.append(_failures("delivery_after_purchase", "fct_orders", "order_delivered_customer_date",
-                           check_delivery_after_purchase(star)))
-    rules.append(_failures("no_negative_revenue", "fct_orders", "order_total_revenue",
-                           check_no_negative_revenue(star)))
-    rules.append(_failures("revenue_reconciles", "fct_orders", "order_total_revenue",
-                           check_revenue_reconciles(star)))
-    rules.append(_failures("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))
-    report = _union(rules)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    parts.append(_failures("revenue_reconciles", "fct_orders", "order_total_revenue",
+                           check_revenue_reconciles(star, orders=star.fct_orders, items=star.fct_order_items)))
+    parts.append(_failures("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))
+    return _union(parts).selectExpr("*", "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status")

@@ -42,6 +42,19 @@ class StarSchema:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_stored_marts(self, folder: str) -> "StarSchema":
+        """A copy whose dimension and fact models are read from tables stored under ``folder``.
+
+        Staging and intermediate models stay views over the raw tables. Tests
+        and reports over stored marts plan shallow scans instead of rebuilding
+        the marts.
+        """
+        stored = StarSchema(self.spark, self.raw, self.calendar)
+        for name, kind in MODEL_ORDER:
+            if kind == "table":
+                stored.__dict__[name] = self.spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+        return stored
+
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:
