@@ -16,16 +16,22 @@ from pathlib import Path
 from marketstar.plans.star import MODEL_ORDER
 
 SQL_DIR = Path(__file__).with_name("sql")
+# Statements of jobs outside the plans package live beside their own code.
+SQL_DIRS = (SQL_DIR, Path(__file__).parent.parent / "streaming" / "sql")
 MODEL_NAMES = tuple(name for name, _ in MODEL_ORDER)
 
 
 @lru_cache(maxsize=None)
 def body(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text().strip().rstrip(";")
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 
 def _models_read(text: str) -> set[str]:
