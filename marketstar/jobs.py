@@ -34,6 +34,7 @@ def stg_products(spark, source_dir): return _star(spark, source_dir).stg_product
 def stg_sellers(spark, source_dir): return _star(spark, source_dir).stg_sellers
 def int_order_revenue(spark, source_dir): return _star(spark, source_dir).int_order_revenue
 def int_customer_orders(spark, source_dir): return _star(spark, source_dir).int_customer_orders
+def dim_date(spark, source_dir): return _star(spark, source_dir).dim_date
 def dim_customers(spark, source_dir): return _star(spark, source_dir).dim_customers
 def dim_products(spark, source_dir): return _star(spark, source_dir).dim_products
 def dim_sellers(spark, source_dir): return _star(spark, source_dir).dim_sellers
