@@ -46,17 +46,18 @@ def with_global_position(df: DataFrame, order_by: list[Column], position_col: st
                          total_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order ``order_by``.
 
-    Runs entirely in the JVM. The only data outside the sort is one row per
-    partition (its row count), which is broadcast.
+    Runs entirely in the JVM. Outside the sort, the only data is one row per
+    partition (its offset and the grand total), which is broadcast.
     """
     tagged = _tag_partitions(sorted_snapshot(df, order_by))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(everything).alias("_grand_total"))
     out = (tagged.join(F.broadcast(offsets), "_pid")
            .withColumn(position_col, (F.col("_offset") + F.col("_row") + 1).cast("long")))
-    if total_col:
-        out = out.withColumn(total_col, sizes.select(F.sum("_n")).scalar())
+    out = out.withColumnRenamed("_grand_total", total_col) if total_col else out.drop("_grand_total")
     return out.drop("_pid", "_row", "_offset")
 
 
@@ -154,8 +155,7 @@ def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
     one vectorised pandas step.
     """
     keep = list(keep or df.columns)
-    if group_col not in keep:
-        keep.append(group_col)
+    inputs_cols = keep + ([group_col] if group_col not in keep else [])
     snapshot = sorted_snapshot(df, [F.col(group_col).asc_nulls_last(), *order_by])
     tagged = snapshot.withColumn("_pid", F.spark_partition_id())
     key_type = df.schema[group_col].dataType
@@ -170,5 +170,5 @@ def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
                .groupBy(F.col("later._pid").alias("_pid"), F.col("later._first").alias("_first"))
                .agg(F.sum("earlier._last_run").alias("_carry")))
     out_schema = StructType([tagged.schema[c] for c in keep] + [StructField(position_col, LongType(), False)])
-    inputs = tagged.select(*keep, "_pid").join(F.broadcast(carries), "_pid", "left")
+    inputs = tagged.select(*inputs_cols, "_pid").join(F.broadcast(carries), "_pid", "left")
     return inputs.mapInPandas(_number_within_groups(group_col, position_col, keep), out_schema)

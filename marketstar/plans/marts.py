@@ -157,10 +157,14 @@ def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: D
                 "customer_state"))
 
 
-def fct_orders_wide(base: DataFrame) -> DataFrame:
-    """The order fact with sequence and type, plus the state at order time."""
+def fct_orders_wide(base: DataFrame, located_orders: DataFrame) -> DataFrame:
+    """The order fact with sequence and type, plus the state at order time.
+
+    The sequence is numbered over the orders joined to their person only,
+    without the revenue and review joins it does not need.
+    """
     sequence = F.col("customer_order_sequence")
-    return (base.join(order_sequence(base), "order_id", "left")
+    return (base.join(order_sequence(located_orders), "order_id", "left")
             .withColumn("customer_order_type", F.when(sequence == 1, "New").otherwise("Returning"))
             .select(*FCT_ORDERS_COLUMNS, "customer_state"))
 

@@ -199,14 +199,29 @@ def _row_rules() -> dict[str, list[tuple[str, str, str]]]:
     return rules
 
 
-def _row_rule_counts(df: DataFrame, model: str, rules) -> DataFrame:
-    """All row-level rules of one model from a single aggregate over its rows."""
-    counts = df.selectExpr(*[f"count_if({cond}) AS r{i}" for i, (_, _, cond) in enumerate(rules)])
-    cells = ", ".join(f"'{test}', '{col}', r{i}" for i, (test, col, _) in enumerate(rules))
+def _row_rule_counts(df: DataFrame, model: str, rules, key: list[str] | None = None) -> DataFrame:
+    """All row-level rules of one model, and optionally its key rule, from one aggregate.
+
+    With a key, rows are first grouped by the key (the row-rule counts
+    combine map-side), and the second level counts the non-null keys held by
+    more than one row; a model's rules then cost one shuffle in all.
+    """
+    names = [f"r{i}" for i in range(len(rules))]
+    cells = [f"'{test}', '{col}', {name}" for name, (test, col, _) in zip(names, rules)]
+    if key:
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
+                                       *[F.expr(f"count_if({cond})").alias(n) for n, (_, _, cond) in zip(names, rules)])
+        filled = " AND ".join(f"{k} IS NOT NULL" for k in key) if len(key) == 1 else "TRUE"
+        counts = per_key.selectExpr(*[f"sum({n}) AS {n}" for n in names],
+                                    f"count_if(_rows > 1 AND {filled}) AS _key")
+        kind = "unique" if len(key) == 1 else "unique_combination"
+        cells.append(f"'{kind}', '{', '.join(key)}', _key")
+    else:
+        counts = df.selectExpr(*[f"count_if({cond}) AS {n}" for n, (_, _, cond) in zip(names, rules)])
     return counts.selectExpr(
         f"'{model}' AS model_name",
-        f"stack({len(rules)}, {cells}) AS (test_name, column_name, failures)").selectExpr(
-        "model_name", "test_name", "column_name", "CAST(failures AS BIGINT) AS failures")
+        f"stack({len(cells)}, {', '.join(cells)}) AS (test_name, column_name, failures)").selectExpr(
+        "model_name", "test_name", "column_name", "CAST(coalesce(failures, 0) AS BIGINT) AS failures")
 
 
 def quality_report(star: StarSchema) -> DataFrame:
@@ -219,13 +234,20 @@ def quality_report(star: StarSchema) -> DataFrame:
     rules of a model come from one pass over it; each key rule is one
     aggregation.
     """
-    parts: list[DataFrame] = [_row_rule_counts(_model(star, model), model, rules)
-                              for model, rules in _row_rules().items()]
+    keys: dict[str, list[list[str]]] = {}
     for model, col in STAGING_KEYS + OTHER_KEYS:
-        parts.append(_failures("unique", model, col, checks.repeated_values(_model(star, model), col)))
+        keys.setdefault(model, []).append([col])
     for model, a, b in COMPOSITE_KEYS:
-        parts.append(_failures("unique_combination", model, f"{a}, {b}",
-                               checks.repeated_combinations(star.model(model), [a, b])))
+        keys.setdefault(model, []).append([a, b])
+    parts: list[DataFrame] = []
+    for model, rules in _row_rules().items():
+        model_keys = keys.pop(model, [])
+        parts.append(_row_rule_counts(_model(star, model), model, rules, model_keys[0] if model_keys else None))
+        for extra in model_keys[1:]:
+            parts.append(_row_rule_counts(_model(star, model), model, [], extra))
+    for model, model_keys in keys.items():
+        for key in model_keys:
+            parts.append(_row_rule_counts(_model(star, model), model, [], key))
     for child, col, parent, pcol in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
         parts.append(_failures("relationship", child, col,
                                checks.orphan_keys(star.model(child), col, star.model(parent), pcol), "child_rows"))

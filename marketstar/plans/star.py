@@ -123,7 +123,7 @@ class StarSchema:
 
     @cached_property
     def fct_orders_wide(self) -> DataFrame:
-        return marts.fct_orders_wide(self.order_base)
+        return marts.fct_orders_wide(self.order_base, marts.orders_with_person(self.stg_orders, self.stg_customers))
 
     @cached_property
     def fct_orders(self) -> DataFrame:

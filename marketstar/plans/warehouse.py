@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,28 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Models that several marts read; a build keeps them between the mart writes.
+SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders")
+
+
 def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
-    """Publish the views, store the seven marts under ``target_dir`` and return the stored star."""
+    """Publish the views, store the seven marts under ``target_dir`` and return the stored star.
+
+    The models several marts share are persisted (memory, spilling to disk)
+    for the length of the build, so each is computed once; a lost executor
+    only recomputes its blocks from lineage.
+    """
     target = target_dir.rstrip("/")
-    for name, kind in MODEL_ORDER:
-        if kind == "view":
-            publish_view(star.model(name), name)
-        else:
-            publish_table(star.model(name), f"{target}/{name}")
+    shared = [star.model(name).persist(StorageLevel.MEMORY_AND_DISK) for name in SHARED_MODELS]
+    try:
+        for name, kind in MODEL_ORDER:
+            if kind == "view":
+                publish_view(star.model(name), name)
+            else:
+                publish_table(star.model(name), f"{target}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
     return star.with_stored_marts(target)
 
 
