@@ -12,10 +12,16 @@ with the number of lines.
 Every micro-batch writes the complete result over the output table. If a
 batch is replayed after a failure it rewrites the same rows, so no line is
 lost or counted twice.
+
+The order side is static. ``run_daily_revenue`` keeps a two-column
+projection of it (order id, purchase day), hash-partitioned by order id and
+persisted for the life of the query, so each micro-batch shuffles only its
+own lines instead of rescanning and reshuffling every order.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +30,17 @@ from pyspark.sql.types import StructType
 from marketstar.sources.schemas import RAW_SCHEMAS
 
 
+def purchase_days(orders: DataFrame) -> DataFrame:
+    """Order id and calendar day of purchase."""
+    return orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+
+
 def daily_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per purchase day: revenue (price plus freight) and number of lines."""
-    days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    """Per purchase day: revenue (price plus freight) and number of lines.
+
+    ``orders`` may be the order table or its ``purchase_days`` projection.
+    """
+    days = orders if set(orders.columns) == {"order_id", "purchase_date"} else purchase_days(orders)
     return (lines.join(days, "order_id")
             .groupBy("purchase_date")
             .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
@@ -52,8 +66,13 @@ def start_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame,
 def run_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame, table_path: str,
                       checkpoint_path: str, files_per_trigger: int = 1) -> DataFrame:
     """Consume every line file present now (resuming from the checkpoint) and return the stored table."""
-    query = start_daily_revenue(spark, lines_path, orders, table_path, checkpoint_path, files_per_trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    days = purchase_days(orders).repartition(partitions, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        query = start_daily_revenue(spark, lines_path, days, table_path, checkpoint_path, files_per_trigger)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        days.unpersist()
     return spark.read.parquet(table_path)
