@@ -76,15 +76,14 @@ class IncrementalStore:
             return self.spark.createDataFrame([], schema)
         return rows.where(F.col(VERSION).isin(*list(versions)))
 
+    def order_versions(self, versions: Iterable[int]) -> DataFrame:
+        """Every landed version of every order, with its ``_version``."""
+        return self._raw_table("order_headers", versions)
+
     def raw(self, versions: Iterable[int] | None = None) -> RawTables:
         """Landed raw tables as of the given versions (default: all committed)."""
         versions = [v for v, _ in self.committed()] if versions is None else list(versions)
-        orders = self._raw_table("order_headers", versions)
-        data_cols = [c for c in orders.columns if c != VERSION]
-        latest = (orders.groupBy("order_id")
-                  .agg(F.max_by(F.struct(*data_cols), F.col(VERSION)).alias("_row"))
-                  .select("_row.*"))
-        frames = {"order_headers": latest}
+        frames = {"order_headers": latest_versions(self.order_versions(versions))}
         for table in ACCUMULATED:
             frames[table] = self._raw_table(table, versions).drop(VERSION)
         return RawTables(frames)
@@ -112,13 +111,22 @@ class IncrementalStore:
             if previous is None:
                 merged = StarSchema(self.spark, current).model(name)
             else:
-                merged = merge_mart(name, self.spark, self.mart(name, previous), current, batch)
+                merged = merge_mart(name, self.spark, self.mart(name, previous), self.order_versions(versions),
+                                    current, batch)
             merged.write.mode("overwrite").parquet(f"{self.root}/marts/{name}/v={version}")
         self._commit(version, batch_id)
         return True
 
 
-def _touched_orders(current: RawTables, batch: Mapping[str, DataFrame], include_reviews: bool) -> DataFrame:
+def latest_versions(order_versions: DataFrame) -> DataFrame:
+    """Each order's row from its highest version (a partial aggregate per order id)."""
+    data_cols = [c for c in order_versions.columns if c != VERSION]
+    return (order_versions.groupBy("order_id")
+            .agg(F.max_by(F.struct(*data_cols), F.col(VERSION)).alias("_row"))
+            .select("_row.*"))
+
+
+def _touched_orders(order_versions: DataFrame, batch: Mapping[str, DataFrame], include_reviews: bool) -> DataFrame:
     """Order ids whose order row, lines, reviews or customer row appear in the batch."""
     ids = []
     if "order_headers" in batch:
@@ -128,26 +136,26 @@ def _touched_orders(current: RawTables, batch: Mapping[str, DataFrame], include_
     if include_reviews and "order_reviews" in batch:
         ids.append(batch["order_reviews"].select("order_id"))
     if "order_customers" in batch:
-        keys = batch["order_customers"].select(F.col("customer_id").alias("_key"))
-        ids.append(current["order_headers"].join(keys, F.col("customer_id") == F.col("_key"), "left_semi")
-                   .select("order_id"))
+        keys = batch["order_customers"].select("customer_id")
+        ids.append(order_versions.join(keys, "customer_id", "left_semi").select("order_id"))
     touched = ids[0]
     for more in ids[1:]:
         touched = touched.unionByName(more)
     return touched.distinct()
 
 
-def _persons_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return (orders.select(F.col("customer_id").alias("_key"))
-            .join(customers.select(F.col("customer_id").alias("_key"), "customer_unique_id"), "_key")
-            .select(F.col("customer_unique_id").alias("person")))
-
+def _restricted_to_persons(order_versions: DataFrame, current: RawTables, persons: DataFrame) -> RawTables:
+    """The raw rows of every order (any status) placed by the given persons.
 
-def _restricted_to_persons(current: RawTables, persons: DataFrame) -> RawTables:
-    """The raw rows of every order (any status) placed by the given persons."""
+    Only the versions of these persons' orders are resolved, so a batch costs
+    work in proportion to the persons it touches, not to the order history.
+    """
     customers = current["order_customers"].join(
         persons.select(F.col("person").alias("customer_unique_id")), "customer_unique_id", "left_semi")
-    orders = current["order_headers"].join(customers.select("customer_id"), "customer_id", "left_semi")
+    keys = customers.select("customer_id")
+    candidates = order_versions.join(keys, "customer_id", "left_semi").select("order_id").distinct()
+    orders = latest_versions(order_versions.join(candidates, "order_id", "left_semi")).join(
+        keys, "customer_id", "left_semi")
     order_ids = orders.select("order_id")
     return RawTables({
         "order_headers": orders,
@@ -157,12 +165,17 @@ def _restricted_to_persons(current: RawTables, persons: DataFrame) -> RawTables:
     })
 
 
-def merge_mart(name: str, spark: SparkSession, stored: DataFrame, current: RawTables,
+def merge_mart(name: str, spark: SparkSession, stored: DataFrame, order_versions: DataFrame, current: RawTables,
                batch: Mapping[str, DataFrame]) -> DataFrame:
-    """The stored mart with every row the batch affects recomputed from the current raw rows."""
-    touched = _touched_orders(current, batch, include_reviews=(name == "fct_orders"))
-    touched_now = current["order_headers"].join(touched, "order_id", "left_semi")
-    persons = _persons_of(touched_now, current["order_customers"])
+    """The stored mart with every row the batch affects recomputed from the landed raw rows.
+
+    ``order_versions`` holds every landed order version; ``current`` supplies
+    the accumulated customer rows, lines and reviews.
+    """
+    touched = _touched_orders(order_versions, batch, include_reviews=(name == "fct_orders"))
+    touched_keys = order_versions.join(touched, "order_id", "left_semi").select("customer_id")
+    persons = (current["order_customers"].join(touched_keys, "customer_id", "left_semi")
+               .select(F.col("customer_unique_id").alias("person")))
     if "order_customers" in batch:
         persons = persons.unionByName(batch["order_customers"].select(F.col("customer_unique_id").alias("person")))
     if name == "fct_orders":
@@ -170,7 +183,7 @@ def merge_mart(name: str, spark: SparkSession, stored: DataFrame, current: RawTa
         before = stored.join(touched, "order_id", "left_semi").select(F.col("customer_id").alias("person"))
         persons = persons.unionByName(before)
     persons = persons.distinct()
-    rebuilt = StarSchema(spark, _restricted_to_persons(current, persons)).model(name)
+    rebuilt = StarSchema(spark, _restricted_to_persons(order_versions, current, persons)).model(name)
     if name == "fct_orders":
         replaced = rebuilt.select("order_id").unionByName(touched.select("order_id"))
         kept = stored.join(replaced, "order_id", "left_anti")
