@@ -61,3 +61,18 @@ def test_no_single_partition_exchange_over_the_rows(frame):
     assert "rangepartitioning" in plan.lower() or "LogicalRDD" in plan or "Scan ExistingRDD" in plan
     rows_plan = with_tile(frame, [F.col("v").asc(), F.col("order_id").asc()], 4, "t")
     assert rows_plan.rdd.getNumPartitions() >= 1
+
+
+def test_group_position_across_many_small_arrow_batches(spark):
+    # Made-up rows; tiny Arrow batches make every group span several batches inside a partition.
+    rows = [(f"o{i:05d}", "hot" if i % 2 else f"g{i % 5}", i % 17) for i in range(3000)]
+    df = spark.createDataFrame(rows, "order_id string, person string, v int").repartition(5)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        order = [F.col("v").asc(), F.col("order_id").asc()]
+        got = sorted(with_group_position(df, "person", order, "seq", keep=["order_id"]).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
+    assert got == sorted(want.collect())
