@@ -144,17 +144,31 @@ def _number_within_groups(group_col: str, position_col: str, keep: list[str]):
     return number
 
 
+# Largest group a single task may number on its own.
+MAX_GROUP_ROWS = 5_000_000
+
+
 def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
-                        position_col: str = "position", keep: list[str] | None = None) -> DataFrame:
+                        position_col: str = "position", keep: list[str] | None = None,
+                        max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """Add the 1-based position of each row inside its ``group_col`` group.
 
-    Same result as ``row_number()`` over ``partitionBy(group_col).orderBy(order_by)``,
-    but a group may span many partitions. ``group_col`` is a string column;
-    null is a group of its own. ``keep`` names the columns to return besides
-    the position (default: all); keep it narrow, as these rows pass through
-    one vectorised pandas step.
+    Same result as ``row_number()`` over ``partitionBy(group_col).orderBy(order_by)``.
+    One aggregate first measures the largest group. When no group holds more
+    than ``max_group_rows`` rows, the plain window is used: each group is one
+    task, and no task holds more than that bound. Otherwise a hot group spans
+    many partitions of a range-partitioned sort, and one vectorised pandas
+    pass per partition numbers the rows and carries counts across partition
+    edges. ``group_col`` is a string column; null is a group of its own.
+    ``keep`` names the columns to return besides the position (default: all).
     """
     keep = list(keep or df.columns)
+    if max_group_rows is not None:
+        largest = (df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
+                   .agg(F.max("_rows")).first()[0])
+        if largest is None or largest <= max_group_rows:
+            window = Window.partitionBy(group_col).orderBy(*order_by)
+            return df.select(*keep, F.row_number().over(window).cast("long").alias(position_col))
     inputs_cols = keep + ([group_col] if group_col not in keep else [])
     snapshot = sorted_snapshot(df, [F.col(group_col).asc_nulls_last(), *order_by])
     tagged = snapshot.withColumn("_pid", F.spark_partition_id())
