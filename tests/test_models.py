@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketstar.plans.reference_sql import statement
+from marketstar.plans.statements import statement
 from marketstar.plans.star import MODEL_ORDER, StarSchema
 from tests.conftest import assert_same_rows, data_dir, duck_for
 

@@ -3,12 +3,12 @@
 import pytest
 
 from marketstar import jobs
-from marketstar.plans import reference_sql
+from marketstar.plans import statements
 from marketstar.plans.star import MODEL_ORDER
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 MODELS = {name for name, _ in MODEL_ORDER}
-REPORTS = [name for name in reference_sql.available() if name not in MODELS and hasattr(jobs, name)]
+REPORTS = [name for name in statements.available() if name not in MODELS and hasattr(jobs, name)]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -21,6 +21,6 @@ def folder_and_duck(request):
 def test_report_matches_sql(spark, folder_and_duck, name):
     folder, duck = folder_and_duck
     df = getattr(jobs, name)(spark, folder)
-    expected = duck.sql(reference_sql.statement(name))
+    expected = duck.sql(statements.statement(name))
     assert df.columns == expected.columns
     assert_same_rows(df, expected)
