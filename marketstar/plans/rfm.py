@@ -39,14 +39,26 @@ def rfm_base(customer_orders: DataFrame) -> DataFrame:
         F.col("total_revenue").alias("monetary"))
 
 
-def score(base: DataFrame, tiles: int = 4) -> DataFrame:
-    """Exact quartile scores for recency (4 = most recent) and spend (4 = highest).
+def last_day_order():
+    """Earliest last purchase day first: the same order as most days since the last purchase first."""
+    return [F.to_date("last_order_date").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+
+
+def score(customer_orders: DataFrame, tiles: int = 4) -> DataFrame:
+    """Exact quartile scores for recency (4 = most recent) and spend (4 = highest), plus recency days.
 
     Ties are broken by ascending person id. Quartiles come from exact
     positions computed across all partitions, never in a single task.
+    Recency is ranked by the last purchase day, which orders persons exactly
+    as the day count does, so the latest purchase (a scalar subquery) is only
+    read afterwards, from the checkpointed rows.
     """
-    scored = with_tile(base, recency_order(), tiles, "recency_score")
-    return with_tile(scored, monetary_order(), tiles, "monetary_score")
+    base = customer_orders.select("customer_id", F.col("order_count").alias("frequency"),
+                                  F.col("total_revenue").alias("monetary"), "last_order_date")
+    scored = with_tile(base, last_day_order(), tiles, "recency_score")
+    scored = with_tile(scored, monetary_order(), tiles, "monetary_score")
+    latest = scored.select(F.max("last_order_date")).scalar()
+    return scored.withColumn("recency_days", day_difference(latest, F.col("last_order_date")))
 
 
 def finish(scored: DataFrame) -> DataFrame:
@@ -61,4 +73,4 @@ def finish(scored: DataFrame) -> DataFrame:
 
 def fct_customer_rfm(customer_orders: DataFrame, tiles: int = 4) -> DataFrame:
     """One scored and segmented row per person with valid purchases."""
-    return finish(score(rfm_base(customer_orders), tiles))
+    return finish(score(customer_orders, tiles))
