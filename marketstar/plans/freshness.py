@@ -24,7 +24,8 @@ def source_freshness(spark: SparkSession, raw: RawTables, as_of: dt.datetime, wa
     """
     if warn_hours > error_hours:
         raise ValueError("warn_hours must not exceed error_hours")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    # Built from text so the session time zone cannot shift a time that has no zone.
+    as_of_col = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     latest = reduce(DataFrame.unionByName, [
         raw[table].agg(F.max(F.col(column).cast("timestamp_ntz")).alias("latest_event"))
         .select(F.lit(table).alias("table_name"), "latest_event")

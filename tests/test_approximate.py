@@ -9,7 +9,7 @@ from marketstar.plans.approximate import approx_tile
 from marketstar.plans.rfm import monetary_order, recency_order
 from tests.conftest import data_dir
 
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
