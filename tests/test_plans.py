@@ -41,3 +41,21 @@ def test_status_filter_reaches_the_scan(spark):
     text = jobs.int_customer_orders(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert re.search(r"PushedFilters: \[[^\]]*Not\(In\(order_status", text)
+
+
+GROWING_JOINS = ["stg_products", "int_customer_orders", "dim_customers", "fct_order_items", "revenue_by_category",
+                 "payment_reconciliation", "seller_scorecard", "cohort_retention", "check_relationships"]
+
+
+@pytest.mark.parametrize("name", GROWING_JOINS)
+def test_no_forced_broadcast_of_growing_tables(spark, name):
+    # With automatic broadcasting off (as for tables above the threshold at scale), no join of
+    # order-, line-, person- or product-sized data may still be a broadcast.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
