@@ -176,13 +176,16 @@ def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
     edge_schema = StructType([StructField("_pid", tagged.schema["_pid"].dataType),
                               StructField("_first", key_type), StructField("_last", key_type),
                               StructField("_last_run", LongType())])
-    edges = tagged.select("_pid", group_col).mapInPandas(_partition_edges(group_col), edge_schema)
+    # One row per partition; kept so both sides of the self join read one pandas pass.
+    edges = tagged.select("_pid", group_col).mapInPandas(_partition_edges(group_col), edge_schema).persist()
     later, earlier = edges.alias("later"), edges.alias("earlier")
     carries = (later.join(F.broadcast(earlier),
                           (F.col("earlier._pid") < F.col("later._pid"))
                           & F.col("earlier._last").eqNullSafe(F.col("later._first")))
                .groupBy(F.col("later._pid").alias("_pid"), F.col("later._first").alias("_first"))
-               .agg(F.sum("earlier._last_run").alias("_carry")))
+               .agg(F.sum("earlier._last_run").alias("_carry"))
+               .checkpoint(eager=True))
+    edges.unpersist()
     out_schema = StructType([tagged.schema[c] for c in keep] + [StructField(position_col, LongType(), False)])
     inputs = tagged.select(*inputs_cols, "_pid").join(F.broadcast(carries), "_pid", "left")
     return inputs.mapInPandas(_number_within_groups(group_col, position_col, keep), out_schema)
