@@ -144,13 +144,13 @@ def _number_within_groups(group_col: str, position_col: str, keep: list[str]):
     return number
 
 
-# Largest group a single task may number on its own.
+# Largest group a single task may number on its own; 0 spreads every group.
 MAX_GROUP_ROWS = 5_000_000
 
 
 def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
                         position_col: str = "position", keep: list[str] | None = None,
-                        max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+                        max_group_rows: int | None = None) -> DataFrame:
     """Add the 1-based position of each row inside its ``group_col`` group.
 
     Same result as ``row_number()`` over ``partitionBy(group_col).orderBy(order_by)``.
@@ -161,12 +161,14 @@ def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
     pass per partition numbers the rows and carries counts across partition
     edges. ``group_col`` is a string column; null is a group of its own.
     ``keep`` names the columns to return besides the position (default: all).
+    ``max_group_rows`` defaults to ``MAX_GROUP_ROWS``.
     """
     keep = list(keep or df.columns)
-    if max_group_rows is not None:
+    bound = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    if bound > 0:
         largest = (df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
                    .agg(F.max("_rows")).first()[0])
-        if largest is None or largest <= max_group_rows:
+        if largest is None or largest <= bound:
             window = Window.partitionBy(group_col).orderBy(*order_by)
             return df.select(*keep, F.row_number().over(window).cast("long").alias(position_col))
     inputs_cols = keep + ([group_col] if group_col not in keep else [])

@@ -42,7 +42,7 @@ def test_tile_matches_ntile_with_nulls_and_ties(frame, tiles):
 def test_group_position_matches_row_number_with_a_hot_group(frame):
     order = [F.col("v").asc(), F.col("order_id").asc()]
     want = frame.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
-    for bound in (None, 1, 10**9):  # always spread, spread because a group is over the bound, plain window
+    for bound in (0, 1, 10**9):  # always spread, spread because a group is over the bound, plain window
         got = with_group_position(frame, "person", order, "seq", keep=["order_id"], max_group_rows=bound)
         assert sorted(got.collect()) == sorted(want.collect())
 
@@ -50,7 +50,7 @@ def test_group_position_matches_row_number_with_a_hot_group(frame):
 def test_group_position_with_null_group_and_many_partitions(spark):
     rows = [(f"o{i:04d}", None if i % 5 == 0 else f"g{i % 3}", i) for i in range(600)]
     df = spark.createDataFrame(rows, "order_id string, person string, v int").repartition(13)
-    got = with_group_position(df, "person", [F.col("v").asc()], "seq", keep=["order_id"], max_group_rows=None)
+    got = with_group_position(df, "person", [F.col("v").asc()], "seq", keep=["order_id"], max_group_rows=0)
     want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy("v")).alias("seq"))
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -73,7 +73,7 @@ def test_group_position_across_many_small_arrow_batches(spark):
     try:
         order = [F.col("v").asc(), F.col("order_id").asc()]
         got = sorted(with_group_position(df, "person", order, "seq", keep=["order_id"],
-                                         max_group_rows=None).collect())
+                                         max_group_rows=0).collect())
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
