@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.plans import approximate, measures, quality, warehouse
@@ -16,7 +17,7 @@ from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
 from marketstar.plans.star import StarSchema
-from marketstar.session import shared_work_dir
+from marketstar.session import checkpoint_root, shared_work_dir
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -197,16 +198,26 @@ def check_delivery_after_purchase(spark, source_dir):
 def check_no_negative_revenue(spark, source_dir): return quality.check_no_negative_revenue(_star(spark, source_dir))
 def check_revenue_reconciles(spark, source_dir): return quality.check_revenue_reconciles(_star(spark, source_dir))
 def check_rfm_reconciles(spark, source_dir): return quality.check_rfm_reconciles(_star(spark, source_dir))
-def quality_report(spark, source_dir, work_dir: str | None = None):
-    """Every declared data test, run over marts stored once in a work folder.
+# Models the data tests read several times; the report keeps them for its one pass.
+REPORT_SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders", "dim_customers", "fct_orders",
+                        "fct_order_items", "fct_customer_rfm")
 
-    The marts are written under ``work_dir`` (default: a new folder under the
-    shared checkpoint folder) so each test scans a stored table instead of
-    rebuilding the marts from raw data.
+
+def quality_report(spark, source_dir):
+    """Every declared data test, one row per rule with its failures and status.
+
+    The models the tests share are persisted (memory, spilling to disk) while
+    the report runs once; its 86 rows are then kept in a reliable checkpoint
+    and the models released, so the returned table is a scan of stored rows.
     """
     star = _star(spark, source_dir)
-    target = work_dir or shared_work_dir(spark, "quality-marts")
-    return quality.quality_report(warehouse.build_marts(star, target))
+    checkpoint_root(spark)
+    shared = [star.model(name).persist(StorageLevel.MEMORY_AND_DISK) for name in REPORT_SHARED_MODELS]
+    try:
+        return quality.quality_report(star).checkpoint(eager=True)
+    finally:
+        for df in shared:
+            df.unpersist()
 
 
 def warehouse_build(spark, source_dir, target_dir: str | None = None):

@@ -56,3 +56,11 @@ def test_two_builds_give_identical_marts_and_a_failed_build_recovers(spark, tmp_
     assert {name: sorted(df.collect()) for name, df in stored_marts(spark, target).items()} == snapshot
     for name, df in stored_marts(spark, target).items():
         assert df.count() == first[name]
+
+
+def test_report_job_equals_report_over_stored_marts(spark, odd_star, tmp_path):
+    from marketstar import jobs
+
+    direct = sorted(tuple(r) for r in jobs.quality_report(spark, data_dir("odd")).collect())
+    stored = warehouse.build_marts(odd_star, str(tmp_path / "marts"))
+    assert direct == sorted(tuple(r) for r in quality.quality_report(stored).collect())
