@@ -191,3 +191,72 @@ def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
     out_schema = StructType([tagged.schema[c] for c in keep] + [StructField(position_col, LongType(), False)])
     inputs = tagged.select(*inputs_cols, "_pid").join(F.broadcast(carries), "_pid", "left")
     return inputs.mapInPandas(_number_within_groups(group_col, position_col, keep), out_schema)
+
+
+# Row count from which quantile bands replace the full sort in ``with_tile_by_bands``.
+BANDS_FROM_ROWS = 20_000_000
+
+
+def with_tile_by_bands(df: DataFrame, key: Column, id_col: str, tiles: int, tile_col: str,
+                       accuracy: int = 10_000, min_rows: int | None = None) -> DataFrame:
+    """NTILE(``tiles``) over ``key`` ascending (nulls last), ties broken by ``id_col``, without a full sort.
+
+    Exactly the result of ``with_tile``. Approximate quantiles (a mergeable
+    sketch with rank error at most n/``accuracy``) give, around each tile
+    boundary, a narrow band of key values that must contain the boundary
+    row. One pass of exact counts verifies every band; a row below or above
+    all bands gets its tile by comparison, and only the rows inside a band,
+    and rows with a null key, are sorted to find their exact positions. If a
+    band fails its check the function falls back to ``with_tile``. Work
+    beyond two aggregation passes is proportional to the band rows, not to
+    all rows. Below ``min_rows`` rows (default ``BANDS_FROM_ROWS``) the
+    checkpointed rows are simply sorted, which costs fewer jobs there.
+    """
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_k", key).checkpoint(eager=True)
+    n, filled = keyed.agg(F.count(F.lit(1)), F.count("_k")).first()
+    order = [F.col("_k").asc_nulls_last(), F.col(id_col).asc_nulls_last()]
+    if n == 0:
+        return keyed.withColumn(tile_col, F.lit(None).cast("int")).drop("_k")
+    if n < (BANDS_FROM_ROWS if min_rows is None else min_rows):
+        return with_tile(keyed, order, tiles, tile_col).drop("_k")
+    q, m = divmod(n, tiles)
+    inner = [b * q + min(b, m) for b in range(1, tiles)]
+    inner = [boundary for boundary in inner if boundary < filled]
+    bands: list[tuple] = []
+    if inner:
+        slack = 2 * filled // accuracy + 2
+        fractions = []
+        for boundary in inner:
+            fractions += [max(0.0, (boundary - slack) / filled), min(1.0, (boundary + slack) / filled)]
+        cuts = keyed.where(F.col("_k").isNotNull()).agg(F.percentile_approx("_k", fractions, accuracy)).first()[0]
+        bands = [(cuts[2 * i], cuts[2 * i + 1]) for i in range(len(inner))]
+    merged: list[list] = []
+    for lo, hi in sorted(bands):
+        if merged and lo <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], hi)
+        else:
+            merged.append([lo, hi])
+    k = F.col("_k")
+    checks = [F.count_if(k < F.lit(lo)) for lo, _ in bands] + [F.count_if(k <= F.lit(hi)) for _, hi in bands]
+    sizes = [F.count_if((k >= F.lit(lo)) & (k <= F.lit(hi))) for lo, hi in merged]
+    below = [F.count_if(k < F.lit(lo)) for lo, _ in merged]
+    counts = keyed.select(*(checks + sizes + below or [F.lit(0)])).first() if (checks or merged) else []
+    lows, highs = counts[:len(bands)], counts[len(bands):2 * len(bands)]
+    if any(not (low <= boundary <= high) for low, high, boundary in zip(lows, highs, inner)):
+        return with_tile(df, [key.asc_nulls_last(), F.col(id_col).asc_nulls_last()], tiles, tile_col)
+    band_sizes = counts[2 * len(bands):2 * len(bands) + len(merged)]
+    band_below = counts[2 * len(bands) + len(merged):2 * len(bands) + 2 * len(merged)]
+    in_band = k.isNull()
+    offset = F.when(k.isNull(), F.lit(filled - sum(band_sizes)))
+    earlier = 0
+    for (lo, hi), size, below_count in zip(merged, band_sizes, band_below):
+        inside = (k >= F.lit(lo)) & (k <= F.lit(hi))
+        in_band = in_band | inside
+        offset = offset.when(inside, F.lit(below_count - earlier))
+        earlier += size
+    above = sum((F.when(k > F.lit(hi), 1).otherwise(0) for _, hi in bands), F.lit(0))
+    outside = keyed.where(~in_band).withColumn(tile_col, (F.lit(1) + above).cast("int"))
+    ranked = with_global_position(keyed.where(in_band), order, "_p")
+    inside_rows = ranked.withColumn(tile_col, tile_of_position(F.col("_p") + offset, F.lit(n), tiles)).drop("_p")
+    return outside.unionByName(inside_rows).drop("_k")

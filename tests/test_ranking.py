@@ -78,3 +78,18 @@ def test_group_position_across_many_small_arrow_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
     assert got == sorted(want.collect())
+
+
+@pytest.mark.parametrize("tiles,accuracy", [(1, 10_000), (4, 10_000), (4, 20), (7, 50), (4, None)])
+def test_banded_tiles_equal_ntile(frame, tiles, accuracy):
+    from marketstar.operators.ranking import with_tile_by_bands
+
+    for key in ("v", "w"):
+        order = [F.col(key).asc_nulls_last(), F.col("order_id").asc()]
+        if accuracy is None:  # default row bound: small inputs take the sort path
+            got = with_tile_by_bands(frame, F.col(key), "order_id", tiles, "t").select("order_id", "t")
+        else:
+            got = with_tile_by_bands(frame, F.col(key), "order_id", tiles, "t", accuracy, min_rows=0).select(
+                "order_id", "t")
+        want = frame.select("order_id", F.ntile(tiles).over(Window.orderBy(*order)).alias("t"))
+        assert sorted(got.collect()) == sorted(want.collect()), key

@@ -57,6 +57,7 @@ def skewed_folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", CHECKED)
 def test_exact_under_skew_with_hot_groups_spread(spark, skewed_folder, monkeypatch, name):
     monkeypatch.setattr(ranking, "MAX_GROUP_ROWS", 0)  # force the spread path for every person
+    monkeypatch.setattr(ranking, "BANDS_FROM_ROWS", 0)  # and quantile bands for every quartile score
     got = getattr(jobs, name)(spark, skewed_folder)
     if name == "quality_report":
         assert got.count() == 86
