@@ -131,7 +131,9 @@ def at_risk_customers(rfm: DataFrame, dim_customers: DataFrame, k: int | None =
 # revenue -------------------------------------------------------------------
 
 def _share_of_total(grouped: DataFrame, value: str) -> DataFrame:
-    return grouped.withColumn(f"{value}_share", ratio(F.col(value), F.sum(value).over(_everything())))
+    """Each group's share of the grand total; the total is a scalar subquery over the grouped rows."""
+    total = grouped.select(F.sum(value)).scalar()
+    return grouped.withColumn(f"{value}_share", ratio(F.col(value), total))
 
 
 def revenue_by_category(items: DataFrame) -> DataFrame:
@@ -332,7 +334,7 @@ def payment_mix(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
         F.sum("payment_value").alias("total_value"),
         F.avg("payment_installments").cast("double").alias("avg_installments"))
-    return grouped.withColumn("value_share", ratio(F.col("total_value"), F.sum("total_value").over(_everything())))
+    return _share_of_total(grouped, "total_value").withColumnRenamed("total_value_share", "value_share")
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: float = 0.05) -> DataFrame:
