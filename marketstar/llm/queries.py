@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import substring_dedup
+from marketstar.llm import (bpe, decontamination, lm_scoring, quality, substring_dedup, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +18,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 20 words or more from earlier in the corpus, and a digest of the rest."""
     found = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are under an n-gram model of all other documents."""
+    return lm_scoring.score(_table(spark, folder, "documents"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part of the labels that is kept for measuring a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality; a third of the labels is never learned from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    weights = quality.train(docs, labels.where(~_held_out(3, 1)))
+    return (quality.score(docs, weights)
+            .select("doc_id", _held_out(3, 1).alias("held_out"), "score",
+                    F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic; a fifth of the labels is never learned from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~_held_out(5, 0)))
+    return (toxicity.score(docs, model)
+            .select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                    F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its token ids and of the text they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode(_table(spark, folder, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -50,31 +50,46 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the bounds of each text's words as in ``words``.
 
+    ``fold_case`` reads A-Z as a-z.
+    """
+    return token_hashes(texts, _WORDS, fold_case)
+
+
+def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, for tokens that are the longest runs of bytes of one kind.
+
+    ``kinds`` gives each of the 256 byte values its kind; kind 0 only separates.
     The hash is a polynomial over the bytes, taken from running sums, so its cost
-    does not depend on the number of words. ``fold_case`` reads A-Z as a-z.
+    does not depend on the number of tokens.
     """
+    data, offsets = string_bytes(texts)
+    if not len(data):
+        return np.zeros(0, np.uint64), offsets
+    kind = kinds[data]
+    change = np.ones(len(data) + 1, bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[offsets] = True
+    inked = kind != 0
+    starts, ends = np.flatnonzero(change[:-1] & inked), np.flatnonzero(change[1:] & inked) + 1
+    return span_hashes(data, starts, ends, _FOLDED if fold_case else _BYTES), np.searchsorted(starts, offsets)
+
+
+def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes in a row and where each text begins; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.string()), "")
+    texts = pc.fill_null(texts.cast(pa.binary()), b"")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    inked = ~_SPACE[data]
-    breaks = np.zeros(len(data) + 1, bool)
-    breaks[offsets] = True
-    first = inked.copy()
-    first[1:] &= ~inked[:-1] | breaks[1:-1]
-    last = inked
-    last[:-1] &= ~inked[1:] | breaks[1:-1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return _spans(data, starts, ends, _FOLDED if fold_case else _BYTES), np.searchsorted(starts, offsets)
-
-
-def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    data = np.frombuffer(texts.buffers()[2], np.uint8) if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                table: np.ndarray | None = None) -> np.ndarray:
     """The hash of each span of bytes, a stretch of spans at a time to bound memory."""
+    table = _BYTES if table is None else table
     result = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -90,7 +105,7 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.nda
 
 
 _STRETCH = 1 << 18
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_WORDS = (~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])).astype(np.uint8)
 
 
 @functools.cache
