@@ -39,7 +39,17 @@ _END = b"\xff"
 _NEVER = 1 << 62
 
 #: Pairs of tokens whose test result a worker keeps, and words whose ids it keeps; others are worked out again.
-KNOWN_PAIRS, KNOWN_WORDS = 1 << 20, 1 << 18
+KNOWN_PAIRS, KNOWN_WORDS = 1 << 20, 1 << 16
+
+
+def token_names(source: str) -> list[str]:
+    """The name of each token id in a vocabulary file's text, special tokens included."""
+    data = json.loads(source)
+    ids = data["model"]["vocab"] | {x["content"]: x["id"] for x in data["added_tokens"]}
+    names = [""] * (1 + max(ids.values()))
+    for name, i in ids.items():
+        names[i] = name
+    return names
 
 
 class Vocabulary:
@@ -50,9 +60,7 @@ class Vocabulary:
         model = data["model"]
         suffix = model["end_of_word_suffix"]
         self.special = {x["content"]: x["id"] for x in data["added_tokens"]}
-        self.names = [""] * (1 + max([*model["vocab"].values(), *self.special.values()]))
-        for name, i in [*model["vocab"].items(), *self.special.items()]:
-            self.names[i] = name
+        self.size = len(token_names(source))
         plain = _plain_bytes()
 
         raw = {c + end: bytes([b]) + mark for c, b in plain.items() if b != _END[0]
@@ -111,10 +119,10 @@ class Vocabulary:
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens stays as it is when the text of both is encoded together."""
-        keys = left * len(self.names) + right
+        keys = left * self.size + right
         new = words_of.distinct(keys[words_of.places(keys, self.pairs) < 0])
         if len(new):
-            a, b = np.divmod(new, len(self.names))
+            a, b = np.divmod(new, self.size)
             fits = np.array([self.merge(self.text[x] + self.text[y]) == [x, y] for x, y in zip(a.tolist(), b.tolist())])
             if len(self.pairs) > KNOWN_PAIRS:
                 wanted = words_of.places(self.pairs, words_of.distinct(keys)) >= 0
@@ -218,7 +226,7 @@ def encode(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", tex
     def run(batches):
         model = vocabulary(source)
         for batch in batches:
-            for part in words_of.slices(batch, "text", 8 << 20):
+            for part in words_of.slices(batch, "text", 4 << 20):
                 ids, bounds = encode_texts(part["text"], model)
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "ids": _binary(ids.astype("<u4"), bounds)})
 
@@ -229,12 +237,12 @@ def encode(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", tex
 def decode(encoded: DataFrame, vocabulary_file: str, ids_column: str = "ids") -> DataFrame:
     """All columns, and ``decoded``: the names of the tokens joined by one space, special tokens included."""
     with open(vocabulary_file, encoding="utf-8") as file:
-        source = file.read()
+        names_of = token_names(file.read())
 
     def run(batches):
-        names = pa.array(vocabulary(source).names)
+        names = pa.array(names_of)
         for batch in batches:
-            for part in words_of.slices(batch, ids_column, 8 << 20):
+            for part in words_of.slices(batch, ids_column, 4 << 20):
                 data, offsets = words_of.string_bytes(part[ids_column])
                 tokens = names.take(pa.array(np.frombuffer(data.tobytes(), "<u4")))
                 lists = pa.ListArray.from_arrays(pa.array(offsets // 4, pa.int32()), tokens)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import (bpe, decontamination, lm_scoring, quality, substring_dedup, toxicity)
+from marketstar.llm import (bpe, decontamination, jaccard_join, licences, lm_scoring, quality, substring_dedup,
+                            toxicity, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,25 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return jaccard_join.link(_table(spark, folder, "documents"))
+
+
+#: Rules for pages of the crawl: host, path and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by rule or by what the link graph says about their host."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(_table(spark, folder, "pages"), rules)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence; documents are filed by source and language."""
+    docs = _table(spark, folder, "documents")
+    return licences.scan(docs.withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))))

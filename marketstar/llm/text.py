@@ -22,14 +22,15 @@ SLICE_BYTES = 16 << 20
 BASE = 0x9E3779B97F4A7C15
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str, limit: int = SLICE_BYTES) -> Iterator:
-    """The batch in consecutive slices whose texts take about ``limit`` bytes; a longer text stands alone."""
+def slices(batch: pa.RecordBatch | pa.Table, column: str, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator:
+    """The batch in consecutive slices of at most ``rows`` texts and about ``limit`` bytes; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) if batch.num_rows else np.zeros(0)
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        stop = min(stop, start + rows)
         yield batch.slice(start, stop - start)
         start = stop
 
