@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text bytes of the documents in one block; a task's memory is a small multiple of it.
 BLOCK_BYTES = 16 << 20
@@ -60,7 +61,7 @@ def id_blocks(docs: DataFrame, id_column: str, text_column: str,
 
 
 def look_up(blocked: DataFrame, buckets: int, keys_of: Callable, answer: Callable, finish: Callable,
-            schema: str) -> DataFrame:
+            schema: str | StructType) -> DataFrame:
     """Ask the whole corpus about each block's keys, then finish each block with the answers.
 
     ``keys_of(table)`` gives a block's distinct keys in rising order and a count

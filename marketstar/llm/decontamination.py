@@ -12,6 +12,7 @@ and looked up in one pass over the documents, so the documents are never shuffle
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -52,20 +53,56 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     share an id give one row each. Other columns are ignored.
     """
     plain = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
+    found = [plain.mapInArrow(_rows(search), RESULT)
+             for search in _searches(benchmark, item_column, item_text_column, stretch, share)]
+    return (reduce(DataFrame.unionAll, found)
+            .withColumnRenamed("id", id_column).withColumnRenamed("item_id", item_column))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
+                  item_text_column: str = "text", stretch: int = 20, share: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that overlap with no benchmark item, with all their columns."""
+    for search in _searches(benchmark, item_column, item_text_column, stretch, share):
+        docs = docs.mapInArrow(_clean(search, text_column), docs.schema)
+    return docs
+
+
+def _searches(benchmark: DataFrame, item_column: str, text_column: str, stretch: int, share: float) -> list[Callable]:
+    """One search for each part of the benchmark."""
     items = benchmark.select(benchmark[item_column].cast("long").alias("item_id"),
-                             benchmark[item_text_column].alias("text")).where("text is not null").distinct()
+                             benchmark[text_column].alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // PART_BYTES))
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().sort_by("item_id")
-        found.append(plain.mapInArrow(_search(rows, stretch, share), RESULT))
-    return (reduce(DataFrame.unionAll, found)
-            .withColumnRenamed("id", id_column).withColumnRenamed("item_id", item_column))
+    return [_search(items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().sort_by("item_id"),
+                    stretch, share) for part in range(parts)]
+
+
+def _rows(search: Callable) -> Callable:
+    def run(batches):
+        for batch in batches:
+            for part in words_of.slices(batch, "text", 4 << 20):
+                docs, *found = search(part["text"])
+                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(docs)), *map(pa.array, found)],
+                                                 ["id", "item_id", "n_item", "n_equal", "start", "end"])
+    return run
+
+
+def _clean(search: Callable, text_column: str) -> Callable:
+    def run(batches):
+        for batch in batches:
+            for part in words_of.slices(batch, text_column, 4 << 20):
+                clean = np.ones(part.num_rows, bool)
+                clean[search(part[text_column])[0]] = False
+                yield part.filter(pa.array(clean))
+    return run
+
 
+def _search(items: pa.Table, stretch: int, share: float) -> Callable:
+    """The search for one part of the benchmark, as a function over texts.
 
-def _search(items: pa.Table, stretch: int, share: float):
-    """The search for one part of the benchmark, as a function over batches of documents."""
+    It returns for each overlap the number of the text, the item's id and size,
+    the number of equal words, and the start and end of the aligned words.
+    """
     item_ids = items["item_id"].to_numpy()
     item_codes, item_bounds = words_of.token_hashes(items["text"], _KINDS, fold_case=True)
     sizes = np.diff(item_bounds)
@@ -80,13 +117,8 @@ def _search(items: pa.Table, stretch: int, share: float):
         order = np.argsort(keys[whole], kind="stable")
         seeds.append(("1" * n, keys[whole][order], at[whole][order]))
 
-    def run(batches):
-        for batch in batches:
-            for part in words_of.slices(batch, "text", 4 << 20):
-                yield leaks(part)
-
-    def leaks(part: pa.RecordBatch) -> pa.RecordBatch:
-        codes, bounds = words_of.token_hashes(part["text"], _KINDS, fold_case=True)
+    def leaks(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        codes, bounds = words_of.token_hashes(texts, _KINDS, fold_case=True)
         pairs = []
         for mask, keys, at in seeds:
             mine, starts = _seeds(codes, bounds, mask)
@@ -112,11 +144,9 @@ def _search(items: pa.Table, stretch: int, share: float):
                 best[doc, item] = max(best.get((doc, item), found), found)
         docs, which = np.array(list(best), np.int64).reshape(-1, 2).T
         equal, start, end = np.array(list(best.values()), np.int64).reshape(-1, 3).T
-        return pa.RecordBatch.from_pydict({
-            "id": part["id"].take(pa.array(docs)), "item_id": pa.array(item_ids[which], pa.int64()),
-            "n_item": pa.array(sizes[which], pa.int64()), "n_equal": equal, "start": start, "end": end})
+        return docs, item_ids[which], sizes[which], equal, start, end
 
-    return run
+    return leaks
 
 
 def _seeds(codes: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,17 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         F.nullif("lowest", F.lit(_NO_ID)).alias("component_id"))
 
 
+def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
+               percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component, the row with the smallest id stays.
+
+    Rows without an id all stay. All columns are kept.
+    """
+    groups = link(docs, id_column, text_column, shingle, percent)
+    gone = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("gone_id")).distinct()
+    return docs.join(gone, docs[id_column] == gone["gone_id"], "left_anti")
+
+
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in rising order, and the bounds of each text's hashes."""
     codes, bounds = words_of.word_hashes(texts, fold_case=True)

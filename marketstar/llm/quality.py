@@ -75,3 +75,16 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
 
     plain = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
     return plain.mapInArrow(run, RESULT).withColumnRenamed("id", id_column)
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, text_column: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    names = docs.columns
+
+    def run(batches):
+        for batch in batches:
+            for part in words_of.slices(batch, text_column, 4 << 20):
+                good = ftrl.chances(weights, *features(part[text_column])) >= least
+                yield part.filter(pa.array(good)).select(names)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import (bpe, decontamination, jaccard_join, licences, lm_scoring, quality, substring_dedup,
-                            toxicity, url_filter)
+from marketstar.llm import (bpe, decontamination, jaccard_join, licences, lm_scoring, neighbours, quality,
+                            substring_dedup, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence; documents are filed by source and language."""
     docs = _table(spark, folder, "documents")
     return licences.scan(docs.withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))

@@ -12,31 +12,41 @@ of about one in 10**19 for each pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketstar.llm import text as words_of
 from marketstar.llm.blocks import BLOCK_BYTES, id_blocks, look_up
 
 WINDOW = 20
 
+RESULT = ("id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept string, "
+          "rest string")
+
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   window: int = WINDOW, block_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()) -> DataFrame:
     """For each document its kept text and the removed word intervals.
 
     Returns ``id_column``, ``n_words``, ``n_removed``, ``removed`` (an array of
-    word intervals, start included and end excluded) and ``kept`` (the other
-    words joined by one space).
+    word intervals, start included and end excluded), ``kept`` (the other words
+    joined by one space), ``rest`` (``kept``, but a text that loses nothing as it
+    was, with its line breaks) and ``carried``, a struct of the columns named so.
 
     A null or empty text has no words and an empty ``kept``. Texts shorter than
     a window stay whole. Rows that share an id are one place in the order: the
     same start in two of them counts as the same start, and neither goes for the
     other. Other columns are ignored, whatever their names.
     """
-    plain = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    others = F.struct(F.lit(0).alias("_"), *(docs[c] for c in carried))
+    plain = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"),
+                        others.alias("carried"))
     blocked, blocks = id_blocks(plain, "id", "text", block_bytes)
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, None]:
@@ -49,9 +59,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         repeat = (words_of.places(keys, earlier) >= 0) | _again(table["id"], bounds, keys, starts)
         return _without(table, starts[repeat], window)
 
-    result = look_up(blocked, blocks, keys_of, _stands_earlier, finish,
-                     "id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept string")
-    return result.withColumnRenamed("id", id_column)
+    schema = StructType([*StructType.fromDDL(RESULT), plain.schema["carried"]])
+    result = look_up(blocked, blocks, keys_of, _stands_earlier, finish, schema)
+    return (result.withColumn("carried", F.col("carried").dropFields("_")) if carried else result.drop("carried")
+            ).withColumnRenamed("id", id_column)
 
 
 def _stands_earlier(keys: np.ndarray, _: None) -> np.ndarray:
@@ -108,10 +119,14 @@ def _without(table: pa.Table, repeats: np.ndarray, window: int) -> pa.Table:
     owner = np.searchsorted(bounds, begin, side="right") - 1
     spans = pa.StructArray.from_arrays([pa.array(begin - bounds[owner], pa.int32()),
                                         pa.array(end - bounds[owner], pa.int32())], ["start", "end"])
+    joined = pc.binary_join(lists, " ")
+    whole = pa.array(np.diff(before[bounds]) == 0)
     return pa.table({
         "id": table["id"],
         "n_words": pa.array(np.diff(bounds), pa.int64()),
         "n_removed": pa.array(np.diff(before[bounds]), pa.int64()),
         "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, bounds), pa.int32()), spans),
-        "kept": pc.binary_join(lists, " "),
+        "kept": joined,
+        "rest": pc.if_else(whole, table["text"].combine_chunks(), joined),
+        "carried": table["carried"],
     })
