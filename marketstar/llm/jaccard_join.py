@@ -57,11 +57,9 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     checkpoint_root(docs.sparkSession)
     plain = docs.select(F.coalesce(docs[id_column].cast("long"), F.lit(_NO_ID)).alias("id"),
                         docs[text_column].alias("text"))
-    signed = plain.mapInArrow(_sign(shingle, percent), "id long, n long, key long, signs array<long>").checkpoint()
-    edges = _links(plain, signed, shingle, percent)
-    roots = components(edges)
+    known = plain.mapInArrow(_measure(shingle), "id long, n long, key long").checkpoint()
+    roots = components(_links(plain, known, shingle, percent))
 
-    known = signed.select("id", "n", "key")
     rooted = known.where("n > 0").join(roots, known["key"] == roots["node"], "left").select(
         "id", "n", F.coalesce("root", "key").alias("root"))
     lowest = rooted.groupBy("root").agg(
@@ -118,11 +116,14 @@ def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         following = lows[-1] * 100 // percent + 1
         differ = (100 - percent) * 2 * (following - 1) // (100 + percent)
         costs = []
-        for extra in range(12):
+        for extra in range(60):
             count = differ + 1 + extra
-            empty = count * math.exp(-lows[-1] / count)
-            more = 1 - sum(math.exp(-empty) * empty ** i / math.factorial(i) for i in range(extra + 1))
-            costs.append(count + max(more, 0) * lows[-1])
+            cost = 2 * count
+            for size in (lows[-1], lows[-1] * percent / 100):  # a set of this band, and one of the band below
+                empty = count * math.exp(-size / count)
+                few = sum(math.exp(-empty) * empty ** i / math.factorial(i) for i in range(extra + 1))
+                cost += max(1 - few, 0) * size
+            costs.append(cost)
         extra = int(np.argmin(costs))
         segments.append(differ + 1 + extra if differ else 0)  # such small sets are similar only if they are equal
         spare.append(extra)
@@ -172,8 +173,19 @@ def signatures(members: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
     return keys[order], np.searchsorted(owners[order], np.arange(len(bounds)))
 
 
+def _measure(shingle: int):
+    """Each text's id, the size of its set, and the set's key."""
+    def run(batches):
+        for batch in batches:
+            for part in words_of.slices(batch, "text", 8 << 20, 1 << _OWNER_BITS):
+                members, bounds = shingle_sets(part["text"], shingle)
+                yield pa.RecordBatch.from_pydict({"id": part["id"], "n": pa.array(np.diff(bounds)),
+                                                  "key": set_keys(members, bounds)})
+    return run
+
+
 def _sign(shingle: int, percent: int):
-    """Each text's id, set size, set key and signatures; of equal sets in a batch only one has signatures."""
+    """The signatures of each set beside its key; equal sets in a batch send theirs once."""
     def run(batches):
         for batch in batches:
             for part in words_of.slices(batch, "text", 8 << 20, 1 << _OWNER_BITS):
@@ -182,20 +194,18 @@ def _sign(shingle: int, percent: int):
                 signs, cuts = signatures(members, bounds, percent)
                 first = np.zeros(len(keys), bool)
                 first[np.unique(keys, return_index=True)[1]] = True
-                kept = np.where(first, np.diff(cuts), 0)
-                signs = signs[np.repeat(first, np.diff(cuts))].view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), signs)
-                yield pa.RecordBatch.from_pydict({"id": part["id"], "n": pa.array(np.diff(bounds)), "key": keys,
-                                                  "signs": lists})
+                times = np.diff(cuts)
+                yield pa.RecordBatch.from_pydict({"key": np.repeat(keys[first], times[first]),
+                                                  "sign": signs[np.repeat(first, times)].view(np.int64)})
     return run
 
 
-def _links(plain: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links(plain: DataFrame, known: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of set keys that link, enough to connect every component."""
     bucket = Window.partitionBy("sign")
-    met = (signed.select("key", F.explode("signs").alias("sign"))
+    met = (plain.select("text").mapInArrow(_sign(shingle, percent), "key long, sign long")
            .select("key", F.min("key").over(bucket).alias("hub"), F.max("key").over(bucket).alias("other"))
-           .where("hub != other").select("hub", "key").distinct())
+           .where("hub != other").select("hub", "key").distinct().checkpoint())
     sizes = met.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     last = F.col("parts") - 1
@@ -204,7 +214,7 @@ def _links(plain: DataFrame, signed: DataFrame, shingle: int, percent: int) -> D
               .where("parts = 1 or mine != with or parts = 2 and mine = 0")
               .select("key", "hub", F.least("mine", "with").alias("low"), F.greatest("mine", "with").alias("high"))
               .distinct())
-    holders = signed.where("n > 0").groupBy("key").agg(F.min("id").alias("id"))
+    holders = known.where("n > 0").groupBy("key").agg(F.min("id").alias("id"))
     wanted = groups.join(holders, "key")
     return (wanted.join(plain, "id").select("hub", "low", "high", "key", "text")
             .groupBy("hub", "low", "high").applyInArrow(_compare(shingle, percent), "a long, b long"))
