@@ -116,13 +116,12 @@ def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         following = lows[-1] * 100 // percent + 1
         differ = (100 - percent) * 2 * (following - 1) // (100 + percent)
         costs = []
-        for extra in range(60):
+        for extra in range(differ + 12):
             count = differ + 1 + extra
             cost = 2 * count
             for size in (lows[-1], lows[-1] * percent / 100):  # a set of this band, and one of the band below
                 empty = count * math.exp(-size / count)
-                few = sum(math.exp(-empty) * empty ** i / math.factorial(i) for i in range(extra + 1))
-                cost += max(1 - few, 0) * size
+                cost += math.erfc((extra + 0.5 - empty) / math.sqrt(2 * empty + 1e-9)) / 2 * size
             costs.append(cost)
         extra = int(np.argmin(costs))
         segments.append(differ + 1 + extra if differ else 0)  # such small sets are similar only if they are equal
@@ -206,6 +205,10 @@ def _links(plain: DataFrame, known: DataFrame, shingle: int, percent: int) -> Da
     met = (plain.select("text").mapInArrow(_sign(shingle, percent), "key long, sign long")
            .select("key", F.min("key").over(bucket).alias("hub"), F.max("key").over(bucket).alias("other"))
            .where("hub != other").select("hub", "key").distinct().checkpoint())
+    # Groups may merge by any rule that looks at the hub alone. Each hub joins the smallest one that it met
+    # itself, so that a set stands in few groups.
+    lower = met.groupBy("key").agg(F.min("hub").alias("lower")).withColumnRenamed("key", "hub")
+    met = met.join(lower, "hub").select(F.col("lower").alias("hub"), "key").distinct()
     sizes = met.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     last = F.col("parts") - 1
