@@ -184,7 +184,7 @@ def _measure(shingle: int):
 
 
 def _sign(shingle: int, percent: int):
-    """The signatures of each set beside its key; equal sets in a batch send theirs once."""
+    """The signatures of each text's set beside its id; of equal sets in a batch, one text sends them."""
     def run(batches):
         for batch in batches:
             for part in words_of.slices(batch, "text", 8 << 20, 1 << _OWNER_BITS):
@@ -194,7 +194,7 @@ def _sign(shingle: int, percent: int):
                 first = np.zeros(len(keys), bool)
                 first[np.unique(keys, return_index=True)[1]] = True
                 times = np.diff(cuts)
-                yield pa.RecordBatch.from_pydict({"key": np.repeat(keys[first], times[first]),
+                yield pa.RecordBatch.from_pydict({"id": np.repeat(part["id"].to_numpy()[first], times[first]),
                                                   "sign": signs[np.repeat(first, times)].view(np.int64)})
     return run
 
@@ -202,13 +202,14 @@ def _sign(shingle: int, percent: int):
 def _links(plain: DataFrame, known: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of set keys that link, enough to connect every component."""
     bucket = Window.partitionBy("sign")
-    met = (plain.select("text").mapInArrow(_sign(shingle, percent), "key long, sign long")
-           .select("key", F.min("key").over(bucket).alias("hub"), F.max("key").over(bucket).alias("other"))
-           .where("hub != other").select("hub", "key").distinct().checkpoint())
+    met = (plain.mapInArrow(_sign(shingle, percent), "id long, sign long")
+           .select("id", F.min("id").over(bucket).alias("hub"), F.max("id").over(bucket).alias("other"))
+           .where("hub != other").select("hub", "id").distinct().checkpoint())
     # Groups may merge by any rule that looks at the hub alone. Each hub joins the smallest one that it met
     # itself, so that a set stands in few groups.
-    lower = met.groupBy("key").agg(F.min("hub").alias("lower")).withColumnRenamed("key", "hub")
-    met = met.join(lower, "hub").select(F.col("lower").alias("hub"), "key").distinct()
+    lower = met.groupBy("id").agg(F.min("hub").alias("lower")).withColumnRenamed("id", "hub")
+    met = (met.join(lower, "hub").select(F.col("lower").alias("hub"), "id").distinct()
+           .join(known.where("n > 0").select("id", "key"), "id").select("hub", "key").distinct())
     sizes = met.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     last = F.col("parts") - 1
