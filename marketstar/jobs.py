@@ -24,6 +24,11 @@ def _star(spark: SparkSession, source_dir: str) -> StarSchema:
     return StarSchema.from_parquet(spark, source_dir)
 
 
+def _lines(star: StarSchema, category: str | None):
+    """The line fact, with the products only where a category is asked for."""
+    return star.revenue_lines if category is None else star.order_lines
+
+
 # models ----------------------------------------------------------------------
 
 def stg_customers(spark, source_dir): return _star(spark, source_dir).stg_customers
@@ -51,21 +56,21 @@ def customer_count(spark, source_dir):
 
 
 def one_time_customer_count(spark, source_dir):
-    return measures.one_time_customer_count(_star(spark, source_dir).fct_customer_rfm)
+    return measures.one_time_customer_count(_star(spark, source_dir).int_customer_orders)
 
 
 def total_revenue(spark, source_dir):
-    return measures.total_revenue(_star(spark, source_dir).order_lines)
+    return measures.total_revenue(_star(spark, source_dir).revenue_lines)
 
 
 def business_checks_summary(spark, source_dir):
     s = _star(spark, source_dir)
-    return measures.business_checks_summary(spark, s.dim_customers, s.fct_customer_rfm, s.order_lines)
+    return measures.business_checks_summary(spark, s.dim_customers, s.int_customer_orders, s.revenue_lines)
 
 
 def single_purchase_rate(spark, source_dir):
     s = _star(spark, source_dir)
-    return measures.single_purchase_rate(spark, s.fct_customer_rfm, s.dim_customers)
+    return measures.single_purchase_rate(spark, s.int_customer_orders, s.dim_customers)
 
 
 def segment_summary(spark, source_dir):
@@ -93,19 +98,19 @@ def at_risk_customers(spark, source_dir, k: int | None = None):
 
 def monthly_revenue(spark, source_dir, core_only: bool = True, category: str | None = None):
     s = _star(spark, source_dir)
-    return measures.monthly_revenue(s.order_lines, s.dim_date, core_only, category)
+    return measures.monthly_revenue(_lines(s, category), s.dim_date, core_only, category)
 
 
-def revenue_by_category(spark, source_dir):
-    return measures.revenue_by_category(_star(spark, source_dir).order_lines)
+def revenue_by_category(spark, source_dir, category: str | None = None):
+    return measures.revenue_by_category(measures.of_category(_star(spark, source_dir).order_lines, category))
 
 
-def revenue_by_state(spark, source_dir):
-    return measures.revenue_by_state(_star(spark, source_dir).order_lines)
+def revenue_by_state(spark, source_dir, category: str | None = None):
+    return measures.revenue_by_state(measures.of_category(_lines(_star(spark, source_dir), category), category))
 
 
 def sliced_order_measures(spark, source_dir, category: str | None = None):
-    return measures.sliced_order_measures(_star(spark, source_dir).order_lines, category)
+    return measures.sliced_order_measures(_lines(_star(spark, source_dir), category), category)
 
 
 def category_monthly_revenue(spark, source_dir):
@@ -118,17 +123,17 @@ def top_categories_per_month(spark, source_dir, k: int = 5):
 
 def core_period_coverage(spark, source_dir):
     s = _star(spark, source_dir)
-    return measures.core_period_coverage(s.order_lines, s.calendar)
+    return measures.core_period_coverage(s.revenue_lines, s.calendar)
 
 
 def new_vs_returning_revenue(spark, source_dir):
-    return measures.new_vs_returning_revenue(_star(spark, source_dir).fct_orders)
+    return measures.new_vs_returning_revenue(_star(spark, source_dir).typed_orders)
 
 
 # persons over time -----------------------------------------------------------------
 
 def monthly_active_customers(spark, source_dir):
-    return measures.monthly_active_customers(_star(spark, source_dir).fct_orders)
+    return measures.monthly_active_customers(_star(spark, source_dir).typed_orders)
 
 
 def cohort_retention(spark, source_dir):
@@ -148,12 +153,18 @@ def approx_rfm_scores(spark, source_dir):
 
 # delivery -------------------------------------------------------------------------------
 
-def on_time_rate(spark, source_dir):
-    return measures.on_time_rate(_star(spark, source_dir).order_base)
+def _orders(star: StarSchema, category: str | None):
+    """The order fact, of orders with a line of the category if one is given."""
+    return star.order_base if category is None else measures.orders_with_category(star.order_base, star.order_lines,
+                                                                                  category)
+
+
+def on_time_rate(spark, source_dir, category: str | None = None):
+    return measures.on_time_rate(_orders(_star(spark, source_dir), category))
 
 
-def review_by_delivery(spark, source_dir):
-    return measures.review_by_delivery(_star(spark, source_dir).order_base)
+def review_by_delivery(spark, source_dir, category: str | None = None):
+    return measures.review_by_delivery(_orders(_star(spark, source_dir), category))
 
 
 def late_deliveries(spark, source_dir):
@@ -171,7 +182,7 @@ def approx_delivery_days_quantiles(spark, source_dir):
 
 def seller_scorecard(spark, source_dir):
     s = _star(spark, source_dir)
-    return measures.seller_scorecard(s.order_lines, s.stg_sellers)
+    return measures.seller_scorecard(s.revenue_lines, s.stg_sellers)
 
 
 # payments -------------------------------------------------------------------------------

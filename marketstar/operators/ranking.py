@@ -1,29 +1,17 @@
-"""Exact row positions over a total order, without funnelling rows into one task.
+"""Exact positions and quantile tiles without funnelling rows into one task.
 
-Spark's ``row_number``/``ntile`` over a window with no partition moves every
-row into a single task, and a window partitioned by a key puts all rows of a
-hot key into one task. Both break when one person holds a third of the
-orders or when there are billions of persons.
-
-Here the rows are range-partitioned and sorted on the full sort key (the
-range partitioner samples the whole key, so a hot group is spread over many
-partitions) and checkpointed into the shared checkpoint folder. The
-checkpoint fixes which rows sit in which partition, so the small per-partition
-summaries computed next agree with the rows they describe even if an executor
-is lost. A row's position is then the rows of earlier partitions plus its
-index inside its own partition.
-
-The sort key must be a total order (break ties with a unique column),
-otherwise the positions of tied rows are arbitrary.
+Spark's ``row_number`` and ``ntile`` over a window with no partition move every
+row into a single task, and a window partitioned by a key puts all rows of a hot
+key into one task. Both break when one person holds a third of the orders or when
+there are billions of persons. The functions here give the same results and work
+the same way at every size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from marketstar.functions.numeric import tile_of_position
 from marketstar.session import checkpoint_root
 
 # monotonically_increasing_id() holds the partition index in the upper 31 bits
@@ -31,25 +19,23 @@ from marketstar.session import checkpoint_root
 _ROW_MASK = (1 << 33) - 1
 
 
-def sorted_snapshot(df: DataFrame, order_by: list[Column]) -> DataFrame:
-    """Sort ``df`` across partitions and checkpoint it reliably."""
-    checkpoint_root(df.sparkSession)
-    return df.orderBy(*order_by).checkpoint(eager=True)
-
-
-def _tag_partitions(snapshot: DataFrame) -> DataFrame:
-    return (snapshot.withColumn("_pid", F.spark_partition_id())
-            .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))))
-
-
 def with_global_position(df: DataFrame, order_by: list[Column], position_col: str = "position",
                          total_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order ``order_by``.
 
-    Runs entirely in the JVM. Outside the sort, the only data is one row per
-    partition (its offset and the grand total), which is broadcast.
+    The rows are range-partitioned and sorted on the full key, so a hot value
+    spreads over many partitions, and checkpointed in the shared folder. The
+    checkpoint fixes which rows sit in which partition. A row's position is the
+    rows of earlier partitions plus its place in its own. Outside the sort, the
+    only data is one row per partition, which is broadcast.
+
+    The key must be a total order (break ties with a unique column), otherwise
+    the positions of tied rows are arbitrary.
     """
-    tagged = _tag_partitions(sorted_snapshot(df, order_by))
+    checkpoint_root(df.sparkSession)
+    tagged = (df.orderBy(*order_by).checkpoint()
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,202 +47,89 @@ def with_global_position(df: DataFrame, order_by: list[Column], position_col: st
     return out.drop("_pid", "_row", "_offset")
 
 
-def with_tile(df: DataFrame, order_by: list[Column], tiles: int, tile_col: str) -> DataFrame:
-    """Add the NTILE(``tiles``) bucket of each row over the order ``order_by``."""
-    positioned = with_global_position(df, order_by, "_position", "_total")
-    return (positioned.withColumn(tile_col, tile_of_position(F.col("_position"), F.col("_total"), tiles))
-            .drop("_position", "_total"))
-
-
-def _partition_edges(group_col: str):
-    """Per partition: first key, last key and the length of the last key's run.
-
-    The returned function refers to nothing of this package, so it pickles by
-    value and runs on workers that have only pandas.
-    """
-
-    def is_missing(value) -> bool:
-        return value is None or (isinstance(value, float) and value != value)
-
-    def same(a, b) -> bool:
-        return is_missing(b) if is_missing(a) else (not is_missing(b) and a == b)
-
-    def matches(keys, value):
-        return keys.isna() if is_missing(value) else keys == value
-
-    def edges(batches):
-        import pandas as pd
-
-        pid, first, last, last_run, started = None, None, None, 0, False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[group_col]
-            if not started:
-                pid, first, started = int(pdf["_pid"].iloc[0]), keys.iloc[0], True
-                last, last_run = keys.iloc[0], 0
-            tail = keys.iloc[-1]
-            run = int(matches(keys, tail).sum())
-            if run == len(pdf) and same(last, tail):
-                last_run += run
-            else:
-                last_run = run
-            last = tail
-        if started:
-            yield pd.DataFrame({"_pid": [pid], "_first": [first], "_last": [last], "_last_run": [last_run]})
-
-    return edges
-
-
-def _number_within_groups(group_col: str, position_col: str, keep: list[str]):
-    """Running 1-based count per group over a partition's rows in sorted order."""
-
-    def is_missing(value) -> bool:
-        return value is None or (isinstance(value, float) and value != value)
-
-    def same(a, b) -> bool:
-        return is_missing(b) if is_missing(a) else (not is_missing(b) and a == b)
-
-    def matches(keys, value):
-        return keys.isna() if is_missing(value) else keys == value
-
-    def number(batches):
-        prev, prev_count, at_start = None, 0, True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[group_col]
-            pos = keys.groupby(keys, sort=False, dropna=False).cumcount().astype("int64") + 1
-            head = keys.iloc[0]
-            if at_start:
-                carry = pdf["_carry"].iloc[0]
-                base = int(carry) if same(head, pdf["_first"].iloc[0]) and not is_missing(carry) else 0
-                at_start = False
-            else:
-                base = prev_count if same(head, prev) else 0
-            if base:
-                pos = pos + matches(keys, head).astype("int64") * base
-            prev, prev_count = keys.iloc[-1], int(pos.iloc[-1])
-            out = pdf[keep].copy()
-            out[position_col] = pos.to_numpy()
-            yield out
-
-    return number
-
+def with_group_position(df: DataFrame, group_col: str, time_col: str, id_col: str,
+                        position_col: str = "position") -> DataFrame:
+    """Add the 1-based position of each row within its group, by time and then by id.
 
-# Largest group a single task may number on its own; 0 spreads every group.
-MAX_GROUP_ROWS = 5_000_000
-
-
-def with_group_position(df: DataFrame, group_col: str, order_by: list[Column],
-                        position_col: str = "position", keep: list[str] | None = None,
-                        max_group_rows: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row inside its ``group_col`` group.
-
-    Same result as ``row_number()`` over ``partitionBy(group_col).orderBy(order_by)``.
-    One aggregate first measures the largest group. When no group holds more
-    than ``max_group_rows`` rows, the plain window is used: each group is one
-    task, and no task holds more than that bound. Otherwise a hot group spans
-    many partitions of a range-partitioned sort, and one vectorised pandas
-    pass per partition numbers the rows and carries counts across partition
-    edges. ``group_col`` is a string column; null is a group of its own.
-    ``keep`` names the columns to return besides the position (default: all).
-    ``max_group_rows`` defaults to ``MAX_GROUP_ROWS``.
+    Same result as ``row_number()`` over the group, nulls last. The rows are
+    numbered within each group and day, and the rows of the group's earlier days
+    are added. One task sees a group's rows of one day, or one count for each of
+    its days, never the whole group.
     """
-    keep = list(keep or df.columns)
-    bound = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    if bound > 0:
-        largest = (df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
-                   .agg(F.max("_rows")).first()[0])
-        if largest is None or largest <= bound:
-            window = Window.partitionBy(group_col).orderBy(*order_by)
-            return df.select(*keep, F.row_number().over(window).cast("long").alias(position_col))
-    inputs_cols = keep + ([group_col] if group_col not in keep else [])
-    snapshot = sorted_snapshot(df, [F.col(group_col).asc_nulls_last(), *order_by])
-    tagged = snapshot.withColumn("_pid", F.spark_partition_id())
-    key_type = df.schema[group_col].dataType
-    edge_schema = StructType([StructField("_pid", tagged.schema["_pid"].dataType),
-                              StructField("_first", key_type), StructField("_last", key_type),
-                              StructField("_last_run", LongType())])
-    # One row per partition; kept so both sides of the self join read one pandas pass.
-    edges = tagged.select("_pid", group_col).mapInPandas(_partition_edges(group_col), edge_schema).persist()
-    later, earlier = edges.alias("later"), edges.alias("earlier")
-    carries = (later.join(F.broadcast(earlier),
-                          (F.col("earlier._pid") < F.col("later._pid"))
-                          & F.col("earlier._last").eqNullSafe(F.col("later._first")))
-               .groupBy(F.col("later._pid").alias("_pid"), F.col("later._first").alias("_first"))
-               .agg(F.sum("earlier._last_run").alias("_carry"))
-               .checkpoint(eager=True))
-    edges.unpersist()
-    out_schema = StructType([tagged.schema[c] for c in keep] + [StructField(position_col, LongType(), False)])
-    inputs = tagged.select(*inputs_cols, "_pid").join(F.broadcast(carries), "_pid", "left")
-    return inputs.mapInPandas(_number_within_groups(group_col, position_col, keep), out_schema)
-
-
-# Row count from which quantile bands replace the full sort in ``with_tile_by_bands``.
-BANDS_FROM_ROWS = 20_000_000
-
-
-def with_tile_by_bands(df: DataFrame, key: Column, id_col: str, tiles: int, tile_col: str,
-                       accuracy: int = 10_000, min_rows: int | None = None) -> DataFrame:
-    """NTILE(``tiles``) over ``key`` ascending (nulls last), ties broken by ``id_col``, without a full sort.
-
-    Exactly the result of ``with_tile``. Approximate quantiles (a mergeable
-    sketch with rank error at most n/``accuracy``) give, around each tile
-    boundary, a narrow band of key values that must contain the boundary
-    row. One pass of exact counts verifies every band; a row below or above
-    all bands gets its tile by comparison, and only the rows inside a band,
-    and rows with a null key, are sorted to find their exact positions. If a
-    band fails its check the function falls back to ``with_tile``. Work
-    beyond two aggregation passes is proportional to the band rows, not to
-    all rows. Below ``min_rows`` rows (default ``BANDS_FROM_ROWS``) the
-    checkpointed rows are simply sorted, which costs fewer jobs there.
+    day = F.to_date(time_col)
+    order = [F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()]
+    daily = df.groupBy(F.col(group_col).alias("_group"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = (Window.partitionBy("_group").orderBy(F.col("_day").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = daily.select("_group", "_day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    numbered = df.withColumn("_place", F.row_number().over(Window.partitionBy(group_col, day).orderBy(*order)))
+    return (numbered.join(before, F.col(group_col).eqNullSafe(F.col("_group")) & day.eqNullSafe(F.col("_day")))
+            .select(*df.columns, (F.col("_before") + F.col("_place")).alias(position_col)))
+
+
+def with_tiles(df: DataFrame, keys: dict[str, str], id_col: str, tiles: int, accuracy: int = 10_000) -> DataFrame:
+    """Add NTILE(``tiles``) columns: ``keys`` gives the key column of each, ranked ascending, nulls last.
+
+    Ties are broken by ``id_col``, which must be unique. A row's tile follows from
+    comparing it with the last row of every tile, so only these rows are searched
+    for. Approximate quantiles give a narrow band of key values around each, one
+    exact count shows how many rows lie before the band, and only the rows of the
+    bands are sorted. All keys share each of these passes, and the rows are
+    checkpointed once.
     """
     checkpoint_root(df.sparkSession)
-    keyed = df.withColumn("_k", key).checkpoint(eager=True)
-    n, filled = keyed.agg(F.count(F.lit(1)), F.count("_k")).first()
-    order = [F.col("_k").asc_nulls_last(), F.col(id_col).asc_nulls_last()]
-    if n == 0:
-        return keyed.withColumn(tile_col, F.lit(None).cast("int")).drop("_k")
-    if n < (BANDS_FROM_ROWS if min_rows is None else min_rows):
-        return with_tile(keyed, order, tiles, tile_col).drop("_k")
-    q, m = divmod(n, tiles)
-    inner = [b * q + min(b, m) for b in range(1, tiles)]
-    inner = [boundary for boundary in inner if boundary < filled]
-    bands: list[tuple] = []
-    if inner:
-        slack = 2 * filled // accuracy + 2
-        fractions = []
-        for boundary in inner:
-            fractions += [max(0.0, (boundary - slack) / filled), min(1.0, (boundary + slack) / filled)]
-        cuts = keyed.where(F.col("_k").isNotNull()).agg(F.percentile_approx("_k", fractions, accuracy)).first()[0]
-        bands = [(cuts[2 * i], cuts[2 * i + 1]) for i in range(len(inner))]
-    merged: list[list] = []
-    for lo, hi in sorted(bands):
-        if merged and lo <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], hi)
-        else:
-            merged.append([lo, hi])
-    k = F.col("_k")
-    checks = [F.count_if(k < F.lit(lo)) for lo, _ in bands] + [F.count_if(k <= F.lit(hi)) for _, hi in bands]
-    sizes = [F.count_if((k >= F.lit(lo)) & (k <= F.lit(hi))) for lo, hi in merged]
-    below = [F.count_if(k < F.lit(lo)) for lo, _ in merged]
-    counts = keyed.select(*(checks + sizes + below or [F.lit(0)])).first() if (checks or merged) else []
-    lows, highs = counts[:len(bands)], counts[len(bands):2 * len(bands)]
-    if any(not (low <= boundary <= high) for low, high, boundary in zip(lows, highs, inner)):
-        return with_tile(df, [key.asc_nulls_last(), F.col(id_col).asc_nulls_last()], tiles, tile_col)
-    band_sizes = counts[2 * len(bands):2 * len(bands) + len(merged)]
-    band_below = counts[2 * len(bands) + len(merged):2 * len(bands) + 2 * len(merged)]
-    in_band = k.isNull()
-    offset = F.when(k.isNull(), F.lit(filled - sum(band_sizes)))
-    earlier = 0
-    for (lo, hi), size, below_count in zip(merged, band_sizes, band_below):
-        inside = (k >= F.lit(lo)) & (k <= F.lit(hi))
-        in_band = in_band | inside
-        offset = offset.when(inside, F.lit(below_count - earlier))
-        earlier += size
-    above = sum((F.when(k > F.lit(hi), 1).otherwise(0) for _, hi in bands), F.lit(0))
-    outside = keyed.where(~in_band).withColumn(tile_col, (F.lit(1) + above).cast("int"))
-    ranked = with_global_position(keyed.where(in_band), order, "_p")
-    inside_rows = ranked.withColumn(tile_col, tile_of_position(F.col("_p") + offset, F.lit(n), tiles)).drop("_p")
-    return outside.unionByName(inside_rows).drop("_k")
+    rows = df.checkpoint()
+    total, *filled = rows.agg(F.count(F.lit(1)), *(F.count(key) for key in keys.values())).first()
+    size, larger = divmod(total, tiles)
+    ends = [end for end in (size * tile + min(tile, larger) for tile in range(1, tiles)) if 0 < end < total]
+    known = dict(zip(keys.values(), filled))
+    wanted = [(key, end) for key in keys.values() for end in ends]
+    last_rows = _rows_at(rows, wanted, known, id_col, accuracy) if wanted else {}
+    return rows.select("*", *(
+        (F.lit(1) + sum((F.when(_after(F.col(key), F.col(id_col), *last_rows[key, end]), 1).otherwise(0)
+                         for end in ends), F.lit(0))).cast("int").alias(tile) for tile, key in keys.items()))
+
+
+def _rows_at(rows: DataFrame, wanted: list[tuple[str, int]], filled: dict[str, int], id_col: str,
+             accuracy: int) -> dict[tuple[str, int], tuple]:
+    """The key and id of the row at each wanted (key column, position)."""
+    cuts = {}
+    for key, count in filled.items():
+        slack = 2 * count // accuracy + 2
+        shares = [min(1.0, max(0.0, (end + step) / max(count, 1))) for name, end in wanted if name == key
+                  for step in (-slack, slack)]
+        cuts[key] = F.percentile_approx(key, shares, accuracy).alias(key)
+    found = rows.agg(*cuts.values()).first().asDict()
+    bands = []
+    for key in filled:
+        ends = [end for name, end in wanted if name == key]
+        for i, end in enumerate(ends):
+            if end > filled[key]:
+                bands.append((key, end, F.col(key).isNull(), F.col(key).isNotNull()))
+            else:
+                low, high = (F.lit(x) for x in found[key][2 * i:2 * i + 2])
+                bands.append((key, end, F.col(key).between(low, high), F.col(key) < low))
+    counts = rows.agg(*(F.count_if(x) for _, _, inside, before in bands for x in (inside, before))).first()
+
+    marks, places, offset = [], {}, 0
+    for number, (key, end, inside, _) in enumerate(bands):
+        held, before = counts[2 * number:2 * number + 2]
+        if not before < end <= before + held:  # the sketch missed its error bound: search all rows
+            inside, held, before = F.lit(True), sum(rows.agg(F.count(F.lit(1))).first()), 0
+        places[offset + end - before] = (key, end)
+        marks.append(F.when(inside, F.struct(F.lit(number).alias("band"), *(
+            F.when(F.lit(name == key), F.col(name)).alias(name) for name in filled))))
+        offset += held
+    near = (rows.select(F.col(id_col).alias("_id"), F.explode(F.array_compact(F.array(*marks))).alias("_mark"))
+            .select("_id", "_mark.*"))
+    order = [F.col("band"), *(F.col(name).asc_nulls_last() for name in filled), F.col("_id").asc_nulls_last()]
+    picked = with_global_position(near, order, "_position").where(F.col("_position").isin(list(places)))
+    return {places[row["_position"]]: (row[places[row["_position"]][0]], row["_id"]) for row in picked.collect()}
+
+
+def _after(key: Column, id_value: Column, last_key, last_id) -> Column:
+    """Whether a row stands after the row with ``last_key`` and ``last_id``, nulls last."""
+    def beyond(value: Column, bound) -> Column:
+        return F.lit(False) if bound is None else value.isNull() | (value > F.lit(bound))
+
+    return beyond(key, last_key) | (key.eqNullSafe(F.lit(last_key)) & beyond(id_value, last_id))

@@ -120,18 +120,28 @@ FCT_ORDERS_COLUMNS = (
 def order_sequence(orders: DataFrame) -> DataFrame:
     """Number each person's orders by purchase time, then order id, from 1.
 
-    Counts orders of every status. Computed with the skew-safe position
-    operator, so one person with a third of all orders still spreads over
-    many tasks.
+    Counts orders of every status. Orders are numbered within a person's day,
+    so one person with a third of all orders still spreads over many tasks.
     """
     narrow = orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    numbered = with_group_position(
-        narrow, "customer_id",
-        [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc_nulls_last()],
-        "_sequence", keep=["order_id"])
+    numbered = with_group_position(narrow, "customer_id", "order_purchase_timestamp", "order_id", "_sequence")
     return numbered.select("order_id", F.col("_sequence").cast("int").alias("customer_order_sequence"))
 
 
+def with_order_type(base: DataFrame, located_orders: DataFrame) -> DataFrame:
+    """The order fact with 'New' for each person's first order and 'Returning' for the others.
+
+    The first order is the least by purchase time, then order id: an ordinary
+    aggregate, so reports that need only the type number no orders.
+    """
+    placed = F.col("order_purchase_timestamp")
+    first = (located_orders.groupBy("customer_id")
+             .agg(F.min(F.struct(placed.isNull(), placed, F.col("order_id"))).alias("_first"))
+             .select("_first.order_id", F.lit("New").alias("_type")))
+    return (base.join(first, "order_id", "left")
+            .withColumn("customer_order_type", F.coalesce("_type", F.lit("Returning"))).drop("_type"))
+
+
 def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
                order_reviews: DataFrame) -> DataFrame:
     """The order fact without the per-person sequence, plus the state at order time.
@@ -190,19 +200,22 @@ ORDER_SIDE_COLUMNS = ("order_id", "customer_id", "customer_order_id", "order_sta
                       "review_score", "customer_state")
 
 
-def _lines(stg_order_items: DataFrame, orders: DataFrame, stg_products: DataFrame, columns) -> DataFrame:
+def _lines(stg_order_items: DataFrame, orders: DataFrame, stg_products: DataFrame | None, columns) -> DataFrame:
     order_side = orders.select(*ORDER_SIDE_COLUMNS, *[c for c in ("customer_order_type",) if c in columns])
-    return (stg_order_items
-            .join(order_side, "order_id")
-            .join(stg_products.select("product_id", "category_name"), "product_id", "left")
-            .withColumn("item_total_revenue", F.col("price") + F.col("freight_value"))
-            .select(*columns))
+    lines = stg_order_items.join(order_side, "order_id")
+    if stg_products is not None:
+        lines = lines.join(stg_products.select("product_id", "category_name"), "product_id", "left")
+    return lines.withColumn("item_total_revenue", F.col("price") + F.col("freight_value")).select(*columns)
+
 
+def order_lines(stg_order_items: DataFrame, base: DataFrame, stg_products: DataFrame | None = None) -> DataFrame:
+    """The order-line fact without the order type: what the revenue reports read.
 
-def order_lines(stg_order_items: DataFrame, base: DataFrame, stg_products: DataFrame) -> DataFrame:
-    """The order-line fact without the order type: what the revenue reports read."""
-    return _lines(stg_order_items, base, stg_products,
-                  [c for c in FCT_ORDER_ITEMS_COLUMNS if c != "customer_order_type"])
+    Without products it has no category either, and the lines, the largest
+    table, are not shuffled a second time on a skewed product key.
+    """
+    left_out = {"customer_order_type"} | ({"category_name"} if stg_products is None else set())
+    return _lines(stg_order_items, base, stg_products, [c for c in FCT_ORDER_ITEMS_COLUMNS if c not in left_out])
 
 
 def fct_order_items(stg_order_items: DataFrame, orders_wide: DataFrame, stg_products: DataFrame) -> DataFrame:

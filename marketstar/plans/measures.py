@@ -36,9 +36,9 @@ def customer_count(dim_customers: DataFrame) -> DataFrame:
     return dim_customers.agg(F.count(F.lit(1)).alias("customer_count"))
 
 
-def one_time_customer_count(rfm: DataFrame) -> DataFrame:
-    """Persons whose RFM frequency is exactly one valid order."""
-    return rfm.agg(F.count_if(F.col("frequency") == 1).alias("one_time_customers"))
+def one_time_customer_count(customer_orders: DataFrame) -> DataFrame:
+    """Persons with exactly one valid order; no scores are needed to count them."""
+    return customer_orders.agg(F.count_if(F.col("order_count") == 1).alias("one_time_customers"))
 
 
 def total_revenue(items: DataFrame) -> DataFrame:
@@ -46,18 +46,18 @@ def total_revenue(items: DataFrame) -> DataFrame:
     return items.agg(F.round(F.sum("item_total_revenue"), 2).alias("total_revenue"))
 
 
-def business_checks_summary(spark: SparkSession, dim_customers: DataFrame, rfm: DataFrame,
+def business_checks_summary(spark: SparkSession, dim_customers: DataFrame, customer_orders: DataFrame,
                             items: DataFrame) -> DataFrame:
     """People, one-time buyers and total revenue in one row."""
     return _one_row(spark,
                     customer_count=customer_count(dim_customers).scalar(),
-                    one_time_customers=one_time_customer_count(rfm).scalar(),
+                    one_time_customers=one_time_customer_count(customer_orders).scalar(),
                     total_revenue=total_revenue(items).scalar())
 
 
-def single_purchase_rate(spark: SparkSession, rfm: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def single_purchase_rate(spark: SparkSession, customer_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One-time buyers over all persons; persons without a valid order count only below the line."""
-    once = one_time_customer_count(rfm).scalar()
+    once = one_time_customer_count(customer_orders).scalar()
     everyone = customer_count(dim_customers).scalar()
     return _one_row(spark, one_time_customers=once, customer_count=everyone,
                     single_purchase_rate=ratio(once, everyone))
@@ -131,9 +131,18 @@ def at_risk_customers(rfm: DataFrame, dim_customers: DataFrame, k: int | None =
 # revenue -------------------------------------------------------------------
 
 def _share_of_total(grouped: DataFrame, value: str) -> DataFrame:
-    """Each group's share of the grand total; the total is a scalar subquery over the grouped rows."""
-    total = grouped.select(F.sum(value)).scalar()
-    return grouped.withColumn(f"{value}_share", ratio(F.col(value), total))
+    """Each group's share of the grand total, taken from the few grouped rows so that the data is read once."""
+    return grouped.withColumn(f"{value}_share", ratio(F.col(value), F.sum(value).over(_everything())))
+
+
+def of_category(items: DataFrame, category: str | None) -> DataFrame:
+    """The lines of one category, or all lines without one."""
+    return items if category is None else items.where(F.col("category_name") == F.lit(category))
+
+
+def orders_with_category(orders: DataFrame, items: DataFrame, category: str) -> DataFrame:
+    """The orders that hold at least one line of the category, each once."""
+    return orders.join(of_category(items, category).select("order_id"), "order_id", "left_semi")
 
 
 def revenue_by_category(items: DataFrame) -> DataFrame:
@@ -233,12 +242,12 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
     """Orders, distinct persons and first-time persons per purchase month.
 
     Orders are first reduced to one row per (month, person), so a person with
-    many orders is combined map-side; a person's first order is the one with
-    sequence 1, so counting those counts new persons.
+    many orders is combined map-side; every person has one order of type 'New',
+    so counting those counts new persons.
     """
     per_person = (orders.groupBy(month_start(F.col("order_date_key")).alias("month_start_date"), "customer_id")
                   .agg(F.count(F.lit(1)).alias("_orders"),
-                       F.count_if(F.col("customer_order_sequence") == 1).alias("_new")))
+                       F.count_if(F.col("customer_order_type") == "New").alias("_new")))
     return per_person.groupBy("month_start_date").agg(
         F.sum("_orders").alias("orders"), F.count(F.lit(1)).alias("active_persons"),
         F.sum("_new").alias("new_persons"))

@@ -108,7 +108,7 @@ def check_composite_keys(star: StarSchema) -> DataFrame:
     The item fact's keys are read from the line fact without the order type,
     which has exactly the same rows.
     """
-    sources = {"fct_order_items": star.order_lines}
+    sources = {"fct_order_items": star.revenue_lines}
     return _union([checks.repeated_combinations(sources[m] if m in sources else star.model(m), [a, b]).select(
         F.lit(m).alias("model_name"), F.col(a).alias("order_id"),
         F.col(b).cast("int").alias("sequence_number"), "occurrences") for m, a, b in COMPOSITE_KEYS])
@@ -156,7 +156,7 @@ def check_revenue_reconciles(star: StarSchema, tolerance: float = 0.05, orders:
     do not need.
     """
     orders = star.order_base if orders is None else orders
-    items = star.order_lines if items is None else items
+    items = star.revenue_lines if items is None else items
     order_total = orders.agg(F.round(F.sum("order_total_revenue"), 2).alias("order_grain_total"))
     item_total = items.agg(F.round(F.sum("item_total_revenue"), 2)).scalar()
     both = order_total.select("order_grain_total", item_total.alias("item_grain_total"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.calendar import day_difference
 from marketstar.functions.scoring import frequency_score, rfm_segment
-from marketstar.operators.ranking import with_tile_by_bands
+from marketstar.operators.ranking import with_tiles
 
 RFM_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "recency_score",
                "frequency_score", "monetary_score", "rfm_total", "customer_segment")
@@ -42,18 +42,17 @@ def rfm_base(customer_orders: DataFrame) -> DataFrame:
 def score(customer_orders: DataFrame, tiles: int = 4) -> DataFrame:
     """Exact quartile scores for recency (4 = most recent) and spend (4 = highest), plus recency days.
 
-    Ties are broken by ascending person id. Quartiles are exact, from
-    verified quantile bands: only persons near a quartile boundary are
-    sorted, never all persons and never in a single task. Recency is ranked
-    by the last purchase day, which orders persons exactly as the day count
-    does, so the latest purchase (a scalar subquery) is only read
+    Ties are broken by ascending person id. Only persons near a quartile
+    boundary are sorted, never all persons and never in a single task. Recency
+    is ranked by the last purchase day, which orders persons exactly as the day
+    count does, so the latest purchase (a scalar subquery) is only read
     afterwards, from the checkpointed rows.
     """
-    base = customer_orders.select("customer_id", F.col("order_count").alias("frequency"),
-                                  F.col("total_revenue").alias("monetary"), "last_order_date")
     last_day = F.datediff(F.to_date("last_order_date"), F.lit("1970-01-01").cast("date"))
-    scored = with_tile_by_bands(base, last_day, "customer_id", tiles, "recency_score")
-    scored = with_tile_by_bands(scored, F.col("monetary"), "customer_id", tiles, "monetary_score")
+    base = customer_orders.select("customer_id", F.col("order_count").alias("frequency"),
+                                  F.col("total_revenue").alias("monetary"), "last_order_date",
+                                  last_day.alias("_last_day"))
+    scored = with_tiles(base, {"recency_score": "_last_day", "monetary_score": "monetary"}, "customer_id", tiles)
     latest = scored.select(F.max("last_order_date")).scalar()
     return scored.withColumn("recency_days", day_difference(latest, F.col("last_order_date")))
 

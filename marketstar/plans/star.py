@@ -118,9 +118,19 @@ class StarSchema:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        """Line fact without the order type (no per-person ranking needed)."""
+        """Line fact without the order type (no look at a person's other orders needed)."""
         return marts.order_lines(self.stg_order_items, self.order_base, self.stg_products)
 
+    @cached_property
+    def revenue_lines(self) -> DataFrame:
+        """Line fact without order type and category (products are not read)."""
+        return marts.order_lines(self.stg_order_items, self.order_base)
+
+    @cached_property
+    def typed_orders(self) -> DataFrame:
+        """Order fact with the order type but without the sequence."""
+        return marts.with_order_type(self.order_base, marts.orders_with_person(self.stg_orders, self.stg_customers))
+
     @cached_property
     def fct_orders_wide(self) -> DataFrame:
         return marts.fct_orders_wide(self.order_base, marts.orders_with_person(self.stg_orders, self.stg_customers))
@@ -131,7 +141,7 @@ class StarSchema:
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return marts.fct_order_items(self.stg_order_items, self.fct_orders_wide, self.stg_products)
+        return marts.fct_order_items(self.stg_order_items, self.typed_orders, self.stg_products)
 
     @cached_property
     def fct_customer_rfm(self) -> DataFrame:

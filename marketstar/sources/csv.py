@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (DecimalType, NumericType, StringType, StructField, StructType, TimestampNTZType,
+                               TimestampType)
 
 # Token the reader substitutes for an unquoted empty field. Keeping it apart
 # from "" lets a quoted empty field ("") stay an empty string, not null.
@@ -68,19 +69,23 @@ def read_csv_dialect(spark: SparkSession, path: str | Sequence[str], null_tokens
     return df.select(*[clean(c) for c in df.columns])
 
 
-def read_csv_normalized(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv_normalized(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True,
+                        text_columns: Sequence[str] = ()) -> DataFrame:
     """Derive a table from CSV: file column order, lower-case names, inferred types.
 
-    A column inferred as numeric stays text when any of its values has a
-    leading zero (zip prefixes, codes), because a number would lose it.
+    ``text_columns`` names columns, in any case, that are text whatever their
+    values look like (zip prefixes, codes). Any other column inferred as numeric
+    stays text when one of its values has a leading zero, because a number would
+    lose it.
     """
     inferred = read_csv_inferred(spark, path, multi_line)
     text = _clean_names(_reader(spark, multi_line).csv(path))
-    numeric = [f.name for f in inferred.schema.fields if isinstance(f.dataType, NumericType)]
-    keep_text: set[str] = set()
+    declared = {c.lower() for c in text_columns}
+    keep_text = {f.name for f in inferred.schema.fields if f.name.lower() in declared}
+    numeric = [f.name for f in inferred.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keep_text]
     if numeric:
         flags = text.select(*[F.max(F.col(c).rlike(r"^\s*[+-]?0[0-9]")).alias(c) for c in numeric]).first()
-        keep_text = {c for c in numeric if flags[c]}
+        keep_text |= {c for c in numeric if flags[c]}
     columns = []
     for f in inferred.schema.fields:
         if f.name in keep_text or isinstance(f.dataType, StringType):
@@ -109,8 +114,16 @@ def load_csv_by_name(spark: SparkSession, path: str | Sequence[str], schema: Str
     if missing:
         raise LoadRejected(f"columns missing from {path}: {missing}")
     source = {f.name: by_lower[f.name.lower()] for f in schema.fields}
-    checks = [F.count_if(F.col(source[f.name]).isNotNull() & F.col(source[f.name]).try_cast(f.dataType).isNull())
-              .alias(f.name) for f in schema.fields if not isinstance(f.dataType, StringType)]
+
+    def misfit(field: StructField):
+        value = F.col(source[field.name])
+        unread = value.try_cast(field.dataType).isNull()
+        if isinstance(field.dataType, DecimalType):  # the cast would round digits beyond the scale
+            exact = value.try_cast(DecimalType(38, 18))
+            unread = unread | ~exact.eqNullSafe(value.try_cast(field.dataType).cast(DecimalType(38, 18)))
+        return value.isNotNull() & unread
+
+    checks = [F.count_if(misfit(f)).alias(f.name) for f in schema.fields if not isinstance(f.dataType, StringType)]
     if checks:
         bad = raw.select(*checks).first().asDict()
         rejected = {name: n for name, n in bad.items() if n}

@@ -13,8 +13,12 @@ from marketstar.sources.csv import _clean_names, _reader, load_csv_by_name
 from marketstar.sources.schemas import RAW_SCHEMAS
 
 
+#: Tables whose values can hold line breaks. Only their files are parsed in one task each; others are split.
+MULTI_LINE_TABLES = frozenset({"order_reviews"})
+
+
 def raw_landing(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
-                schemas: Mapping = RAW_SCHEMAS, multi_line: bool = True) -> DataFrame:
+                schemas: Mapping = RAW_SCHEMAS, multi_line_tables: frozenset[str] = MULTI_LINE_TABLES) -> DataFrame:
     """Land each manifest entry's CSV into its declared schema and report row counts.
 
     Each table is checked whole before it is written, so a bad value aborts
@@ -26,7 +30,7 @@ def raw_landing(spark: SparkSession, manifest: Mapping[str, str], target_dir: st
     landed = []
     for table, path in manifest.items():
         name = table.lower()
-        typed = load_csv_by_name(spark, path, schemas[name], multi_line)
+        typed = load_csv_by_name(spark, path, schemas[name], name in multi_line_tables)
         typed.write.mode("overwrite").parquet(f"{target}/{name}")
         landed.append(spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))

@@ -1,10 +1,13 @@
 """Exact positions and tiles equal Spark's row_number and ntile, whatever the partitioning and skew."""
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketstar.operators.ranking import with_global_position, with_group_position, with_tile
+from marketstar.operators.ranking import with_global_position, with_group_position, with_tiles
 
 
 def made_up_rows(n, hot_share):
@@ -12,15 +15,17 @@ def made_up_rows(n, hot_share):
     rows = []
     for i in range(n):
         person = "hot" if i < n * hot_share else f"p{i % 97:03d}"
-        rows.append((f"o{i:06d}", person, (i * 7919) % 50, None if i % 41 == 0 else float(i % 13)))
+        placed = None if i % 53 == 0 else dt.datetime(2017, 1, 1) + dt.timedelta(hours=(i * 7919) % 400)
+        rows.append((f"o{i:06d}", None if i % 89 == 0 else person, placed, (i * 7919) % 50,
+                     None if i % 41 == 0 else float(i % 13)))
     return rows
 
 
-@pytest.fixture(scope="module", params=[(3, 0.0), (2000, 0.34), (5000, 0.0)])
+@pytest.fixture(scope="module", params=[(0, 0.0), (3, 0.0), (2000, 0.34), (5000, 0.0)])
 def frame(request, spark):
     n, hot = request.param
-    df = spark.createDataFrame(made_up_rows(n, hot), "order_id string, person string, v int, w double")
-    return df.repartition(7)
+    schema = "order_id string, person string, placed timestamp_ntz, v int, w double"
+    return spark.createDataFrame(made_up_rows(n, hot), schema).repartition(7)
 
 
 def test_global_position_matches_row_number(frame):
@@ -31,65 +36,31 @@ def test_global_position_matches_row_number(frame):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("tiles", [1, 4, 7])
-def test_tile_matches_ntile_with_nulls_and_ties(frame, tiles):
-    order = [F.col("w").asc_nulls_last(), F.col("order_id").asc()]
-    got = with_tile(frame, order, tiles, "t").select("order_id", "t")
-    want = frame.select("order_id", F.ntile(tiles).over(Window.orderBy(*order)).alias("t"))
+def test_group_position_matches_row_number_with_a_hot_group_and_nulls(frame):
+    order = [F.col("placed").asc_nulls_last(), F.col("order_id").asc()]
+    want = frame.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
+    got = with_group_position(frame, "person", "placed", "order_id", "seq").select("order_id", "seq")
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_group_position_matches_row_number_with_a_hot_group(frame):
-    order = [F.col("v").asc(), F.col("order_id").asc()]
-    want = frame.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
-    for bound in (0, 1, 10**9):  # always spread, spread because a group is over the bound, plain window
-        got = with_group_position(frame, "person", order, "seq", keep=["order_id"], max_group_rows=bound)
-        assert sorted(got.collect()) == sorted(want.collect())
+def test_group_position_never_sorts_a_whole_group(frame):
+    """Rows are sorted within a group's day; only one count for each day is ordered within the group."""
+    plan = with_group_position(frame, "person", "placed", "order_id", "seq")._jdf.queryExecution().optimizedPlan()
+    windows = [line for line in plan.toString().splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    numbered = next(line for line in windows if "row_number()" in line)
+    assert re.search(r"windowspecdefinition\(person#\d+, \w+#\d+, placed#\d+ ASC", numbered)
 
 
-def test_group_position_with_null_group_and_many_partitions(spark):
-    rows = [(f"o{i:04d}", None if i % 5 == 0 else f"g{i % 3}", i) for i in range(600)]
-    df = spark.createDataFrame(rows, "order_id string, person string, v int").repartition(13)
-    got = with_group_position(df, "person", [F.col("v").asc()], "seq", keep=["order_id"], max_group_rows=0)
-    want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy("v")).alias("seq"))
-    assert sorted(got.collect()) == sorted(want.collect())
+@pytest.mark.parametrize(("tiles", "accuracy"), [(1, 10_000), (4, 10_000), (4, 20), (7, 50)])
+def test_tiles_equal_ntile_for_all_keys_at_once(frame, tiles, accuracy):
+    got = with_tiles(frame, {"by_v": "v", "by_w": "w"}, "order_id", tiles, accuracy).select("order_id", "by_v", "by_w")
+    ranks = [F.ntile(tiles).over(Window.orderBy(F.col(key).asc_nulls_last(), "order_id")) for key in ("v", "w")]
+    assert sorted(got.collect()) == sorted(frame.select("order_id", *ranks).collect())
 
 
-def test_no_single_partition_exchange_over_the_rows(frame):
-    plan = with_tile(frame, [F.col("v").asc(), F.col("order_id").asc()], 4, "t")._jdf.queryExecution() \
-        .executedPlan().toString()
-    # The rows are range-partitioned; the only single-partition steps are over the per-partition counts.
-    assert "rangepartitioning" in plan.lower() or "LogicalRDD" in plan or "Scan ExistingRDD" in plan
-    rows_plan = with_tile(frame, [F.col("v").asc(), F.col("order_id").asc()], 4, "t")
-    assert rows_plan.rdd.getNumPartitions() >= 1
-
-
-def test_group_position_across_many_small_arrow_batches(spark):
-    # Made-up rows; tiny Arrow batches make every group span several batches inside a partition.
-    rows = [(f"o{i:05d}", "hot" if i % 2 else f"g{i % 5}", i % 17) for i in range(3000)]
-    df = spark.createDataFrame(rows, "order_id string, person string, v int").repartition(5)
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        order = [F.col("v").asc(), F.col("order_id").asc()]
-        got = sorted(with_group_position(df, "person", order, "seq", keep=["order_id"],
-                                         max_group_rows=0).collect())
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    want = df.select("order_id", F.row_number().over(Window.partitionBy("person").orderBy(*order)).alias("seq"))
-    assert got == sorted(want.collect())
-
-
-@pytest.mark.parametrize("tiles,accuracy", [(1, 10_000), (4, 10_000), (4, 20), (7, 50), (4, None)])
-def test_banded_tiles_equal_ntile(frame, tiles, accuracy):
-    from marketstar.operators.ranking import with_tile_by_bands
-
-    for key in ("v", "w"):
-        order = [F.col(key).asc_nulls_last(), F.col("order_id").asc()]
-        if accuracy is None:  # default row bound: small inputs take the sort path
-            got = with_tile_by_bands(frame, F.col(key), "order_id", tiles, "t").select("order_id", "t")
-        else:
-            got = with_tile_by_bands(frame, F.col(key), "order_id", tiles, "t", accuracy, min_rows=0).select(
-                "order_id", "t")
-        want = frame.select("order_id", F.ntile(tiles).over(Window.orderBy(*order)).alias("t"))
-        assert sorted(got.collect()) == sorted(want.collect()), key
+def test_tiles_with_a_key_that_is_mostly_null(spark):
+    rows = [(i, i if i % 10 == 0 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, k int").repartition(5)
+    want = df.select("id", F.ntile(4).over(Window.orderBy(F.col("k").asc_nulls_last(), "id")))
+    assert sorted(with_tiles(df, {"t": "k"}, "id", 4).select("id", "t").collect()) == sorted(want.collect())

@@ -69,6 +69,36 @@ def test_load_by_name_binds_by_name_and_rejects_a_bad_value_whole(spark, tmp_pat
         load_csv_by_name(spark, too_big, RAW_SCHEMAS["order_items"]).select("order_id").count()
 
 
+def test_normalized_read_keeps_declared_columns_as_text(spark, tmp_path):
+    path = write(tmp_path / "s.csv", "Seller_ID,Seller_Zip,Rating\ns1,20000,4\ns2,30000,5\n")
+    df = read_csv_normalized(spark, path, text_columns=["seller_zip"])
+    assert dict(df.dtypes) == {"seller_id": "string", "seller_zip": "string", "rating": "int"}
+
+
+def test_load_by_name_rejects_digits_that_do_not_fit(spark, tmp_path):
+    header = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+    for price, fits in (("10.555", False), ("10.550", True), ("-3", True), ("1e1", True), ("0.001", False)):
+        path = write(tmp_path / f"p{price}.csv", f"{header}o1,1,p1,s1,2018-01-01 10:00:00,{price},1.00\n")
+        if fits:
+            assert float(load_csv_by_name(spark, path, RAW_SCHEMAS["order_items"]).first().price) == float(price)
+        else:
+            with pytest.raises(LoadRejected):
+                load_csv_by_name(spark, path, RAW_SCHEMAS["order_items"])
+
+
+def test_files_without_line_breaks_in_values_are_read_by_several_tasks(spark, tmp_path):
+    header = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+    rows = "".join(f"o{i},1,p1,s1,2018-01-01 10:00:00,1.00,1.00\n" for i in range(4000))
+    path = write(tmp_path / "items.csv", header + rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        df = load_csv_by_name(spark, path, RAW_SCHEMAS["order_items"], multi_line=False)
+        assert df.rdd.getNumPartitions() > 1 and df.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_seed_loader_drops_bom_and_checks_keys(spark, tmp_path):
     ok = write(tmp_path / "seed.csv", "﻿product_category_name,product_category_name_english\n"
                "beleza_saude,health_beauty\nbrinquedos,toys\n")
