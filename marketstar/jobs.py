@@ -223,8 +223,10 @@ def quality_report(spark, source_dir):
     """
     star = _star(spark, source_dir)
     checkpoint_root(spark)
-    shared = [star.model(name).persist(StorageLevel.MEMORY_AND_DISK) for name in REPORT_SHARED_MODELS]
+    shared: list[DataFrame] = []
     try:
+        for name in REPORT_SHARED_MODELS:
+            shared.append(star.model(name).persist(StorageLevel.MEMORY_AND_DISK))
         return quality.quality_report(star).checkpoint(eager=True)
     finally:
         for df in shared:

@@ -239,7 +239,7 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
 # persons over time -----------------------------------------------------------
 
 def monthly_active_customers(orders: DataFrame) -> DataFrame:
-    """Orders, distinct persons and first-time persons per purchase month.
+    """Orders, distinct persons and first-time persons per purchase month; ``orders`` needs the order type.
 
     Orders are first reduced to one row per (month, person), so a person with
     many orders is combined map-side; every person has one order of type 'New',

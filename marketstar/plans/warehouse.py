@@ -2,11 +2,11 @@
 
 Views (staging and intermediate models) are registered as temporary views so
 SQL users can query them; the seven dimension and fact tables are written as
-Parquet by full rebuild. Each write replaces the table whole: Spark's commit
-protocol moves task output into place only when the whole job succeeds, so a
-run stopped midway leaves no partial table behind (only an uncommitted
-``_temporary`` folder, which readers ignore), and rerunning rewrites it
-completely. Writing the same input twice gives the same tables.
+Parquet by full rebuild. Spark's commit protocol moves task output into place
+only when the whole job succeeds, so a run stopped midway leaves no partial
+table behind. It does leave the table empty, because the old files go first;
+rerunning writes it completely. Writing the same input twice gives the same
+tables.
 """
 
 from __future__ import annotations
@@ -45,8 +45,10 @@ def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
     only recomputes its blocks from lineage.
     """
     target = target_dir.rstrip("/")
-    shared = [star.model(name).persist(StorageLevel.MEMORY_AND_DISK) for name in SHARED_MODELS]
+    shared: list[DataFrame] = []
     try:
+        for name in SHARED_MODELS:
+            shared.append(star.model(name).persist(StorageLevel.MEMORY_AND_DISK))
         for name, kind in MODEL_ORDER:
             if kind == "view":
                 publish_view(star.model(name), name)
