@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 from marketstar.session import checkpoint_root
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint; the shuffle files of its computation are removed at once.
+
+    Otherwise they fill the executors' disks until the garbage collector finds them.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, planned under the setting
+    finally:
+        conf.set(_CLEANUP, before)
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (long columns ``a`` and ``b``).
@@ -23,7 +39,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = _tidy(edges)
     before = None
     while True:
-        edges = _hang(_hang(edges, larger=True), larger=False).checkpoint()
+        edges = settled(_hang(_hang(edges, larger=True), larger=False))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

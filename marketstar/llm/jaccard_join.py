@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.llm import text as words_of
-from marketstar.llm.components import components
+from marketstar.llm.components import components, settled
 from marketstar.session import checkpoint_root
 
 #: Sets that are compared with each other in one task.
@@ -57,7 +57,7 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     checkpoint_root(docs.sparkSession)
     plain = docs.select(F.coalesce(docs[id_column].cast("long"), F.lit(_NO_ID)).alias("id"),
                         docs[text_column].alias("text"))
-    known = plain.mapInArrow(_measure(shingle), "id long, n long, key long").checkpoint()
+    known = settled(plain.mapInArrow(_measure(shingle), "id long, n long, key long"))
     roots = components(_links(plain, known, shingle, percent))
 
     rooted = known.where("n > 0").join(roots, known["key"] == roots["node"], "left").select(
@@ -202,9 +202,9 @@ def _sign(shingle: int, percent: int):
 def _links(plain: DataFrame, known: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of set keys that link, enough to connect every component."""
     bucket = Window.partitionBy("sign")
-    met = (plain.mapInArrow(_sign(shingle, percent), "id long, sign long")
-           .select("id", F.min("id").over(bucket).alias("hub"), F.max("id").over(bucket).alias("other"))
-           .where("hub != other").select("hub", "id").distinct().checkpoint())
+    met = settled(plain.mapInArrow(_sign(shingle, percent), "id long, sign long")
+                  .select("id", F.min("id").over(bucket).alias("hub"), F.max("id").over(bucket).alias("other"))
+                  .where("hub != other").select("hub", "id").distinct())
     # Groups may merge by any rule that looks at the hub alone. Each hub joins the smallest one that it met
     # itself, so that a set stands in few groups.
     lower = met.groupBy("id").agg(F.min("hub").alias("lower")).withColumnRenamed("id", "hub")
