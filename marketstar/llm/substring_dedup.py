@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketstar.llm import text as words_of
-from marketstar.llm.blocks import BLOCK_BYTES, id_blocks, look_up
+from marketstar.llm.blocks import id_blocks, look_up
 
 WINDOW = 20
 
+#: Text bytes in one block. Results do not depend on it; a task holds its block's texts and their hashes several times.
+BLOCK_BYTES = 8 << 20
+
 RESULT = ("id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept string, "
           "rest string")
 
