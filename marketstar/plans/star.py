@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.plans import intermediate, marts, rfm, staging
 from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
+from marketstar.sources.stored import read_table
 from marketstar.sources.tables import RawTables
 
 # The sixteen models in dependency order, with how the warehouse keeps them.
@@ -52,7 +53,7 @@ class StarSchema:
         stored = StarSchema(self.spark, self.raw, self.calendar)
         for name, kind in MODEL_ORDER:
             if kind == "table":
-                stored.__dict__[name] = self.spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+                stored.__dict__[name] = read_table(self.spark, f"{folder.rstrip('/')}/{name}")
         return stored
 
     # staging

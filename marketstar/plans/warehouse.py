@@ -2,11 +2,9 @@
 
 Views (staging and intermediate models) are registered as temporary views so
 SQL users can query them; the seven dimension and fact tables are written as
-Parquet by full rebuild. Spark's commit protocol moves task output into place
-only when the whole job succeeds, so a run stopped midway leaves no partial
-table behind. It does leave the table empty, because the old files go first;
-rerunning writes it completely. Writing the same input twice gives the same
-tables.
+Parquet by full rebuild. Each rebuild is a new version of its table, and the
+last complete one stays readable when a run stops midway (``sources.stored``).
+Writing the same input twice gives the same tables.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketstar.plans import quality
 from marketstar.plans.star import MODEL_ORDER, StarSchema
+from marketstar.sources.stored import publish_table
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -27,12 +26,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Store a model by full rebuild and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # Models that several marts read; a build keeps them between the mart writes.
 SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders")
 
@@ -75,5 +68,5 @@ def warehouse_build(star: StarSchema, target_dir: str) -> DataFrame:
     failures never change a model's rows.
     """
     stored = build_marts(star, target_dir)
-    quality.quality_report(stored).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/quality_report")
+    publish_table(quality.quality_report(stored), f"{target_dir.rstrip('/')}/quality_report")
     return model_row_counts(stored)

@@ -4,6 +4,7 @@ import pytest
 
 from marketstar.plans import quality, warehouse
 from marketstar.plans.star import MODEL_ORDER, StarSchema
+from marketstar.sources.stored import publish_table, read_table
 from tests.conftest import data_dir
 
 
@@ -33,7 +34,7 @@ def test_report_matches_the_individual_checks(spark, odd_star, tmp_path):
 
 
 def stored_marts(spark, folder):
-    return {name: spark.read.parquet(f"{folder}/{name}") for name, kind in MODEL_ORDER if kind == "table"}
+    return {name: read_table(spark, f"{folder}/{name}") for name, kind in MODEL_ORDER if kind == "table"}
 
 
 def test_two_builds_give_identical_marts_and_a_failed_build_recovers(spark, tmp_path):
@@ -64,3 +65,13 @@ def test_report_job_equals_report_over_stored_marts(spark, odd_star, tmp_path):
     direct = sorted(tuple(r) for r in jobs.quality_report(spark, data_dir("odd")).collect())
     stored = warehouse.build_marts(odd_star, str(tmp_path / "marts"))
     assert direct == sorted(tuple(r) for r in quality.quality_report(stored).collect())
+
+
+def test_a_rebuild_that_stops_during_its_write_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish_table(spark.range(100), path)
+    with pytest.raises(Exception, match="stopped midway"):
+        publish_table(spark.range(0, 200, 1, 4).selectExpr(
+            "if(id = 199, cast(raise_error('stopped midway') as bigint), id) AS id"), path)
+    assert read_table(spark, path).count() == 100
+    assert publish_table(spark.range(7), path).count() == 7
