@@ -20,7 +20,10 @@ from marketstar.llm import text as words_of
 from marketstar.llm.blocks import BLOCK_BYTES, id_blocks, look_up
 
 #: Longest n-gram, and the factor for each word that the context loses.
-ORDER, PENALTY = 2, 0.4
+ORDER, PENALTY = 3, 0.4
+
+#: Text of a block that is worked through at once.
+PART_BYTES = 1 << 20
 
 
 def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = ORDER,
@@ -41,16 +44,29 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         return bounds, [(words_of.mixed(keys, n), at) for n in range(1, order + 1)
                         for keys, at in [words_of.ngrams(codes, bounds, n)]]
 
-    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ordered = np.sort(np.concatenate([keys for keys, _ in grams(table)[1]]))
+    def ordered_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All n-gram hashes of the block in rising order, and where each distinct one begins."""
+        ordered = np.concatenate([keys for part in words_of.slices(table, "text", PART_BYTES)
+                                  for keys, _ in grams(part)[1]])
+        ordered.sort()
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
+        return ordered, first.astype(np.int64)
+
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ordered, first = ordered_keys(table)
         return ordered[first], np.diff(np.append(first, len(ordered))).astype(np.uint32)
 
     total = _word_count(plain)
 
     def finish(table: pa.Table, counts: np.ndarray) -> pa.Table:
+        ordered, first = ordered_keys(table)
+        known = ordered[first]
+        del ordered, first
+        return pa.concat_tables([scores_of(part, known, counts)
+                                 for part in words_of.slices(table, "text", PART_BYTES)])
+
+    def scores_of(table: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
         bounds, orders = grams(table)
-        known = words_of.distinct(np.concatenate([keys for keys, _ in orders]))
         owner = np.repeat(np.arange(table.num_rows), np.diff(bounds))
         others = []  # for each order, the occurrences of the n-gram at each word in other documents
         for keys, at in orders:

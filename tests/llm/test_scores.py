@@ -35,36 +35,48 @@ def test_words_and_runs_match_plain_python():
         assert len(keys) == len(at) == len(runs) and len(set(keys.tolist())) == len(set(runs))
 
 
-def plain_scores(rows, penalty):
+def plain_scores(rows, penalty, order):
     docs = [(i, [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")]) for i, t in rows]
-    one, two = Counter(), Counter()
-    for _, words in docs:
-        one.update(words)
-        two.update(zip(words, words[1:]))
-    total, result = sum(one.values()), []
+
+    def runs(words):
+        return Counter(tuple(words[k:k + n]) for n in range(1, order + 1) for k in range(len(words) - n + 1))
+
+    everywhere = sum((runs(words) for _, words in docs), Counter())
+    total, result = sum(len(words) for _, words in docs), []
     for i, words in docs:
-        mine, pairs, score = Counter(words), Counter(zip(words, words[1:])), 0.0
+        others, score = everywhere - runs(words), 0.0
         for k, word in enumerate(words):
-            pair = (words[k - 1], word)
-            if k and two[pair] > pairs[pair]:
-                score += math.log((two[pair] - pairs[pair]) / (one[pair[0]] - mine[pair[0]]))
+            longest = min(k, order - 1)
+            for n in range(longest, -1, -1):
+                run = tuple(words[k - n:k + 1])
+                if n and others[run]:
+                    score += math.log(others[run] / others[run[:-1]]) + (longest - n) * math.log(penalty)
+                    break
             else:
-                score += math.log(max(one[word] - mine[word], 0.5) / total) + (math.log(penalty) if k else 0)
+                score += math.log(max(others[word,], 0.5) / total) + longest * math.log(penalty)
         result.append((i, len(words), round(score, 6)))
     return sorted(result)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 24, 500])
-def test_language_model_scores_match_plain_counts(spark, block_bytes):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_scores_match_plain_counts(spark, block_bytes, order):
     rng = random.Random(1)
     rows = [(i, " ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(1, 60))))
             for i in range(40)] + [(40, None), (41, ""), (42, "Unseen"), (3, "w1 w2"), (5, "W1 w2")]
-    found = lm_scoring.score(documents(spark, rows), block_bytes=block_bytes).collect()
-    assert sorted((r["doc_id"], r["n_words"], round(r["log_score"], 6)) for r in found) == plain_scores(rows, 0.4)
+    found = lm_scoring.score(documents(spark, rows), order=order, block_bytes=block_bytes).collect()
+    assert sorted((r["doc_id"], r["n_words"], round(r["log_score"], 6)) for r in found) == plain_scores(rows, 0.4, order)
     assert {r["mean_log_score"] for r in found if not r["n_words"]} == {None}
     assert lm_scoring.score(documents(spark, [])).count() == 0
 
 
+def test_phrases_count_and_not_only_neighbouring_words(spark):
+    rows = [(1, "we eat warm bread"), (2, "they bake warm bread"), (3, "we eat cold soup"), (4, "they bake cold soup"),
+            (5, "we eat warm bread"), (6, "we eat warm soup"), (7, "some warm soup")]
+    found = {r["doc_id"]: r["log_score"] for r in lm_scoring.score(documents(spark, rows)).collect()}
+    assert [found[i] for i, _ in rows] == pytest.approx([x[2] for x in plain_scores(rows, 0.4, 3)], abs=1e-5)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: odd ids are full of stray signs, and every fifth one insults someone, often in disguise."""
