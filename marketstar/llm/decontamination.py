@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, also where some words were replaced.
 
-Comparing every run of words exactly misses a passage in which one word was
-changed. A spaced seed looks at a run of ``SPAN`` words but ignores some of them,
-always the same ones. Under several such masks, one hash out of many survives a
-few replaced words. Each hit gives an alignment of the document with the
-benchmark item, and the words around it are then compared one by one.
+Comparing long runs of words exactly misses a passage in which one word was
+changed. But a few replaced words can only cut a passage into so many pieces, and
+the longest piece has a least length: 16 equal words around 4 replaced ones hold
+at least 4 in a row. Every run of that length that a document shares with an item
+gives an alignment of the two, and the words around it are then compared one by
+one. So no overlap is missed, wherever the replaced words stand.
 
 The benchmark is read in parts of bounded size. Each part is sent to all tasks
 and looked up in one pass over the documents, so the documents are never shuffled.
@@ -22,12 +23,11 @@ from pyspark.sql import functions as F
 
 from marketstar.llm import text as words_of
 
-#: Which words of a run each mask looks at (1) and ignores (0).
-MASKS = ("110110110111", "111011101011", "101111001111")
-SPAN = len(MASKS[0])
+#: Items of fewer words are compared whole and exactly.
+LEAST_WORDS = 12
 
-#: Benchmark text sent to the tasks at once.
-PART_BYTES = 8 << 20
+#: Benchmark text sent to the tasks at once, and shared runs that are compared at once.
+PART_BYTES, PART_RUNS = 8 << 20, 1 << 17
 
 RESULT = "id long, item_id long, n_item long, n_equal long, start long, end long"
 
@@ -44,7 +44,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     An overlap is a run of ``stretch`` aligned words (or the whole item, if it is
     shorter) of which at least ``share`` are equal, whatever their case and the
-    signs between them. Items of fewer words than a mask spans are compared whole
+    signs between them. Items of fewer than ``LEAST_WORDS`` words are compared whole
     and exactly. Returns ``id_column``, ``item_column``, ``n_item`` (words of the
     item), ``n_equal`` (aligned words that are equal, of the best alignment) and
     the aligned word interval ``start`` to ``end`` of the document.
@@ -106,57 +106,67 @@ def _search(items: pa.Table, stretch: int, share: float) -> Callable:
     item_ids = items["item_id"].to_numpy()
     item_codes, item_bounds = words_of.token_hashes(items["text"], _KINDS, fold_case=True)
     sizes = np.diff(item_bounds)
+    windows = np.minimum(sizes, stretch)
+    needed = np.where(sizes < LEAST_WORDS, sizes, np.ceil(share * windows).astype(np.int64))
+    windows = np.where(sizes < LEAST_WORDS, sizes, windows)
+    pieces = np.maximum(-(-needed // (windows - needed + 1)), 1)  # equal words in a row that every overlap has
     seeds = []
-    for mask in MASKS:
-        keys, at = _seeds(item_codes, item_bounds, mask)
-        order = np.argsort(keys, kind="stable")
-        seeds.append((mask, keys[order], at[order]))
-    for n in np.unique(sizes[(sizes > 0) & (sizes < SPAN)]).tolist():
-        keys, at = _seeds(item_codes, item_bounds, "1" * n)
-        whole = np.isin(at, item_bounds[:-1][sizes == n])
-        order = np.argsort(keys[whole], kind="stable")
-        seeds.append(("1" * n, keys[whole][order], at[whole][order]))
+    for n in np.unique(pieces[sizes > 0]).tolist():
+        keys, at = words_of.ngrams(item_codes, item_bounds, n)
+        mine = pieces[np.searchsorted(item_bounds, at, side="right") - 1] == n
+        order = np.argsort(keys[mine], kind="stable")
+        seeds.append((n, keys[mine][order], at[mine][order]))
 
     def leaks(texts: pa.Array) -> tuple[np.ndarray, ...]:
         codes, bounds = words_of.token_hashes(texts, _KINDS, fold_case=True)
-        pairs = []
-        for mask, keys, at in seeds:
-            mine, starts = _seeds(codes, bounds, mask)
+        pairs = [np.zeros((0, 3), np.int64)]
+        for n, keys, at in seeds:
+            mine, starts = words_of.ngrams(codes, bounds, n)
             hit = np.flatnonzero(words_of.places(mine, keys) >= 0)
             low, high = np.searchsorted(keys, mine[hit]), np.searchsorted(keys, mine[hit], side="right")
-            times = high - low
-            item_word = at[np.repeat(low, times) + _counting(times)]
-            item = np.searchsorted(item_bounds, item_word, side="right") - 1
-            begin = np.repeat(starts[hit], times) - (item_word - item_bounds[item])  # where the item's first word falls
-            doc = np.repeat(np.searchsorted(bounds, starts[hit], side="right") - 1, times)
-            pairs.append(np.stack([doc, item, begin], 1))
+            ends = np.cumsum(high - low)
+            done = 0
+            while done < len(hit):
+                reach = (ends[done - 1] if done else 0) + PART_RUNS
+                stop = max(done + 1, int(np.searchsorted(ends, reach, side="right")))
+                times = (high - low)[done:stop]
+                item_word = at[np.repeat(low[done:stop], times) + _counting(times)]
+                pairs.append(overlaps(codes, bounds, np.repeat(starts[hit[done:stop]], times), item_word, n))
+                done = stop
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for doc, item, begin in np.unique(np.concatenate(pairs), axis=0).tolist():
             a, b = max(begin, bounds[doc]), min(begin + sizes[item], bounds[doc + 1])
             offset = item_bounds[item] - begin
-            equal = codes[a:b] == item_codes[a + offset:b + offset]
-            run_length = min(stretch, sizes[item])
-            if len(equal) < run_length:
-                continue
-            sums = np.concatenate([[0], np.cumsum(equal)])
-            if (sums[run_length:] - sums[:-run_length]).max() >= share * run_length:
-                found = (int(sums[-1]), int(a - bounds[doc]), int(b - bounds[doc]))
-                best[doc, item] = max(best.get((doc, item), found), found)
+            equal = np.count_nonzero(codes[a:b] == item_codes[a + offset:b + offset])
+            found = (int(equal), int(a - bounds[doc]), int(b - bounds[doc]))
+            best[doc, item] = max(best.get((doc, item), found), found)
         docs, which = np.array(list(best), np.int64).reshape(-1, 2).T
         equal, start, end = np.array(list(best.values()), np.int64).reshape(-1, 3).T
         return docs, item_ids[which], sizes[which], equal, start, end
 
-    return leaks
-
+    def overlaps(codes: np.ndarray, bounds: np.ndarray, word: np.ndarray, item_word: np.ndarray, n: int) -> np.ndarray:
+        """Text, item and place of the item's first word, for each shared run of ``n`` words that lies in an overlap."""
+        item = np.searchsorted(item_bounds, item_word, side="right") - 1
+        doc = np.searchsorted(bounds, word, side="right") - 1
+        begin = word - (item_word - item_bounds[item])
+        window = windows[item]
+        first = np.maximum(np.maximum(begin, bounds[doc]), word + n - window)
+        last = np.minimum(np.minimum(begin + sizes[item], bounds[doc + 1]), word + window)
+        fits = np.flatnonzero(last - first >= window)
+        if not len(fits):
+            return np.zeros((0, 3), np.int64)
+        doc, item, begin, window, first = doc[fits], item[fits], begin[fits], window[fits], first[fits]
+        lengths = last[fits] - first
+        at = np.repeat(first, lengths) + _counting(lengths)
+        equal = codes[at] == item_codes[at + np.repeat(item_bounds[item] - begin, lengths)]
+        sums = np.concatenate([[0], np.cumsum(equal)])
+        places = lengths - window + 1  # of a window around the run
+        left = np.repeat(np.cumsum(lengths) - lengths, places) + _counting(places)
+        most = np.maximum.reduceat(sums[left + np.repeat(window, places)] - sums[left], np.cumsum(places) - places)
+        good = most >= needed[item]
+        return np.unique(np.stack([doc[good], item[good], begin[good]], 1), axis=0)
 
-def _seeds(codes: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the words that the mask looks at, for every run of words within one text."""
-    _, starts = words_of.ngrams(codes, bounds, len(mask))
-    keys = np.zeros(len(starts), np.uint64)
-    for i, looked_at in enumerate(mask):
-        if looked_at == "1":
-            keys = keys * np.uint64(words_of.BASE) + codes[starts + i]
-    return keys, starts
+    return leaks
 
 
 def _counting(times: np.ndarray) -> np.ndarray:

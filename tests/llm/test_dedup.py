@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -167,6 +168,20 @@ def test_leaks_are_found_with_replaced_words_and_other_signs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 6, 7, 8] and len(kept.columns) == 5
 
 
+def test_leaks_are_found_wherever_the_replaced_words_stand(spark):
+    items = [(n, " ".join(f"item{n}word{k}" for k in range(n))) for n in (*range(12, 21), 60)]
+    rows = []
+    for n, item in items[:-1]:
+        for replaced in itertools.combinations(range(n), n // 5):
+            rows.append((n, " ".join("x" if k in replaced else w for k, w in enumerate(item.split()))))
+    rows.append((60, " ".join("x" if k % 5 == 4 else w for k, w in enumerate(items[-1][1].split()))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, rows), benchmark).collect()
+    assert len(found) == len(rows) and all(r["doc_id"] == r["item_id"] for r in found)
+    worse = [(n, " ".join("x" if k <= n // 5 else w for k, w in enumerate(item.split()))) for n, item in items[:-1]]
+    assert decontamination.find_leaks(frame(spark, worse), benchmark).count() == 0
+
+
 def test_empty_tables(spark):
     empty, items = frame(spark, []), spark.createDataFrame([], "item_id long, text string")
     full = frame(spark, [(1, "some text")])
