@@ -80,9 +80,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licence; documents are filed by source and language."""
-    docs = _table(spark, folder, "documents")
-    return licences.scan(docs.withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))))
+    """Each document's licence by its own notice; the documents have no paths, so none is inherited."""
+    return licences.scan(_table(spark, folder, "documents").withColumn("path", F.lit(None).cast("string")))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

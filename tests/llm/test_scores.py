@@ -154,6 +154,16 @@ def test_licences_come_from_notices_and_from_the_nearest_directory(spark):
     assert licences.scan(docs.where("false")).count() == 0
 
 
+def test_only_licence_files_pass_a_licence_on(spark):
+    names = ["LICENSE", "licence.txt", "LICENSE-MIT", "LICENSE-2.0.txt", "COPYING.LESSER", "NOTICE.md",
+             "5375", "license.py", "license_check.py", "notices/a.txt", "x-license"]
+    rows = [(2 * i + k, f"{i}/{name}", text) for i, file in enumerate(names)
+            for k, (name, text) in enumerate([(file, "A.\nAll rights reserved."), ("plain.txt", "some text")])]
+    docs = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = {r["doc_id"]: r["origin"] for r in licences.scan(docs).collect()}
+    assert [found[2 * i + 1] for i in range(len(names))] == ["directory"] * 6 + [None] * 5
+
+
 def test_url_rules_and_link_graph(spark):
     links = '<a href="https://bad.example.org/x">x</a> <A HREF=\'http://Bad.example.org\'>y</A>'
     rows = [(1, "https://WWW.Example.net/en/1?x", ""), (2, "http://a.net/de", None), (3, "https://bad.example.org/spam/1", ""),
