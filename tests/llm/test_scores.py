@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -154,6 +155,21 @@ def test_licences_come_from_notices_and_from_the_nearest_directory(spark):
     assert licences.scan(docs.where("false")).count() == 0
 
 
+def test_full_terms_and_headers_over_several_lines_are_known(spark):
+    terms = dict(licences._full_texts())
+    rows = [(f"{name}/LICENSE", f"Copyright 2020 Some Company\nAll rights reserved.\n\n{text}", name)
+            for name, text in terms.items()]
+    rows += [(f"{name}/code.py", "some code", name) for name in terms]
+    for name, header in licences.HEADERS.items():
+        comment = "\n".join("# " + line for line in textwrap.wrap(header, 60))
+        rows.append((f"files/{name}.py", f"# A tool\n#\n{comment}\n#\n\n" + "some other code here\n" * 90, name))
+    rows.append(("files/prose.txt", "The use of the software is free to all who want it and the terms of it are as is. " * 50, None))
+    docs = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(rows)],
+                                 "doc_id long, path string, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.scan(docs).collect()}
+    assert {path: found[i] for i, (path, _, _) in enumerate(rows)} == {path: name for path, _, name in rows}
+
+
 def test_only_licence_files_pass_a_licence_on(spark):
     names = ["LICENSE", "licence.txt", "LICENSE-MIT", "LICENSE-2.0.txt", "COPYING.LESSER", "NOTICE.md",
              "5375", "license.py", "license_check.py", "notices/a.txt", "x-license"]
