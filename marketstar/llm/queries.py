@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import (bpe, decontamination, jaccard_join, licences, lm_scoring, neighbours, quality,
-                            substring_dedup, toxicity, url_filter)
+from marketstar.llm import (bpe, decontamination, fill_in_middle, jaccard_join, largest_products, licences,
+                            lm_scoring, neighbours, periodic_runs, quality, substring_dedup, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,36 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector, in steps of 1/64 for each component."""
+    vectors = _table(spark, folder, "embeddings").where(largest_products.whole(F.col("embedding")))
+    steps = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return largest_products.search(steps, steps.where("vec_id % 20 = 0"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for learning to fill in its middle: digests of the new text and of the restored one."""
+    rearranged = fill_in_middle.rearrange(_table(spark, folder, "documents"))
+    return fill_in_middle.restore(rearranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself with a fixed period, its most repetitive run, and digests.
+
+    The most repetitive run has the greatest length by period; of several, the first, and of those the one with
+    the smallest period.
+    """
+    most = F.array_max(F.transform("runs", lambda run: F.struct(
+        (run.length / run.period).alias("repeats"), (-run.start).alias("before"), (-run.period).alias("shorter"),
+        run.alias("run")))).run
+    line = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))), "")
+    return (periodic_runs.find_runs(docs).withColumn("most", most)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"),
+                    *(F.col(f"most.{name}").cast("long").alias(name) for name in ("start", "length", "period")),
+                    F.expr("1000L * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(line, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
