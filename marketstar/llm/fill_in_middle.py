@@ -61,8 +61,8 @@ def rearrange(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     for marker in markers:
         plain |= F.contains(text, F.lit(marker))
     form = F.when(plain, "plain").when(draw(3) % 100 < suffix_first_percent, "spm").otherwise("psm")
-    rows = (docs.select(docs[id_column].cast("long").alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"),
-                        drawn.alias("drawn"))
+    rows = (docs.select(docs[id_column].cast("long").alias("id"), drawn.alias("drawn"),
+                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
             .select("id", text.cast("binary").alias("text"), form.alias("form"), draw(0).alias("one"),
                     draw(1).alias("other")))
     work = functools.partial(_rearrange_batches, markers=[m.encode() for m in markers])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marketstar.session import shared_work_dir
 
-#: Bands of falling length; vectors of one shard and queries of one block.
+#: Bands of falling length at most; vectors of one shard and queries of one block.
 BANDS, SHARD_ROWS, QUERY_ROWS = 32, 20_000, 4_000
 
 #: Numbers in the longest vectors that all queries meet first: a bound on what is sent to every task.
@@ -68,15 +68,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str =
     _tidy(vectors, id_column, vector_column).write.parquet(stored)
     known, asked = spark.read.parquet(stored), _tidy(queries, id_column, vector_column)
     common = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 0
+    size, rows = (common["size"], common["count"]) if common else (0, 0)
     known, asked = known.where(F.size("vector") == size), asked.where(F.size("vector") == size)
 
     first = known.orderBy(F.desc("length"), "id").limit(max(k + 1, first_numbers // max(size, 1))).toArrow()
     floors = functools.partial(_with_floor, first=(first["id"].to_numpy(), _matrix(first["vector"], size)), k=k)
     asked = asked.mapInArrow(floors, "id long, vector array<long>, length double, floor long")
 
-    band, bands = _bands(known)
-    shards = [-(-rows // shard_rows) for rows, _ in bands]
+    band, bands = _bands(known, min(BANDS, -(-rows // shard_rows)))
+    shards = [-(-held // shard_rows) for held, _ in bands]
     reach = [F.lit(longest) * F.col("length") * (1 + MARGIN) >= F.col("floor") for _, longest in bands]
     depth = F.when(F.col("floor").isNull(), len(bands)).otherwise(
         sum((F.when(test, 1).otherwise(0) for test in reach), F.lit(0)))
@@ -108,10 +108,11 @@ def _tidy(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
             .groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.sqrt(squares)))
 
 
-def _bands(known: DataFrame) -> tuple[Column, list[tuple[int, float]]]:
+def _bands(known: DataFrame, number: int) -> tuple[Column, list[tuple[int, float]]]:
     """The number of a vector's band, from the longest, and the rows and longest vector of each band."""
-    shares = [i / BANDS for i in range(1, BANDS)]
-    cuts = sorted(set(known.agg(F.percentile_approx("length", shares)).first()[0] or []), reverse=True)
+    shares = [i / number for i in range(1, number)]
+    cuts = known.agg(F.percentile_approx("length", shares)).first()[0] if shares else None
+    cuts = sorted(set(cuts or []), reverse=True)
     band = sum((F.when(F.col("length") < cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     rows = known.groupBy(band.alias("band")).agg(F.count(F.lit(1)), F.max("length")).collect()
     return band, [(count, longest) for _, count, longest in sorted(rows)]

@@ -140,4 +140,5 @@ def _collapsed(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     np.add.at(steps, ends, -1)
     kept = np.cumsum(steps[:-1]) == 0
     before = np.concatenate([[0], np.cumsum(kept)])
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(before[bounds], pa.int32()), flat.filter(pa.array(kept))), " ")
+    words = pa.ListArray.from_arrays(pa.array(before[bounds], pa.int32()), flat.filter(pa.array(kept)))
+    return pc.binary_join(words, " ")

@@ -37,8 +37,8 @@ def plain(i, text, seed, percent, suffix_first):
 def rows():
     """Made-up texts of random lines, with odd ones between them."""
     rng = random.Random(2)
-    texts = ["".join(rng.choice(["ab", "é", "\n", "\n", "漢字", "🙂", "<", "P>", " ", "\r\n"]) for _ in range(rng.randrange(60)))
-             for _ in range(400)]
+    pieces = ["ab", "é", "\n", "\n", "漢字", "🙂", "<", "P>", " ", "\r\n"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(60))) for _ in range(400)]
     texts += [None, "", "\n", "\n\n\n", "no line end", "a <P> stands here\nalready", "<M>", "<S", "line\n" * 60_000,
               "x" * 300_001 + "\n" + "é" * 100_000]
     found = list(enumerate(texts))
@@ -61,7 +61,7 @@ def test_empty_table_and_null_output(spark):
     assert fill_in_middle.restore(nothing).first().restored is None
 
 
-@pytest.mark.parametrize("markers", [("<P>", "<P>", "<M>x"), ("aba", "<S>", "<M>"), ("ab", "bc", "<M>"), ("", "b", "c")])
+@pytest.mark.parametrize("markers", [("<P>", "<P>", "<M>"), ("aba", "<S>", "<M>"), ("ab", "bc", "<M>"), ("", "b", "c")])
 def test_ambiguous_markers_are_refused(spark, markers):
     with pytest.raises(ValueError, match="markers"):
         fill_in_middle.rearrange(frame(spark, []), markers=markers)
