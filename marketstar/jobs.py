@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.plans import approximate, measures, quality, warehouse
+from marketstar.plans import approximate, history, measures, quality, warehouse
 from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
@@ -141,6 +141,16 @@ def cohort_retention(spark, source_dir):
     return measures.cohort_retention(purchases(s.stg_orders, s.stg_customers, s.int_order_revenue))
 
 
+def segment_migration(spark, source_dir):
+    s = _star(spark, source_dir)
+    return history.segment_migration(purchases(s.stg_orders, s.stg_customers, s.int_order_revenue), s.calendar)
+
+
+def customer_location_history(spark, source_dir):
+    s = _star(spark, source_dir)
+    return history.customer_location_history(orders_with_person(s.stg_orders, s.stg_customers))
+
+
 def approx_monthly_active_customers(spark, source_dir, relative_error: float = 0.01):
     s = _star(spark, source_dir)
     return approximate.approx_monthly_active_customers(orders_with_person(s.stg_orders, s.stg_customers),

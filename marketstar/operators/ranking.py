@@ -133,3 +133,55 @@ def _after(key: Column, id_value: Column, last_key, last_id) -> Column:
         return F.lit(False) if bound is None else value.isNull() | (value > F.lit(bound))
 
     return beyond(key, last_key) | (key.eqNullSafe(F.lit(last_key)) & beyond(id_value, last_id))
+
+
+def tile_ends(df: DataFrame, group_col: str, key_col: str, id_col: str, tiles: int,
+              accuracy: int = 10_000) -> dict[object, list[tuple]]:
+    """Where the NTILE(``tiles``) of each group end: key and id of the last row of every tile but the highest.
+
+    The rows of a group are ranked by key, then id; neither may be null. A row's tile is one
+    more than the number of ends it stands after. The groups may be of any size, but their
+    number must be bounded, as a few values for each come to the driver.
+
+    As in ``with_tiles``, only rows near an end are ever sorted, and all groups share the
+    passes: one sketch of the keys, one exact count, one sort.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.select(F.col(group_col).alias("group"), F.col(key_col).alias("key"), F.col(id_col).alias("id"))
+    slack = 3 / accuracy
+    shares = [min(1.0, max(0.0, tile / tiles + step)) for tile in range(1, tiles) for step in (-slack, slack)]
+    sketched = rows.groupBy("group").agg(F.percentile_approx("key", shares, accuracy).alias("cuts"),
+                                         F.count(F.lit(1)).alias("total")).collect()
+    kinds = {name: rows.schema[name].dataType.simpleString() for name in ("group", "key")}
+    cuts = df.sparkSession.createDataFrame([(row.group, row.cuts) for row in sketched],
+                                           f"group {kinds['group']}, cuts array<{kinds['key']}>")
+    key = F.col("key")
+    tests = []
+    for tile in range(1, tiles):
+        low, high = (F.col("cuts")[2 * tile - 2 + at] for at in (0, 1))
+        tests += [F.count_if(key < low).alias(f"before{tile}"), F.count_if(key.between(low, high)).alias(f"inside{tile}")]
+    counted = rows.join(F.broadcast(cuts), "group").groupBy("group").agg(*tests).collect()
+    counts = {row.group: row for row in counted}
+
+    bands, places, offset = [], {}, 0
+    for row in sorted(sketched, key=lambda row: row.group):
+        size, larger = divmod(row.total, tiles)
+        ends = {tile: size * tile + min(tile, larger) for tile in range(1, tiles)}
+        for tile in (tile for tile, end in ends.items() if ends.get(tile - 1, 0) < end < row.total):
+            before, inside = (counts[row.group][f"{name}{tile}"] for name in ("before", "inside"))
+            band = (len(bands), row.group, *row.cuts[2 * tile - 2:2 * tile])
+            if not before < ends[tile] <= before + inside:  # a small group, or a sketch beyond its error bound
+                before, inside, band = 0, row.total, (len(bands), row.group, None, None)
+            places[offset + ends[tile] - before] = row.group
+            bands.append(band)
+            offset += inside
+    found = {row.group: [] for row in sketched}
+    if bands:
+        wanted = df.sparkSession.createDataFrame(
+            bands, f"band int, group {kinds['group']}, low {kinds['key']}, high {kinds['key']}")
+        inside = F.col("low").isNull() | key.between(F.col("low"), F.col("high"))
+        near = rows.join(F.broadcast(wanted), "group").where(inside).select("band", "key", "id")
+        picked = with_global_position(near, [F.col("band"), key, F.col("id")], "place")
+        for row in sorted(picked.where(F.col("place").isin(list(places))).collect(), key=lambda row: row.place):
+            found[places[row.place]].append((row.key, row.id))
+    return found

@@ -53,4 +53,5 @@ def statement(name: str) -> str:
     if not ordered:
         return main
     ctes = ",\n".join(f"{m} AS (\n{body(m)}\n)" for m in ordered)
-    return f"WITH {ctes}\n{main}"
+    own = main.removeprefix("WITH ")  # a statement may name parts of its own
+    return f"WITH {ctes}{'' if own == main else ','}\n{own}"

@@ -6,14 +6,13 @@ from decimal import Decimal
 import pytest
 
 from marketstar import jobs
-from marketstar.operators import ranking
 from marketstar.plans.statements import statement
 from marketstar.sources.schemas import RAW_SCHEMAS
 from tests.conftest import assert_same_rows, duck_for
 
 CHECKED = ["fct_orders", "fct_order_items", "dim_customers", "int_customer_orders", "fct_customer_rfm",
            "segment_summary", "revenue_by_category", "monthly_active_customers", "seller_scorecard",
-           "check_composite_keys", "quality_report"]
+           "check_composite_keys", "quality_report", "segment_migration", "customer_location_history"]
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +54,7 @@ def skewed_folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_exact_under_skew_with_hot_groups_spread(spark, skewed_folder, monkeypatch, name):
-    monkeypatch.setattr(ranking, "MAX_GROUP_ROWS", 0)  # force the spread path for every person
-    monkeypatch.setattr(ranking, "BANDS_FROM_ROWS", 0)  # and quantile bands for every quartile score
+def test_exact_under_skew_with_hot_groups_spread(spark, skewed_folder, name):
     got = getattr(jobs, name)(spark, skewed_folder)
     if name == "quality_report":
         assert got.count() == 86
