@@ -1,194 +1,229 @@
-"""Incremental upkeep of the order fact and the person dimension from later batches.
+"""Upkeep of a stored warehouse from later batches of raw rows, equal to a full rebuild.
 
-State lives under one folder:
+The raw tables and the seven marts are released together (``sources.release``), so readers
+never see a batch in some marts only, and a stopped run leaves the previous state. A batch
+is known by its contents: merging the same one again changes nothing.
 
-- ``raw/<table>`` holds the landed raw rows, one ``_version=<n>`` partition
-  per applied batch. An order's current row is its row from the highest
-  version; lines, reviews and customer rows accumulate.
-- ``marts/<name>/v=<n>`` holds each merged mart after version ``n``.
-- ``ledger`` holds one JSON row per committed version (version, batch id).
+A batch costs work in proportion to the persons it touches:
 
-A batch becomes visible only when its ledger row is written, after its raw
-partitions and merged marts are complete. Readers see committed versions
-only, so a run stopped midway leaves nothing half-applied: a rerun rewrites
-the same version's partitions and folders and then commits. A batch whose id
-is already in the ledger is skipped, so applying it twice changes nothing.
-
-A merge recomputes only what the batch touches: the orders and persons it
-affects are found with semi joins, the models are rebuilt over just their
-rows, and the stored mart keeps every other row through an anti join.
+- The persons with an order that the batch adds or changes are found first. Only
+  their rows of the order fact, the line fact and the person dimension are built again.
+- The facts are stored by purchase month, and only months with a changed row are written.
+- The RFM fact ranks all persons against each other, so it is scored anew, but from the
+  stored person dimension, without reading any order.
+- Product and seller dimensions are built again if the batch brings rows of theirs, and the
+  line fact, which shows categories, as a whole if it brings products.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from marketstar.plans import quality, rfm
+from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
 from marketstar.plans.star import StarSchema
+from marketstar.session import shared_work_dir
+from marketstar.sources.release import Parts, ReleasedTables
 from marketstar.sources.schemas import RAW_SCHEMAS
 from marketstar.sources.tables import RawTables
 
-VERSION = "_version"
-ACCUMULATED = ("order_customers", "order_items", "order_reviews")
-MERGEABLE_MARTS = ("fct_orders", "dim_customers")
+#: Raw tables whose later rows replace earlier ones with the same key. Rows of the others accumulate.
+REPLACED_BY = {"order_headers": "order_id", "order_customers": "customer_id", "products": "product_id",
+               "sellers": "seller_id", "category_translation": "product_category_name"}
+
+#: The key columns of each mart.
+MART_KEYS = {"dim_date": ["date_key"], "dim_products": ["product_id"], "dim_sellers": ["seller_id"],
+             "dim_customers": ["customer_id"], "fct_orders": ["order_id"],
+             "fct_order_items": ["order_id", "order_item_id"], "fct_customer_rfm": ["customer_id"]}
+
+#: Marts that hold rows of single persons, and the raw tables that can change all rows of a mart.
+OF_PERSONS = ("dim_customers", "fct_orders", "fct_order_items")
+CHANGED_BY = {"dim_products": {"products", "category_translation"}, "dim_sellers": {"sellers"},
+              "fct_order_items": {"products", "category_translation"}}
+
+BATCH, PART, WHOLE = "_batch", "_part", "all"
+CHANGES = "model string, row_count bigint, inserted_rows bigint, changed_rows bigint"
 
 
-class IncrementalStore:
-    """Versioned landed raw tables and merged marts under ``root``."""
+class IncrementalWarehouse:
+    """The raw tables and marts stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, marts: Iterable[str] = tuple(MART_KEYS),
+                 calendar: Calendar = DEFAULT_CALENDAR):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    # ledger ---------------------------------------------------------------
-    def _ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def committed(self) -> list[tuple[int, str]]:
-        """(version, batch id) of every committed batch; one small row per batch."""
-        try:
-            rows = self.spark.read.schema("version INT, batch_id STRING").json(self._ledger_path()).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.version, r.batch_id) for r in rows)
-
-    def current_version(self) -> int | None:
-        done = self.committed()
-        return done[-1][0] if done else None
-
-    def _commit(self, version: int, batch_id: str) -> None:
-        row = self.spark.createDataFrame([(version, batch_id)], "version INT, batch_id STRING")
-        row.coalesce(1).write.mode("append").json(self._ledger_path())
-
-    # reading state ----------------------------------------------------------
-    def _raw_table(self, table: str, versions: Iterable[int]) -> DataFrame:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/raw/{table}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            schema = StructType(RAW_SCHEMAS[table].fields + [StructField(VERSION, IntegerType())])
-            return self.spark.createDataFrame([], schema)
-        return rows.where(F.col(VERSION).isin(*list(versions)))
-
-    def order_versions(self, versions: Iterable[int]) -> DataFrame:
-        """Every landed version of every order, with its ``_version``."""
-        return self._raw_table("order_headers", versions)
-
-    def raw(self, versions: Iterable[int] | None = None) -> RawTables:
-        """Landed raw tables as of the given versions (default: all committed)."""
-        versions = [v for v, _ in self.committed()] if versions is None else list(versions)
-        frames = {"order_headers": latest_versions(self.order_versions(versions))}
-        for table in ACCUMULATED:
-            frames[table] = self._raw_table(table, versions).drop(VERSION)
-        return RawTables(frames)
-
-    def mart(self, name: str, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        return self.spark.read.parquet(f"{self.root}/marts/{name}/v={version}")
-
-    # applying a batch ---------------------------------------------------------
-    def apply(self, batch_id: str, batch: Mapping[str, DataFrame], marts: Iterable[str] = MERGEABLE_MARTS) -> bool:
-        """Apply one batch of raw rows and merge the marts; False when it was already applied."""
-        done = self.committed()
-        if batch_id in {b for _, b in done}:
-            return False
-        previous = done[-1][0] if done else None
-        version = 0 if previous is None else previous + 1
-        for table in ("order_headers",) + ACCUMULATED:
-            if table in batch:
-                (batch[table].withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION)
-                 .parquet(f"{self.root}/raw/{table}"))
-        versions = [v for v, _ in done] + [version]
-        current = self.raw(versions)
-        for name in marts:
-            if previous is None:
-                merged = StarSchema(self.spark, current).model(name)
-            else:
-                merged = merge_mart(name, self.spark, self.mart(name, previous), self.order_versions(versions),
-                                    current, batch)
-            merged.write.mode("overwrite").parquet(f"{self.root}/marts/{name}/v={version}")
-        self._commit(version, batch_id)
-        return True
-
-
-def latest_versions(order_versions: DataFrame) -> DataFrame:
-    """Each order's row from its highest version (a partial aggregate per order id)."""
-    data_cols = [c for c in order_versions.columns if c != VERSION]
-    return (order_versions.groupBy("order_id")
-            .agg(F.max_by(F.struct(*data_cols), F.col(VERSION)).alias("_row"))
-            .select("_row.*"))
-
-
-def _touched_orders(order_versions: DataFrame, batch: Mapping[str, DataFrame], include_reviews: bool) -> DataFrame:
-    """Order ids whose order row, lines, reviews or customer row appear in the batch."""
-    ids = []
-    if "order_headers" in batch:
-        ids.append(batch["order_headers"].select("order_id"))
-    if "order_items" in batch:
-        ids.append(batch["order_items"].select("order_id"))
-    if include_reviews and "order_reviews" in batch:
-        ids.append(batch["order_reviews"].select("order_id"))
-    if "order_customers" in batch:
-        keys = batch["order_customers"].select("customer_id")
-        ids.append(order_versions.join(keys, "customer_id", "left_semi").select("order_id"))
-    touched = ids[0]
-    for more in ids[1:]:
-        touched = touched.unionByName(more)
-    return touched.distinct()
-
-
-def _restricted_to_persons(order_versions: DataFrame, current: RawTables, persons: DataFrame) -> RawTables:
-    """The raw rows of every order (any status) placed by the given persons.
-
-    Only the versions of these persons' orders are resolved, so a batch costs
-    work in proportion to the persons it touches, not to the order history.
-    """
-    customers = current["order_customers"].join(
-        persons.select(F.col("person").alias("customer_unique_id")), "customer_unique_id", "left_semi")
-    keys = customers.select("customer_id")
-    candidates = order_versions.join(keys, "customer_id", "left_semi").select("order_id").distinct()
-    orders = latest_versions(order_versions.join(candidates, "order_id", "left_semi")).join(
-        keys, "customer_id", "left_semi")
-    order_ids = orders.select("order_id")
-    return RawTables({
-        "order_headers": orders,
-        "order_customers": customers,
-        "order_items": current["order_items"].join(order_ids, "order_id", "left_semi"),
-        "order_reviews": current["order_reviews"].join(order_ids, "order_id", "left_semi"),
-    })
-
-
-def merge_mart(name: str, spark: SparkSession, stored: DataFrame, order_versions: DataFrame, current: RawTables,
-               batch: Mapping[str, DataFrame]) -> DataFrame:
-    """The stored mart with every row the batch affects recomputed from the landed raw rows.
-
-    ``order_versions`` holds every landed order version; ``current`` supplies
-    the accumulated customer rows, lines and reviews.
-    """
-    touched = _touched_orders(order_versions, batch, include_reviews=(name == "fct_orders"))
-    touched_keys = order_versions.join(touched, "order_id", "left_semi").select("customer_id")
-    persons = (current["order_customers"].join(touched_keys, "customer_id", "left_semi")
-               .select(F.col("customer_unique_id").alias("person")))
-    if "order_customers" in batch:
-        persons = persons.unionByName(batch["order_customers"].select(F.col("customer_unique_id").alias("person")))
-    if name == "fct_orders":
-        # A person who owned a touched order before the batch needs renumbering too.
-        before = stored.join(touched, "order_id", "left_semi").select(F.col("customer_id").alias("person"))
-        persons = persons.unionByName(before)
-    persons = persons.distinct()
-    rebuilt = StarSchema(spark, _restricted_to_persons(order_versions, current, persons)).model(name)
-    if name == "fct_orders":
-        replaced = rebuilt.select("order_id").unionByName(touched.select("order_id"))
-        kept = stored.join(replaced, "order_id", "left_anti")
-    elif name == "dim_customers":
-        kept = stored.join(persons.select(F.col("person").alias("customer_id")), "customer_id", "left_anti")
-    else:
-        raise ValueError(f"{name} has no incremental merge")
-    return kept.unionByName(rebuilt.select(*stored.columns))
+        self.tables = ReleasedTables(spark, root)
+        self.marts = [name for name in MART_KEYS if name in set(marts)]
+        self.calendar = calendar
+
+    def mart(self, name: str) -> DataFrame:
+        """A mart as of the last merged batch."""
+        return self.tables.read(name)
+
+    def raw(self, parts: Parts | None = None) -> RawTables:
+        """The raw tables as of the last merged batch: everything landed, later rows in place of earlier ones."""
+        parts = self.tables.parts() if parts is None else parts
+        return RawTables({name: _latest(self._landed(name, parts), name) for name in RAW_SCHEMAS})
+
+    def _landed(self, name: str, parts: Parts) -> DataFrame:
+        """All landed rows of a raw table with the number of their batch."""
+        if f"raw_{name}" in parts:
+            return self.tables.read(f"raw_{name}", parts)
+        return self.spark.createDataFrame([], RAW_SCHEMAS[name]).withColumn(BATCH, F.lit(0))
+
+    def merge(self, batch: Mapping[str, DataFrame]) -> DataFrame:
+        """Merge a batch of raw tables into every mart; the first batch builds them.
+
+        Returns, for each mart, its rows after the merge, the rows whose key was not stored before
+        and those whose key was stored with another value in any column; repeated rows count each
+        time. If all seven marts are kept, the report of all data tests is released with them as
+        ``quality_report``. Failed tests do not stop a merge.
+        """
+        before = self.tables.parts()
+        known = _fingerprint(batch)
+        if known in before.get("batches", {}):
+            return self._report(before, {})
+        number = len(before.get("batches", {}))
+        parts = {table: dict(held) for table, held in before.items()}
+        parts.setdefault("batches", {})[known] = str(number)
+        for name, rows in batch.items():
+            landed = self.tables.write(f"raw_{name}", rows.withColumn(BATCH, F.lit(number)))
+            parts.setdefault(f"raw_{name}", {})[str(number)] = landed
+
+        star = StarSchema(self.spark, self.raw(parts), self.calendar)
+        touched = None
+        if before and set(OF_PERSONS) & set(self.marts):
+            touched = self._touched_persons(parts, batch)
+            theirs = StarSchema(self.spark, self._rows_of(touched, parts), self.calendar)
+        counts = {}
+        for name in self.marts:
+            whole = name not in before or CHANGED_BY.get(name, set()) & set(batch)
+            if name == "fct_customer_rfm":
+                persons = self.tables.read("dim_customers", parts) if "dim_customers" in parts else star.dim_customers
+                rows = rfm.fct_customer_rfm(persons.where(F.col("order_count").isNotNull()))
+                counts[name] = self._replace(name, rows, parts)
+            elif whole:
+                counts[name] = self._replace(name, star.model(name), parts)
+            elif name in OF_PERSONS:
+                counts[name] = self._replace(name, theirs.model(name), parts, touched)
+        if len(self.marts) == len(MART_KEYS):
+            for name in self.marts:
+                star.__dict__[name] = self.tables.read(name, parts)
+            parts["quality_report"] = {WHOLE: self.tables.write("quality_report", quality.quality_report(star))}
+        self.tables.release(parts)
+        return self._report(parts, counts)
+
+    def _report(self, parts: Parts, counts: Mapping[str, tuple[int, int]]) -> DataFrame:
+        return self.spark.createDataFrame(
+            [(name, self.tables.read(name, parts).count(), *counts.get(name, (0, 0))) for name in self.marts], CHANGES)
+
+    def _touched_persons(self, parts: Parts, batch: Mapping[str, DataFrame]) -> DataFrame:
+        """The persons, now or before, of every order that the batch brings a row for."""
+        orders, customers = self._landed("order_headers", parts), self._landed("order_customers", parts)
+        ids = [batch[name].select("order_id") for name in ("order_headers", "order_items", "order_reviews") if name in batch]
+        keys = [batch["order_customers"].select("customer_id")] if "order_customers" in batch else []
+        if ids:
+            changed = reduce(DataFrame.unionByName, ids).distinct()
+            keys.append(orders.join(changed, "order_id", "left_semi").select("customer_id"))
+        if not keys:
+            return self.spark.createDataFrame([], "customer_id string")
+        persons = customers.join(reduce(DataFrame.unionByName, keys), "customer_id", "left_semi")
+        return self._kept("persons", persons.select(F.col("customer_unique_id").alias("customer_id")).distinct())
+
+    def _rows_of(self, persons: DataFrame, parts: Parts) -> RawTables:
+        """The raw rows of all orders that these persons have placed, and the whole products."""
+        orders, customers = self._landed("order_headers", parts), self._landed("order_customers", parts)
+        theirs = F.col("customer_unique_id") == persons["customer_id"]
+        keys = customers.join(persons, theirs, "left_semi").select("customer_id").distinct()
+        located = self._kept("customers", _latest(customers.join(keys, "customer_id", "left_semi"), "order_customers")
+                             .join(persons, theirs, "left_semi"))
+        candidates = orders.join(located, "customer_id", "left_semi").select("order_id").distinct()
+        placed = self._kept("orders", _latest(orders.join(candidates, "order_id", "left_semi"), "order_headers")
+                            .join(located, "customer_id", "left_semi"))
+        found = {"order_headers": placed, "order_customers": located}
+        for name in ("order_items", "order_reviews"):
+            rows = _latest(self._landed(name, parts), name)
+            found[name] = self._kept(name, rows.join(placed, "order_id", "left_semi"))
+        for name in ("products", "category_translation"):
+            found[name] = _latest(self._landed(name, parts), name)
+        return RawTables(found)
+
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows written to the shared folder, as several marts read them."""
+        path = f"{shared_work_dir(self.spark, 'merge')}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _replace(self, name: str, rows: DataFrame, parts: Parts, persons: DataFrame | None = None) -> tuple[int, int]:
+        """Put ``rows`` in place of the mart's rows of these persons, or of all its rows.
+
+        Only parts with a difference are written. Returns the numbers of inserted and changed rows.
+        """
+        rows = rows.withColumn(PART, _part_of(name))
+        if name not in parts:
+            parts[name] = self.tables.write_split(name, rows, PART)
+            return self.tables.read(name, parts).count(), 0
+        rows = self._kept(name, rows)
+        stored = self.tables.read(name, parts).withColumn(PART, _part_of(name))
+        replaced = stored if persons is None else stored.join(persons, "customer_id", "left_semi")
+        inserted, changed, different = _differences(replaced, rows, MART_KEYS[name])
+        if different:
+            def among(df: DataFrame) -> DataFrame:
+                return df.where(F.col(PART).isin(different))
+
+            merged = among(rows)
+            if persons is not None:
+                merged = among(stored).join(persons, "customer_id", "left_anti").select(rows.columns).unionByName(merged)
+            kept = {part: path for part, path in parts[name].items() if part not in different}
+            parts[name] = kept | self.tables.write_split(name, merged, PART)
+        return inserted, changed
+
+
+def _latest(landed: DataFrame, name: str) -> DataFrame:
+    """The rows of the last batch that brought each key; all rows of tables that accumulate."""
+    columns = [c for c in landed.columns if c != BATCH]
+    if name not in REPLACED_BY:
+        return landed.select(columns)
+    last = F.max_by(F.struct(*columns), F.col(BATCH)).alias("row")
+    return landed.groupBy(F.col(REPLACED_BY[name]).alias("_key")).agg(last).select("row.*")
+
+
+def _part_of(name: str) -> Column:
+    """Facts of orders are stored by purchase month, other marts in one part."""
+    if name in ("fct_orders", "fct_order_items"):
+        return F.coalesce(F.date_format("order_date_key", "yyyy-MM"), F.lit("undated"))
+    return F.lit(WHOLE)
+
+
+def _differences(before: DataFrame, after: DataFrame, key: list[str]) -> tuple[int, int, list[str]]:
+    """Inserted rows, changed rows, and the parts that hold any difference."""
+    columns = [c for c in after.columns if c not in key]
+
+    def by_key(df: DataFrame, side: str) -> DataFrame:
+        # Rows that share a key are copies, so any of them stands for all.
+        return df.groupBy(*key).agg(F.min(F.struct(*columns)).alias(side), F.count(F.lit(1)).alias(f"{side}_rows"))
+
+    both = by_key(after, "new").join(by_key(before, "old"), key, "full")
+    same = F.col("new").eqNullSafe(F.col("old"))
+    count = F.coalesce("new_rows", F.lit(0))
+    found = (both.where(~same | ~F.col("new_rows").eqNullSafe(F.col("old_rows")))
+             .groupBy(F.col(f"new.{PART}").alias("to"), F.col(f"old.{PART}").alias("from"))
+             .agg(F.sum(F.when(F.col("old").isNull(), count).otherwise(0)).alias("inserted"),
+                  F.sum(F.when(F.col("old").isNotNull() & ~same, count).otherwise(0)).alias("changed")).collect())
+    different = {part for row in found for part in (row["to"], row["from"]) if part is not None}
+    return sum(row.inserted for row in found), sum(row.changed for row in found), sorted(different)
+
+
+def _fingerprint(batch: Mapping[str, DataFrame]) -> str:
+    """Digest of the rows of a batch, whatever their order: for each table their number and the sums of two hashes."""
+    digest = hashlib.sha256()
+    for name in sorted(batch):
+        columns = sorted(batch[name].columns)
+        sums = batch[name].agg(F.count(F.lit(1)), *(
+            F.sum(F.xxhash64(F.lit(salt), *columns).cast("decimal(38,0)")) for salt in (0, 1))).first()
+        digest.update(f"{name} {columns} {tuple(sums)}\n".encode())
+    return digest.hexdigest()
