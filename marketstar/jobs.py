@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.plans import approximate, history, measures, quality, warehouse
+from marketstar.plans import approximate, dashboard, history, lanes, measures, quality, warehouse
 from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
@@ -68,6 +68,16 @@ def business_checks_summary(spark, source_dir):
     return measures.business_checks_summary(spark, s.dim_customers, s.int_customer_orders, s.revenue_lines)
 
 
+def revenue_bridge(spark, source_dir):
+    s = _star(spark, source_dir)
+    return measures.revenue_bridge(s.stg_order_items, s.stg_orders, s.stg_customers)
+
+
+def revenue_operations_page(spark, source_dir):
+    s = _star(spark, source_dir)
+    return dashboard.revenue_operations_page(s.stg_order_items, s.stg_products, s.order_base, s.calendar)
+
+
 def single_purchase_rate(spark, source_dir):
     s = _star(spark, source_dir)
     return measures.single_purchase_rate(spark, s.int_customer_orders, s.dim_customers)
@@ -185,6 +195,12 @@ def delivery_performance_by_state(spark, source_dir):
     return measures.delivery_performance_by_state(_star(spark, source_dir).order_base)
 
 
+def delivery_lanes(spark, source_dir):
+    s = _star(spark, source_dir)
+    return lanes.delivery_lanes(s.stg_order_items, orders_with_person(s.stg_orders, s.stg_customers), s.stg_sellers,
+                                s.raw["geolocation"])
+
+
 def approx_delivery_days_quantiles(spark, source_dir):
     s = _star(spark, source_dir)
     return approximate.approx_delivery_days_quantiles(orders_with_person(s.stg_orders, s.stg_customers))
@@ -243,6 +259,12 @@ def quality_report(spark, source_dir):
             df.unpersist()
 
 
+def warehouse_quality_failures(spark, source_dir, target_dir: str | None = None):
+    """Build and store the marts, then list the offending rows of every data test that fails on them."""
+    target = target_dir or shared_work_dir(spark, "warehouse")
+    return quality.quality_failures(warehouse.build_marts(_star(spark, source_dir), target))
+
+
 def warehouse_build(spark, source_dir, target_dir: str | None = None):
     """Build the sixteen models, store the seven marts and run all data tests.
 

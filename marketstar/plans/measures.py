@@ -46,6 +46,38 @@ def total_revenue(items: DataFrame) -> DataFrame:
     return items.agg(F.round(F.sum("item_total_revenue"), 2).alias("total_revenue"))
 
 
+#: What each step from all raw lines to lifetime revenue leaves out; lines belong to the first group that fits.
+BRIDGE_GROUPS = ((1, "no order"), (2, "no customer"), (3, "canceled"), (4, "unavailable"), (5, "valid"))
+
+
+def revenue_bridge(stg_order_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Why revenue totals differ: lines, orders and revenue that each step leaves out, and what remains.
+
+    ``remaining_revenue`` counts a group and all later ones. It is the raw total at step 1, the
+    line fact's total at step 3 and lifetime revenue at step 5. All five groups are always present.
+
+    Lines are summed per order first, so an order is joined and counted once however many lines it has.
+    """
+    spark = stg_order_items.sparkSession
+    by_order = stg_order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
+    people = stg_customers.select("customer_order_id", F.lit(True).alias("has_person"))
+    orders = (stg_orders.select("order_id", "customer_order_id", "order_status", F.lit(True).alias("has_order"))
+              .join(people, "customer_order_id", "left"))
+    status = F.col("order_status")
+    step = (F.when(F.col("has_order").isNull(), 1).when(F.col("has_person").isNull(), 2)
+            .when(status == "canceled", 3).when(status == "unavailable", 4).otherwise(5))
+    grouped = (by_order.join(orders, "order_id", "left").groupBy(step.alias("step"))
+               .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
+    groups = spark.createDataFrame(BRIDGE_GROUPS, "step int, group_name string")
+    later = Window.orderBy("step").rowsBetween(Window.currentRow, Window.unboundedFollowing)  # five rows
+    money = "decimal(23,2)"
+    return (groups.join(grouped, "step", "left")
+            .select("step", "group_name", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("lines", "orders")),
+                    F.coalesce("revenue", F.lit(0)).cast(money).alias("revenue"))
+            .withColumn("remaining_revenue", F.sum("revenue").over(later).cast(money)))
+
+
 def business_checks_summary(spark: SparkSession, dim_customers: DataFrame, customer_orders: DataFrame,
                             items: DataFrame) -> DataFrame:
     """People, one-time buyers and total revenue in one row."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.operators import checks
@@ -255,3 +255,66 @@ def quality_report(star: StarSchema) -> DataFrame:
                            check_revenue_reconciles(star, orders=star.fct_orders, items=star.fct_order_items)))
     parts.append(_failures("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))
     return _union(parts).selectExpr("*", "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status")
+
+
+# Models in which a second key column tells the rows of an order apart.
+ROW_NUMBERS = {"stg_order_items": "order_item_id", "fct_order_items": "order_item_id",
+               "stg_order_payments": "payment_sequential"}
+
+
+def quality_failures(star: StarSchema) -> DataFrame:
+    """The offending rows of every failing data test, one row for each test and key.
+
+    ``key_value`` is the repeated value of a uniqueness test, otherwise the first column of the
+    offending row, and ``key_number`` the line or payment number where a model has one.
+    ``bad_value`` is the value without a parent or outside its domain. ``failing_rows`` counts the model's
+    offending rows with that key. A reconciliation that fails has one row without a key. Tests that pass have none.
+
+    It reads the same rules as ``quality_report``: for each test the failures there equal the number of rows
+    here (uniqueness tests) or the sum of ``failing_rows`` (all others). Each model's row rules share one pass.
+    """
+    parts = [_failing_rows(_model(star, model), model, rules) for model, rules in _row_rules().items()]
+    for model, column in STAGING_KEYS + OTHER_KEYS:
+        repeated = checks.repeated_values(_model(star, model), column)
+        parts.append(_keyed(repeated, model, "unique", column, F.col(column), F.lit(None), F.col("occurrences")))
+    for model, first, second in COMPOSITE_KEYS:
+        repeated = checks.repeated_combinations(star.model(model), [first, second])
+        parts.append(_keyed(repeated, model, "unique_combination", f"{first}, {second}", F.col(first), F.col(second),
+                            F.col("occurrences")))
+    for child, column, parent, parent_column in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
+        rows, number = star.model(child), ROW_NUMBERS.get(child)
+        parents = star.model(parent).select(F.col(parent_column).alias("_parent"))
+        orphans = (rows.where(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_parent"), "left_anti")
+                   .groupBy(F.col(rows.columns[0]).alias("_key"), (F.col(number) if number else F.lit(None)).alias("_number"),
+                            F.col(column).alias("_bad")).agg(F.count(F.lit(1)).alias("_rows")))
+        parts.append(_keyed(orphans, child, "relationship", column, F.col("_key"), F.col("_number"), F.col("_rows"),
+                            F.col("_bad")))
+    totals = (("revenue_reconciles", "fct_orders", "order_total_revenue",
+               check_revenue_reconciles(star, orders=star.fct_orders, items=star.fct_order_items)),
+              ("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))
+    for test, model, column, failing in totals:
+        parts.append(_keyed(failing, model, test, column, F.lit(None), F.lit(None), F.lit(1)))
+    return _union(parts)
+
+
+def _keyed(rows: DataFrame, model: str, test: str, column: str, key: Column, number: Column, count: Column,
+           bad: Column | None = None) -> DataFrame:
+    return rows.select(F.lit(model).alias("model_name"), F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
+                       key.cast("string").alias("key_value"), number.cast("int").alias("key_number"),
+                       (F.lit(None) if bad is None else bad).cast("string").alias("bad_value"),
+                       count.cast("long").alias("failing_rows"))
+
+
+def _failing_rows(df: DataFrame, model: str, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """The rows that fail any of a model's row rules, once for each rule."""
+    def failure(test: str, column: str, condition: str) -> Column:
+        bad = F.col(column).cast("string") if test == "accepted_values" else F.lit(None).cast("string")
+        return F.when(F.expr(condition), F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
+                                                  bad.alias("bad_value")))
+
+    number = F.col(ROW_NUMBERS[model]) if model in ROW_NUMBERS else F.lit(None)
+    failed = F.explode(F.array_compact(F.array(*(failure(*rule) for rule in rules)))).alias("failed")
+    return (df.where(" OR ".join(f"({condition})" for _, _, condition in rules))
+            .select(F.col(df.columns[0]).cast("string").alias("key_value"), number.cast("int").alias("key_number"), failed)
+            .groupBy(F.lit(model).alias("model_name"), "failed.test_name", "failed.column_name", "key_value", "key_number",
+                     "failed.bad_value").agg(F.count(F.lit(1)).alias("failing_rows")))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators import checks
-from marketstar.sources.csv import _clean_names, _reader, load_csv_by_name
+from marketstar.sources.csv import LoadRejected, _clean_names, _reader, load_csv_by_name
+from marketstar.sources.release import ReleasedTables
 from marketstar.sources.schemas import RAW_SCHEMAS
+from marketstar.sources.stored import publish_table
 
 
 #: Tables whose values can hold line breaks. Only their files are parsed in one task each; others are split.
@@ -22,21 +24,46 @@ def raw_landing(spark: SparkSession, manifest: Mapping[str, str], target_dir: st
     """Land each manifest entry's CSV into its declared schema and report row counts.
 
     Each table is checked whole before it is written, so a bad value aborts
-    that table's load and keeps nothing of it. A load overwrites the table,
-    so a second run gives identical tables. The counts are read back from the
-    stored tables.
+    that table's load and keeps nothing of it. A load is the table's next
+    version (``sources.stored``), so readers find the earlier one until it is
+    complete, and a second run gives identical tables. The counts are read back
+    from the stored tables.
     """
     target = target_dir.rstrip("/")
     landed = []
     for table, path in manifest.items():
         name = table.lower()
         typed = load_csv_by_name(spark, path, schemas[name], name in multi_line_tables)
-        typed.write.mode("overwrite").parquet(f"{target}/{name}")
-        landed.append(spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        landed.append(publish_table(typed, f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, landed)
 
 
+def land_release(spark: SparkSession, manifest: Mapping[str, str], target_dir: str, schemas: Mapping = RAW_SCHEMAS,
+                 multi_line_tables: frozenset[str] = MULTI_LINE_TABLES) -> dict[str, str]:
+    """Land all files of a delivery as one release, or none of them.
+
+    Every file is loaded as ``raw_landing`` loads it. Only when all have been written does one
+    release put them in place of the previous tables, so readers never find a mix, and a run
+    that stops at any table leaves the previous release. Returns what was wrong with each file that
+    did not load; if that is nothing, the delivery is released. Read it with ``ReleasedTables``.
+    """
+    tables = ReleasedTables(spark, target_dir)
+    written, failed = {}, {}
+    for table, path in manifest.items():
+        name = table.lower()
+        try:
+            typed = load_csv_by_name(spark, path, schemas[name], name in multi_line_tables)
+        except LoadRejected as reason:
+            failed[name] = str(reason)
+            continue
+        if not failed:  # the others are still checked, so that one report names every bad file
+            written[name] = {"all": tables.write(name, typed)}
+    if not failed:
+        tables.release(written)
+    return failed
+
+
 class SeedCheckFailed(ValueError):
     """The seed lookup has a null or repeated value in a column that must be a key."""
 

@@ -9,9 +9,9 @@ a line that arrives after lines of later days still counts in its own day.
 The state holds one row per purchase day, so it grows with the calendar, not
 with the number of lines.
 
-Every micro-batch writes the complete result over the output table. If a
-batch is replayed after a failure it rewrites the same rows, so no line is
-lost or counted twice.
+Every micro-batch publishes the complete result as the output table's next
+version, so readers always find a whole one. If a batch is replayed after a
+failure it publishes the same rows again, so no line is lost or counted twice.
 
 The order side is static. ``run_daily_revenue`` keeps a two-column
 projection of it (order id, purchase day), hash-partitioned by order id and
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketstar.sources.stored import publish_table, read_table
 from marketstar.sources.schemas import RAW_SCHEMAS
 
 
@@ -55,7 +56,7 @@ def start_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame,
              .parquet(lines_path))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        publish_table(batch, table_path)
 
     writer = (daily_revenue(lines, orders).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(publish))
@@ -75,4 +76,4 @@ def run_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame, t
             raise query.exception()
     finally:
         days.unpersist()
-    return spark.read.parquet(table_path)
+    return read_table(spark, table_path)

@@ -12,7 +12,8 @@ from tests.conftest import assert_same_rows, duck_for
 
 CHECKED = ["fct_orders", "fct_order_items", "dim_customers", "int_customer_orders", "fct_customer_rfm",
            "segment_summary", "revenue_by_category", "monthly_active_customers", "seller_scorecard",
-           "check_composite_keys", "quality_report", "segment_migration", "customer_location_history"]
+           "check_composite_keys", "quality_report", "segment_migration", "customer_location_history",
+           "revenue_operations_page", "delivery_lanes", "revenue_bridge"]
 
 
 @pytest.fixture(scope="module")

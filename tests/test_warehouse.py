@@ -1,11 +1,17 @@
 """Warehouse build and the per-rule report agree with the individual checks, rebuild cleanly and recover."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from marketstar.plans import quality, warehouse
 from marketstar.plans.star import MODEL_ORDER, StarSchema
+from marketstar.sources.schemas import RAW_SCHEMAS
 from marketstar.sources.stored import publish_table, read_table
+from marketstar.sources.tables import RawTables
 from tests.conftest import data_dir
+from tests.golden import golden_tables
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +39,51 @@ def test_report_matches_the_individual_checks(spark, odd_star, tmp_path):
     assert report[("fct_orders", "delivery_after_purchase", "order_delivered_customer_date")] == bad
 
 
+def with_planted_faults(spark) -> RawTables:
+    """The golden tables with made-up faults: nulls, repeats, orphans, bad values, early deliveries, negative revenue."""
+    raw = golden_tables(spark)
+
+    def rows(name, *values):
+        return raw[name].unionByName(spark.createDataFrame(values, RAW_SCHEMAS[name]))
+
+    bought = dt.datetime(2017, 4, 1)
+    return raw.with_tables(
+        order_headers=rows("order_headers", ("o8", "k8", "lost", bought, None, None, None, None),
+                           ("o9", "nobody", "delivered", bought, None, None, bought - dt.timedelta(1), None),
+                           ("o10", "k10", "delivered", bought, None, None, bought - dt.timedelta(1), None)),
+        order_customers=rows("order_customers", ("k10", "u6", "01234", "city", None)),
+        order_items=rows("order_items", ("o10", 1, "gone", "s1", bought, Decimal("-5.00"), Decimal("1.00")),
+                         ("o10", 1, "gone", "s1", bought, Decimal("-5.00"), Decimal("1.00")),
+                         ("o11", 2, None, "s9", bought, None, Decimal("1.00"))),
+        order_payments=rows("order_payments", ("o1", 1, "shells", 1, None)),
+        order_reviews=rows("order_reviews", ("r9", "o2", 9, None, None, bought, bought),
+                           ("r9", "o7", None, None, None, bought, bought)),
+        products=rows("products", ("p1", "brinquedos", 1, 1, 1, 1.0, 1.0, 1.0, 1.0)),
+        sellers=rows("sellers", ("s1", "01001", "city", None)),
+        category_translation=rows("category_translation", ("other", "toys")))
+
+
+@pytest.mark.parametrize("planted", [True, False])
+def test_offending_rows_add_up_to_the_report(spark, odd_star, tmp_path, planted):
+    star = StarSchema(spark, with_planted_faults(spark)) if planted else odd_star
+    stored = warehouse.build_marts(star, str(tmp_path / "marts"))
+    found = {}
+    for row in quality.quality_failures(stored).collect():
+        found.setdefault((row.model_name, row.test_name, row.column_name), []).append(row)
+    report = {(r.model_name, r.test_name, r.column_name): r.failures for r in quality.quality_report(stored).collect()}
+    assert set(found) <= set(report)
+    for rule, failures in report.items():
+        rows = found.get(rule, [])
+        assert failures == (len(rows) if rule[1].startswith("unique") else sum(r.failing_rows for r in rows)), rule
+    if planted:
+        assert len(found) >= 20
+        assert [tuple(r)[3:] for r in found["stg_order_items", "relationship", "product_id"]] == [("o10", 1, "gone", 2)]
+        assert [tuple(r)[3:] for r in found["stg_orders", "accepted_values", "order_status"]] == [("o8", None, "lost", 1)]
+        assert [tuple(r)[3:] for r in found["stg_order_reviews", "accepted_range", "review_score"]] == [
+            ("o2", None, None, 1)]
+        assert [tuple(r)[3:] for r in found["stg_products", "unique", "product_id"]] == [("p1", None, None, 2)]
+
+
 def stored_marts(spark, folder):
     return {name: read_table(spark, f"{folder}/{name}") for name, kind in MODEL_ORDER if kind == "table"}
 
