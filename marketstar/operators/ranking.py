@@ -159,7 +159,8 @@ def tile_ends(df: DataFrame, group_col: str, key_col: str, id_col: str, tiles: i
     tests = []
     for tile in range(1, tiles):
         low, high = (F.col("cuts")[2 * tile - 2 + at] for at in (0, 1))
-        tests += [F.count_if(key < low).alias(f"before{tile}"), F.count_if(key.between(low, high)).alias(f"inside{tile}")]
+        tests += [F.count_if(key < low).alias(f"before{tile}"),
+                  F.count_if(key.between(low, high)).alias(f"inside{tile}")]
     counted = rows.join(F.broadcast(cuts), "group").groupBy("group").agg(*tests).collect()
     counts = {row.group: row for row in counted}
 

@@ -24,7 +24,8 @@ def revenue_operations_page(stg_order_items: DataFrame, stg_products: DataFrame,
     rows it belongs to, and these sums are combined before the shuffle.
     """
     categories = stg_products.select("product_id", "category_name")
-    by_category = (stg_order_items.select("order_id", "product_id", (F.col("price") + F.col("freight_value")).alias("value"))
+    value = (F.col("price") + F.col("freight_value")).alias("value")
+    by_category = (stg_order_items.select("order_id", "product_id", value)
                    .join(categories, "product_id", "left")
                    .groupBy("order_id", "category_name").agg(F.sum("value").alias("revenue")))
     by_order = by_category.groupBy("order_id").agg(
@@ -40,11 +41,14 @@ def revenue_operations_page(stg_order_items: DataFrame, stg_products: DataFrame,
     def category(entry: Column) -> Column:
         return F.array(_item("category", entry.category_name))
 
+    def within_category(entry: Column) -> Column:
+        return _setting(False, entry.category_name, entry.revenue, F.concat(F.col("everywhere"), category(entry)))
+
     nothing = F.lit(None).cast("string")
     settings = F.concat(
-        F.array(_setting(True, nothing, F.col("revenue"), everywhere)),
+        F.array(_setting(True, nothing, F.col("revenue"), F.col("everywhere"))),
         F.transform("categories", lambda c: _setting(True, nothing, c.revenue, category(c))),
-        F.transform("categories", lambda c: _setting(False, c.category_name, c.revenue, F.concat(F.col("everywhere"), category(c)))))
+        F.transform("categories", within_category))
     rows = (facts.withColumn("everywhere", everywhere)
             .select("is_on_time_delivery", "review_score", F.explode(settings).alias("set"))
             .select("is_on_time_delivery", "review_score", "set.*")

@@ -36,8 +36,9 @@ def segment_migration(bought: DataFrame, calendar: Calendar = DEFAULT_CALENDAR)
     states = spark.read.parquet(path)
 
     # Recency (key 0) ranks the last purchase day, from the longest ago; spend (key 1) ranks from the lowest.
-    ranked = (states.select("customer_id", "last_day", "monetary", F.explode(F.sequence("month", "until")).alias("month"))
-              .select("customer_id", F.posexplode(F.array(F.col("last_day").cast(MONEY), F.col("monetary"))), "month")
+    figures = F.array(F.col("last_day").cast(MONEY), F.col("monetary"))
+    ranked = (states.select("customer_id", figures.alias("figures"), F.explode(F.sequence("month", "until")).alias("month"))
+              .select("customer_id", "month", F.posexplode("figures"))
               .select("customer_id", (2 * F.col("month") + F.col("pos")).alias("ranking"), F.col("col").alias("value")))
     ends = tile_ends(ranked, "ranking", "value", "customer_id", tiles=4)
     entry = f"struct<value: {MONEY}, id: string>"
@@ -49,13 +50,17 @@ def segment_migration(bought: DataFrame, calendar: Calendar = DEFAULT_CALENDAR)
     moves = (states.select("*", F.explode(F.sequence("month", "until")).alias("at")).where(F.col("at") > 0)
              .join(F.broadcast(bounds.withColumnRenamed("month", "at")), "at"))
     now = F.struct("frequency", "monetary", "last_day")
-    before = F.when(F.col("at") > F.col("month"), now).otherwise(F.col("previous"))
-    return (moves.withColumn("before", before)
-            .select(F.add_months(first_day, F.col("at") - 1).alias("month_start_date"),
-                    F.when(F.col("before").isNotNull(), _segment("before.", "recency_before", "spend_before"))
-                    .alias("from_segment"),
-                    _segment("", "recency", "spend").alias("to_segment"), "monetary")
-            .groupBy("month_start_date", "from_segment", "to_segment")
+    moves = moves.withColumn("before", F.when(F.col("at") > F.col("month"), now).otherwise(F.col("previous")))
+    scored = moves.select(
+        "at", "monetary", F.col("before").isNotNull().alias("known"),
+        _score("last_day", "recency").alias("r"), frequency_score(F.col("frequency")).alias("f"),
+        _score("monetary", "spend").alias("m"), _score("before.last_day", "recency_before").alias("r_before"),
+        frequency_score(F.col("before.frequency")).alias("f_before"),
+        _score("before.monetary", "spend_before").alias("m_before"))
+    segment_before = F.when(F.col("known"), rfm_segment(F.col("r_before"), F.col("f_before"), F.col("m_before")))
+    return (scored.groupBy(F.add_months(first_day, F.col("at") - 1).alias("month_start_date"),
+                           segment_before.alias("from_segment"),
+                           rfm_segment(F.col("r"), F.col("f"), F.col("m")).alias("to_segment"))
             .agg(F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast("decimal(38,2)").alias("monetary")))
 
 
@@ -85,12 +90,10 @@ def _padded(ends: list[tuple]) -> list[tuple | None]:
     return (ends + [None] * 3)[:3]
 
 
-def _segment(figures: str, recency: str, spend: str) -> Column:
-    def score(value: str, ends: str) -> Column:
-        own = F.struct(F.col(figures + value).cast(MONEY).alias("value"), F.col("customer_id").alias("id"))
-        return F.lit(1) + sum((F.when(own > F.col(ends)[i], 1).otherwise(0) for i in range(3)), F.lit(0))
-
-    return rfm_segment(score("last_day", recency), frequency_score(F.col(figures + "frequency")), score("monetary", spend))
+def _score(value: str, ends: str) -> Column:
+    """The quartile of a figure: one more than the number of tile ends that it stands after."""
+    own = F.struct(F.col(value).cast(MONEY).alias("value"), F.col("customer_id").alias("id"))
+    return F.lit(1) + sum((F.when(own > F.col(ends)[i], 1).otherwise(0) for i in range(3)), F.lit(0))
 
 
 def customer_location_history(located_orders: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ class IncrementalWarehouse:
     def _touched_persons(self, parts: Parts, batch: Mapping[str, DataFrame]) -> DataFrame:
         """The persons, now or before, of every order that the batch brings a row for."""
         orders, customers = self._landed("order_headers", parts), self._landed("order_customers", parts)
-        ids = [batch[name].select("order_id") for name in ("order_headers", "order_items", "order_reviews") if name in batch]
+        with_orders = [name for name in ("order_headers", "order_items", "order_reviews") if name in batch]
+        ids = [batch[name].select("order_id") for name in with_orders]
         keys = [batch["order_customers"].select("customer_id")] if "order_customers" in batch else []
         if ids:
             changed = reduce(DataFrame.unionByName, ids).distinct()
@@ -177,7 +178,8 @@ class IncrementalWarehouse:
 
             merged = among(rows)
             if persons is not None:
-                merged = among(stored).join(persons, "customer_id", "left_anti").select(rows.columns).unionByName(merged)
+                others = among(stored).join(persons, "customer_id", "left_anti")
+                merged = merged.unionByName(others.select(rows.columns))
             kept = {part: path for part, path in parts[name].items() if part not in different}
             parts[name] = kept | self.tables.write_split(name, merged, PART)
         return inserted, changed

@@ -50,8 +50,8 @@ def delivery_lanes(stg_order_items: DataFrame, located_orders: DataFrame, stg_se
     pairs = (stg_order_items.select("order_id", "seller_id", "shipping_limit_date", "freight_value")
              .join(orders, "order_id").join(sellers, "seller_id", "left")
              .groupBy(*lane, "seller_zip_code_prefix", "customer_zip_code_prefix")
-             .agg(F.count(F.lit(1)).alias("lines"), F.sum("freight_value").alias("freight"), F.sum("days").alias("days"),
-                  F.count("days").alias("delivered"), F.count_if("late").alias("late"),
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("freight_value").alias("freight"),
+                  F.sum("days").alias("days"), F.count("days").alias("delivered"), F.count_if("late").alias("late"),
                   F.count_if(late_handover).alias("late_handover")))
 
     centres = zip_centres(geolocation)

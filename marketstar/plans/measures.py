@@ -68,13 +68,14 @@ def revenue_bridge(stg_order_items: DataFrame, stg_orders: DataFrame, stg_custom
     step = (F.when(F.col("has_order").isNull(), 1).when(F.col("has_person").isNull(), 2)
             .when(status == "canceled", 3).when(status == "unavailable", 4).otherwise(5))
     grouped = (by_order.join(orders, "order_id", "left").groupBy(step.alias("step"))
-               .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
+               .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"),
+                    F.sum("revenue").alias("revenue")))
     groups = spark.createDataFrame(BRIDGE_GROUPS, "step int, group_name string")
     later = Window.orderBy("step").rowsBetween(Window.currentRow, Window.unboundedFollowing)  # five rows
     money = "decimal(23,2)"
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("lines", "orders")]
     return (groups.join(grouped, "step", "left")
-            .select("step", "group_name", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("lines", "orders")),
-                    F.coalesce("revenue", F.lit(0)).cast(money).alias("revenue"))
+            .select("step", "group_name", *counts, F.coalesce("revenue", F.lit(0)).cast(money).alias("revenue"))
             .withColumn("remaining_revenue", F.sum("revenue").over(later).cast(money)))
 
 

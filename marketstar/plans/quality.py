@@ -282,11 +282,11 @@ def quality_failures(star: StarSchema) -> DataFrame:
         parts.append(_keyed(repeated, model, "unique_combination", f"{first}, {second}", F.col(first), F.col(second),
                             F.col("occurrences")))
     for child, column, parent, parent_column in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
-        rows, number = star.model(child), ROW_NUMBERS.get(child)
+        rows = star.model(child)
+        key, number = F.col(rows.columns[0]).alias("_key"), _row_number(child).alias("_number")
         parents = star.model(parent).select(F.col(parent_column).alias("_parent"))
         orphans = (rows.where(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_parent"), "left_anti")
-                   .groupBy(F.col(rows.columns[0]).alias("_key"), (F.col(number) if number else F.lit(None)).alias("_number"),
-                            F.col(column).alias("_bad")).agg(F.count(F.lit(1)).alias("_rows")))
+                   .groupBy(key, number, F.col(column).alias("_bad")).agg(F.count(F.lit(1)).alias("_rows")))
         parts.append(_keyed(orphans, child, "relationship", column, F.col("_key"), F.col("_number"), F.col("_rows"),
                             F.col("_bad")))
     totals = (("revenue_reconciles", "fct_orders", "order_total_revenue",
@@ -297,9 +297,14 @@ def quality_failures(star: StarSchema) -> DataFrame:
     return _union(parts)
 
 
+def _row_number(model: str) -> Column:
+    return F.col(ROW_NUMBERS[model]) if model in ROW_NUMBERS else F.lit(None).cast("int")
+
+
 def _keyed(rows: DataFrame, model: str, test: str, column: str, key: Column, number: Column, count: Column,
            bad: Column | None = None) -> DataFrame:
-    return rows.select(F.lit(model).alias("model_name"), F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
+    names = {"model_name": model, "test_name": test, "column_name": column}
+    return rows.select(*(F.lit(value).alias(name) for name, value in names.items()),
                        key.cast("string").alias("key_value"), number.cast("int").alias("key_number"),
                        (F.lit(None) if bad is None else bad).cast("string").alias("bad_value"),
                        count.cast("long").alias("failing_rows"))
@@ -312,9 +317,9 @@ def _failing_rows(df: DataFrame, model: str, rules: list[tuple[str, str, str]])
         return F.when(F.expr(condition), F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
                                                   bad.alias("bad_value")))
 
-    number = F.col(ROW_NUMBERS[model]) if model in ROW_NUMBERS else F.lit(None)
+    key = F.col(df.columns[0]).cast("string").alias("key_value")
     failed = F.explode(F.array_compact(F.array(*(failure(*rule) for rule in rules)))).alias("failed")
     return (df.where(" OR ".join(f"({condition})" for _, _, condition in rules))
-            .select(F.col(df.columns[0]).cast("string").alias("key_value"), number.cast("int").alias("key_number"), failed)
-            .groupBy(F.lit(model).alias("model_name"), "failed.test_name", "failed.column_name", "key_value", "key_number",
-                     "failed.bad_value").agg(F.count(F.lit(1)).alias("failing_rows")))
+            .select(key, _row_number(model).alias("key_number"), failed)
+            .groupBy(F.lit(model).alias("model_name"), "failed.test_name", "failed.column_name", "key_value",
+                     "key_number", "failed.bad_value").agg(F.count(F.lit(1)).alias("failing_rows")))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketstar.operators.ranking import with_global_position, with_group_position, with_tiles
+from marketstar.operators.ranking import tile_ends, with_global_position, with_group_position, with_tiles
 
 
 def made_up_rows(n, hot_share):
@@ -64,3 +64,17 @@ def test_tiles_with_a_key_that_is_mostly_null(spark):
     df = spark.createDataFrame(rows, "id int, k int").repartition(5)
     want = df.select("id", F.ntile(4).over(Window.orderBy(F.col("k").asc_nulls_last(), "id")))
     assert sorted(with_tiles(df, {"t": "k"}, "id", 4).select("id", "t").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_tile_ends_of_many_groups_match_ntile(spark, accuracy):
+    # Made-up groups of 1 to 3000 rows; values repeat a lot, and one group holds a single value.
+    sizes = {1: 1, 2: 3, 3: 4, 4: 90, 5: 3000, 6: 2000}
+    rows = [(group, 7 if group == 6 else (i * 7919) % 40, f"p{(i * 31) % 5003:05d}") for group, n in sizes.items()
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "part int, value int, person string").repartition(5)
+    ends = tile_ends(df, "part", "value", "person", 4, accuracy)
+    assert set(ends) == set(sizes)
+    tile = F.ntile(4).over(Window.partitionBy("part").orderBy("value", "person"))
+    for row in df.withColumn("tile", tile).collect():
+        assert row.tile == 1 + sum((row.value, row.person) > end for end in ends[row.part]), row

@@ -40,7 +40,7 @@ def test_report_matches_the_individual_checks(spark, odd_star, tmp_path):
 
 
 def with_planted_faults(spark) -> RawTables:
-    """The golden tables with made-up faults: nulls, repeats, orphans, bad values, early deliveries, negative revenue."""
+    """The golden tables with made-up faults: nulls, repeats, orphans, bad values, deliveries before the purchase."""
     raw = golden_tables(spark)
 
     def rows(name, *values):
@@ -78,7 +78,8 @@ def test_offending_rows_add_up_to_the_report(spark, odd_star, tmp_path, planted)
     if planted:
         assert len(found) >= 20
         assert [tuple(r)[3:] for r in found["stg_order_items", "relationship", "product_id"]] == [("o10", 1, "gone", 2)]
-        assert [tuple(r)[3:] for r in found["stg_orders", "accepted_values", "order_status"]] == [("o8", None, "lost", 1)]
+        assert [tuple(r)[3:] for r in found["stg_orders", "accepted_values", "order_status"]] == [
+            ("o8", None, "lost", 1)]
         assert [tuple(r)[3:] for r in found["stg_order_reviews", "accepted_range", "review_score"]] == [
             ("o2", None, None, 1)]
         assert [tuple(r)[3:] for r in found["stg_products", "unique", "product_id"]] == [("p1", None, None, 2)]
