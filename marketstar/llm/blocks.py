@@ -61,16 +61,17 @@ def id_blocks(docs: DataFrame, id_column: str, text_column: str,
 
 
 def look_up(blocked: DataFrame, buckets: int, keys_of: Callable, answer: Callable, finish: Callable,
-            schema: str | StructType) -> DataFrame:
+            schema: str | StructType, bits: int = 64) -> DataFrame:
     """Ask the whole corpus about each block's keys, then finish each block with the answers.
 
     ``keys_of(table)`` gives a block's distinct keys in rising order and a count
     for each (or None). ``answer(keys, counts)`` gets one bucket: all its keys,
     block after block in order, and returns an unsigned array beside them.
     ``finish(table, answers)`` gets the block again with the answers in the order
-    of its keys, and returns the result as a table of ``schema``.
+    of its keys, and returns the result as a table of ``schema``. Keys are
+    below 2**``bits``; fewer bits shuffle fewer bytes.
     """
-    edges = np.array([-(-(i << 64) // buckets) for i in range(1, buckets)], np.uint64)
+    edges = np.array([-(-(i << bits) // buckets) for i in range(1, buckets)], np.uint64)
 
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = keys_of(table)

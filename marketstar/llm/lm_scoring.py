@@ -22,6 +22,11 @@ from marketstar.llm.blocks import BLOCK_BYTES, id_blocks, look_up
 #: Longest n-gram, and the factor for each word that the context loses.
 ORDER, PENALTY = 3, 0.4
 
+#: Bits of an n-gram's hash. Of 10**13 different n-grams, one in 100,000 shares its hash with another.
+KEY_BITS = 60
+
+LARGE = 1 << 31  # from here on, a packed count is a logarithm
+
 #: Text of a block that is worked through at once.
 PART_BYTES = 1 << 20
 
@@ -40,8 +45,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def grams(table: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         codes, bounds = words_of.word_hashes(table["text"], fold_case=True)
-        # The total number of words travels as the count of one more key, which every word has.
-        return bounds, [(words_of.mixed(keys, n), at) for n in range(1, order + 1)
+        return bounds, [(words_of.mixed(keys, n) >> np.uint64(64 - KEY_BITS), at) for n in range(1, order + 1)
                         for keys, at in [words_of.ngrams(codes, bounds, n)]]
 
     def ordered_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +64,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def finish(table: pa.Table, counts: np.ndarray) -> pa.Table:
         ordered, first = ordered_keys(table)
-        known = ordered[first]
+        known, counts = ordered[first], unpacked(counts)
         del ordered, first
         return pa.concat_tables([scores_of(part, known, counts)
                                  for part in words_of.slices(table, "text", PART_BYTES)])
@@ -71,7 +75,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         others = []  # for each order, the occurrences of the n-gram at each word in other documents
         for keys, at in orders:
             elsewhere = np.zeros(len(owner))
-            elsewhere[at] = counts[words_of.places(keys, known)] - _own(keys, owner[at])
+            elsewhere[at] = _elsewhere(keys, owner[at], known, counts)
             others.append(elsewhere)
         result = np.log(np.maximum(others[0], 0.5) / max(total, 1)) + (order - 1) * np.log(penalty)
         for n in range(2, order + 1):
@@ -90,21 +94,39 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          "mean_log_score": means})
 
     found = look_up(blocked, 2 * blocks, keys_of, _totals, finish,
-                    "id long, n_words long, log_score double, mean_log_score double")
+                    "id long, n_words long, log_score double, mean_log_score double", KEY_BITS)
     return found.withColumnRenamed("id", id_column)
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sum of the counts of each key over all blocks."""
+    """The sum of the counts of each key over all blocks, as ``packed`` counts."""
     _, which = np.unique(keys, return_inverse=True)
-    return np.bincount(which, counts)[which].astype(np.uint32)
+    return packed(np.bincount(which, counts))[which]
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """Counts of any size in 32 bits: below 2**31 as they are, above as logarithms with seven exact digits."""
+    large = LARGE + np.round(np.log2(np.maximum(counts, 1)) * (1 << 24))
+    return np.where(counts < LARGE, counts, large).astype(np.uint32)
+
+
+def unpacked(counts: np.ndarray) -> np.ndarray:
+    """The counts that ``packed`` has packed."""
+    return np.where(counts < LARGE, counts, 2.0 ** ((counts - float(LARGE)) / (1 << 24)))
 
 
-def _own(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in its own document."""
-    _, which, times = np.unique(words_of.mixed(keys ^ words_of.mixed(owner, 3)), return_inverse=True,
-                                return_counts=True)
-    return times[which]
+def _elsewhere(keys: np.ndarray, owner: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs in other documents than its own; owners come in rising order."""
+    if not len(keys):
+        return np.zeros(0)
+    order = np.argsort(keys, kind="stable")  # looked up in rising order, which is several times faster
+    keys, owner = keys[order], owner[order]
+    edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]), [True]]))
+    own = np.diff(edges)
+    found = counts[np.searchsorted(known, keys[edges[:-1]])] - own
+    result = np.empty(len(keys))
+    result[order] = np.repeat(np.maximum(found, 0), own)
+    return result
 
 
 def _word_count(plain: DataFrame) -> int:

@@ -36,6 +36,13 @@ def test_words_and_runs_match_plain_python():
         assert len(keys) == len(at) == len(runs) and len(set(keys.tolist())) == len(set(runs))
 
 
+def test_counts_beyond_32_bits_keep_seven_digits():
+    counts = np.array([0, 1, 77, 2 ** 31 - 1, 2 ** 31, 5 * 10 ** 9, 10 ** 15], float)
+    read = lm_scoring.unpacked(lm_scoring.packed(counts))
+    assert read[:4].tolist() == counts[:4].tolist()
+    assert np.allclose(read, counts, rtol=1e-7, atol=0)
+
+
 def plain_scores(rows, penalty, order):
     docs = [(i, [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")]) for i, t in rows]
 
