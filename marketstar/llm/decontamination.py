@@ -1,11 +1,15 @@
 """Find benchmark passages in documents, also where some words were replaced.
 
 Comparing long runs of words exactly misses a passage in which one word was
-changed. But a few replaced words can only cut a passage into so many pieces, and
-the longest piece has a least length: 16 equal words around 4 replaced ones hold
-at least 4 in a row. Every run of that length that a document shares with an item
-gives an alignment of the two, and the words around it are then compared one by
-one. So no overlap is missed, wherever the replaced words stand.
+changed. Spaced masks do not: a mask reads a few words of a short stretch and
+ignores the ones between them, so it still fits where an ignored word was replaced.
+Every place of every mask gets a hash, and a hash that a document shares with an
+item gives an alignment of the two. The words around it are then compared one by one.
+
+The masks are chosen so that no overlap is missed. For each length of passage, masks
+are added until every allowed pattern of replaced words leaves at least one of them a
+place where all the words that it reads are equal. Counting the patterns that
+are still missed takes one pass over the passage, not a list of all patterns.
 
 The benchmark is read in parts of bounded size. Each part is sent to all tasks
 and looked up in one pass over the documents, so the documents are never shuffled.
@@ -13,6 +17,8 @@ and looked up in one pass over the documents, so the documents are never shuffle
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Callable
 from functools import reduce
 
@@ -26,6 +32,9 @@ from marketstar.llm import text as words_of
 #: Items of fewer words are compared whole and exactly.
 LEAST_WORDS = 12
 
+#: Words that a mask reads, if that few masks can be complete, and the longest stretch that it covers.
+MASK_WORDS, MASK_SPAN = 5, 9
+
 #: Benchmark text sent to the tasks at once, and shared runs that are compared at once.
 PART_BYTES, PART_RUNS = 8 << 20, 1 << 17
 
@@ -109,19 +118,22 @@ def _search(items: pa.Table, stretch: int, share: float) -> Callable:
     windows = np.minimum(sizes, stretch)
     needed = np.where(sizes < LEAST_WORDS, sizes, np.ceil(share * windows).astype(np.int64))
     windows = np.where(sizes < LEAST_WORDS, sizes, windows)
-    pieces = np.maximum(-(-needed // (windows - needed + 1)), 1)  # equal words in a row that every overlap has
+    readers: dict[tuple[int, ...], list[np.ndarray]] = {}  # the items that each mask is needed for
+    for window, equal in sorted(set(zip(windows[sizes > 0].tolist(), needed[sizes > 0].tolist()))):
+        for mask in masks(window, window - equal):
+            readers.setdefault(mask, []).append((windows == window) & (needed == equal))
     seeds = []
-    for n in np.unique(pieces[sizes > 0]).tolist():
-        keys, at = words_of.ngrams(item_codes, item_bounds, n)
-        mine = pieces[np.searchsorted(item_bounds, at, side="right") - 1] == n
+    for mask, items_of in readers.items():
+        keys, at = _read(item_codes, item_bounds, mask)
+        mine = reduce(np.logical_or, items_of)[np.searchsorted(item_bounds, at, side="right") - 1]
         order = np.argsort(keys[mine], kind="stable")
-        seeds.append((n, keys[mine][order], at[mine][order]))
+        seeds.append((mask, keys[mine][order], at[mine][order]))
 
     def leaks(texts: pa.Array) -> tuple[np.ndarray, ...]:
         codes, bounds = words_of.token_hashes(texts, _KINDS, fold_case=True)
         pairs = [np.zeros((0, 3), np.int64)]
-        for n, keys, at in seeds:
-            mine, starts = words_of.ngrams(codes, bounds, n)
+        for mask, keys, at in seeds:
+            mine, starts = _read(codes, bounds, mask)
             hit = np.flatnonzero(words_of.places(mine, keys) >= 0)
             low, high = np.searchsorted(keys, mine[hit]), np.searchsorted(keys, mine[hit], side="right")
             ends = np.cumsum(high - low)
@@ -131,7 +143,7 @@ def _search(items: pa.Table, stretch: int, share: float) -> Callable:
                 stop = max(done + 1, int(np.searchsorted(ends, reach, side="right")))
                 times = (high - low)[done:stop]
                 item_word = at[np.repeat(low[done:stop], times) + _counting(times)]
-                pairs.append(overlaps(codes, bounds, np.repeat(starts[hit[done:stop]], times), item_word, n))
+                pairs.append(overlaps(codes, bounds, np.repeat(starts[hit[done:stop]], times), item_word, mask[-1] + 1))
                 done = stop
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for doc, item, begin in np.unique(np.concatenate(pairs), axis=0).tolist():
@@ -145,7 +157,7 @@ def _search(items: pa.Table, stretch: int, share: float) -> Callable:
         return docs, item_ids[which], sizes[which], equal, start, end
 
     def overlaps(codes: np.ndarray, bounds: np.ndarray, word: np.ndarray, item_word: np.ndarray, n: int) -> np.ndarray:
-        """Text, item and place of the item's first word, for each shared run of ``n`` words that lies in an overlap."""
+        """Text, item and place of the item's first word, for each shared mask over ``n`` words that lies in an overlap."""
         item = np.searchsorted(item_bounds, item_word, side="right") - 1
         doc = np.searchsorted(bounds, word, side="right") - 1
         begin = word - (item_word - item_bounds[item])
@@ -169,6 +181,55 @@ def _search(items: pa.Table, stretch: int, share: float) -> Callable:
     return leaks
 
 
+def _read(codes: np.ndarray, bounds: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the words that the mask reads, for each place within one text, and where the place starts."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    starts = np.flatnonzero(np.arange(len(codes)) + mask[-1] < ends)
+    keys = np.zeros(len(starts), np.uint64)
+    for word in mask:
+        keys = keys * np.uint64(words_of.BASE) + codes[starts + word]
+    return keys, starts
+
+
+@functools.cache
+def masks(window: int, replaced: int) -> list[tuple[int, ...]]:
+    """Masks of which one fits every run of ``window`` words with ``replaced`` of them replaced, wherever these stand.
+
+    A mask lists the places that it reads. If nothing may be replaced, one mask reads all words.
+    """
+    if not replaced:
+        return [tuple(range(window))]
+    for words in range(min(MASK_WORDS, window - replaced), 1, -1):
+        open_ = [(0, *between, last) for last in range(words - 1, min(window, MASK_SPAN))
+                 for between in itertools.combinations(range(1, last), words - 2)]
+        if missed(open_, window, replaced):
+            continue  # not even all masks with so many words are enough
+        chosen: list[tuple[int, ...]] = []
+        while missed(chosen, window, replaced):
+            chosen.append(min(open_, key=lambda mask: missed([*chosen, mask], window, replaced)))
+        return chosen
+    return [(0,)]
+
+
+def missed(chosen: list[tuple[int, ...]], window: int, replaced: int) -> int:
+    """How many ways to replace so many words of a run leave none of the masks a place."""
+    span = max((mask[-1] + 1 for mask in chosen), default=1)
+    recent = np.arange(1 << span)  # which of the last words are equal, the very last in the lowest bit
+    fits = np.zeros(1 << span, bool)
+    for mask in chosen:
+        read = sum(1 << (mask[-1] - word) for word in mask)
+        fits |= recent & read == read
+    ways = np.zeros((replaced + 1, 1 << span))  # by words replaced so far and recent words
+    ways[0, 0] = 1
+    for _ in range(window):
+        older = ways[:, :len(recent) // 2] + ways[:, len(recent) // 2:]
+        ways = np.zeros_like(ways)
+        ways[:, 1::2] = older
+        ways[1:, 0::2] = older[:-1]
+        ways[:, fits] = 0
+    return int(ways[replaced].sum())
+
+
 def _counting(times: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each number of times, one after the other."""
     return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)

@@ -39,8 +39,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns ``id_column``, ``n_words``, ``n_removed``, ``removed`` (an array of
     word intervals, start included and end excluded), ``kept`` (the other words
-    joined by one space), ``rest`` (``kept``, but a text that loses nothing as it
-    was, with its line breaks) and ``carried``, a struct of the columns named so.
+    joined by one space), ``rest`` (the text as it was, line breaks included, with each
+    interval and the white space after it cut out) and ``carried``, a struct of the
+    columns named so.
 
     A null or empty text has no words and an empty ``kept``. Texts shorter than
     a window stay whole. Rows that share an id are one place in the order: the
@@ -122,14 +123,30 @@ def _without(table: pa.Table, repeats: np.ndarray, window: int) -> pa.Table:
     owner = np.searchsorted(bounds, begin, side="right") - 1
     spans = pa.StructArray.from_arrays([pa.array(begin - bounds[owner], pa.int32()),
                                         pa.array(end - bounds[owner], pa.int32())], ["start", "end"])
-    joined = pc.binary_join(lists, " ")
-    whole = pa.array(np.diff(before[bounds]) == 0)
     return pa.table({
         "id": table["id"],
         "n_words": pa.array(np.diff(bounds), pa.int64()),
         "n_removed": pa.array(np.diff(before[bounds]), pa.int64()),
         "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, bounds), pa.int32()), spans),
-        "kept": joined,
-        "rest": pc.if_else(whole, table["text"].combine_chunks(), joined),
+        "kept": pc.binary_join(lists, " "),
+        "rest": _cut(table["text"].combine_chunks(), bounds, begin, end, owner),
         "carried": table["carried"],
     })
+
+
+def _cut(texts: pa.Array, bounds: np.ndarray, begin: np.ndarray, end: np.ndarray, owner: np.ndarray) -> pa.Array:
+    """The texts without the bytes from each interval's first word to the next word that stays."""
+    if not len(begin):
+        return texts
+    data, offsets = words_of.string_bytes(texts)
+    starts, _ = words_of.token_spans(data, offsets)
+    last = end == bounds[owner + 1]
+    first_byte = starts[begin]
+    next_byte = np.where(last, offsets[owner + 1], starts[np.where(last, 0, end)])
+    stays = np.ones(len(data), bool)
+    for a, b in zip(first_byte.tolist(), next_byte.tolist()):
+        stays[a:b] = False
+    lost = np.bincount(owner, next_byte - first_byte, len(texts)).astype(np.int64)
+    left = np.concatenate([[0], np.cumsum(np.diff(offsets) - lost)]).astype(np.int32)
+    cut = pa.StringArray.from_buffers(len(texts), pa.py_buffer(left), pa.py_buffer(data[stays]))
+    return pc.if_else(pa.array(lost == 0), texts, cut)

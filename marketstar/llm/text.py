@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 #: Texts are processed together up to about this many bytes.
 SLICE_BYTES = 16 << 20
 
+#: Kinds of the 256 byte values for words: white space separates, all others belong together.
+WORDS = (~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])).astype(np.uint8)
+
 #: Base of the rolling polynomial over word hashes, modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -53,7 +56,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
 
     ``fold_case`` reads A-Z as a-z.
     """
-    return token_hashes(texts, _WORDS, fold_case)
+    return token_hashes(texts, WORDS, fold_case)
 
 
 def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +69,18 @@ def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False) ->
     data, offsets = string_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), offsets
+    starts, ends = token_spans(data, offsets, kinds)
+    return span_hashes(data, starts, ends, _FOLDED if fold_case else _BYTES), np.searchsorted(starts, offsets)
+
+
+def token_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token of the texts' bytes starts and ends; words by default."""
     kind = kinds[data]
     change = np.ones(len(data) + 1, bool)
     change[1:-1] = kind[1:] != kind[:-1]
     change[offsets] = True
     inked = kind != 0
-    starts, ends = np.flatnonzero(change[:-1] & inked), np.flatnonzero(change[1:] & inked) + 1
-    return span_hashes(data, starts, ends, _FOLDED if fold_case else _BYTES), np.searchsorted(starts, offsets)
+    return np.flatnonzero(change[:-1] & inked), np.flatnonzero(change[1:] & inked) + 1
 
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +114,6 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 _STRETCH = 1 << 18
-_WORDS = (~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])).astype(np.uint8)
 
 
 @functools.cache

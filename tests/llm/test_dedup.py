@@ -139,16 +139,19 @@ def plain_removal(rows, window=20):
 
 @pytest.mark.parametrize("block_bytes", [1 << 24, 20_000, 3_000])
 def test_repeated_passages_go_but_for_the_first(spark, texts, block_bytes):
-    found = substring_dedup.remove_repeats(frame(spark, texts), block_bytes=block_bytes)
-    assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found.collect()) == plain_removal(texts)
+    found = substring_dedup.remove_repeats(frame(spark, texts), block_bytes=block_bytes).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found) == plain_removal(texts)
+    assert all(" ".join(WORD.findall(r["rest"] or "")) == r["kept"] for r in found)
 
 
 def test_removed_intervals_are_maximal_and_untouched_texts_stay(spark):
     passage = " ".join(f"p{i}" for i in range(30))
-    rows = [(1, f"a b\n{passage}"), (2, f"c {passage} d {passage}"), (3, "short\ttext")]
+    rows = [(1, f"a b\n{passage}"), (2, f"c {passage} d {passage}"), (3, "short\ttext"),
+            (4, f"é\n\n  one\n{passage}\n\n\ttwo é\n")]
     found = {r["doc_id"]: r for r in substring_dedup.remove_repeats(frame(spark, rows), carried=["key"]).collect()}
     assert [tuple(x) for x in found[2]["removed"]] == [(1, 31), (32, 62)]
-    assert found[2]["rest"] == "c d" and found[2]["carried"]["key"] == 1
+    assert found[4]["rest"] == "é\n\n  one\ntwo é\n"
+    assert found[2]["rest"] == "c d " and found[2]["carried"]["key"] == 1
     assert found[1]["removed"] == [] and found[1]["rest"] == rows[0][1] and found[3]["rest"] == "short\ttext"
 
 
@@ -182,6 +185,37 @@ def test_leaks_are_found_wherever_the_replaced_words_stand(spark):
     assert decontamination.find_leaks(frame(spark, worse), benchmark).count() == 0
 
 
+@pytest.mark.parametrize(("window", "replaced"), [(12, 2), (15, 3), (20, 4), (9, 4), (6, 5), (7, 0)])
+def test_masks_fit_every_pattern_of_replaced_words(window, replaced):
+    masks = decontamination.masks(window, replaced)
+    for gone in itertools.combinations(range(window), replaced):
+        assert any(not {start + word for word in mask} & set(gone)
+                   for mask in masks for start in range(window - mask[-1])), gone
+
+
+def test_leaks_equal_comparing_every_alignment(spark):
+    rng = random.Random(21)
+    items = [(i, sentence(rng, n, 12)) for i, n in enumerate((5, 11, 12, 14, 15, 19, 20, 27, 45))]
+    rows = []
+    for i in range(150):
+        words = items[i % len(items)][1].split()
+        words = [f"x{rng.randrange(9)}" if rng.random() < 0.2 else w for w in words][rng.randrange(4):]
+        rows.append((i, " ".join([*sentence(rng, rng.randrange(9), 12).split(), *words, "end"])))
+
+    def overlap(text, item):
+        a, b = text.split(), item.split()
+        window = min(len(b), 20)
+        needed = len(b) if len(b) < 12 else -(-4 * window // 5)
+        return any(sum(a[i + k] == b[j + k] for k in range(window)) >= needed
+                   for i in range(len(a) - window + 1) for j in range(len(b) - window + 1))
+
+    expected = [(i, j) for i, text in rows for j, item in items if overlap(text, item)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = decontamination.find_leaks(frame(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+    assert 40 < len(expected) < 300
+
+
 def test_empty_tables(spark):
     empty, items = frame(spark, []), spark.createDataFrame([], "item_id long, text string")
     full = frame(spark, [(1, "some text")])
