@@ -46,6 +46,9 @@ OF_PERSONS = ("dim_customers", "fct_orders", "fct_order_items")
 CHANGED_BY = {"dim_products": {"products", "category_translation"}, "dim_sellers": {"sellers"},
               "fct_order_items": {"products", "category_translation"}}
 
+#: Queries that the report of all data tests is spread over.
+REPORT_PARTS = 8
+
 BATCH, PART, WHOLE = "_batch", "_part", "all"
 CHANGES = "model string, row_count bigint, inserted_rows bigint, changed_rows bigint"
 
@@ -113,7 +116,9 @@ class IncrementalWarehouse:
         if len(self.marts) == len(MART_KEYS):
             for name in self.marts:
                 star.__dict__[name] = self.tables.read(name, parts)
-            parts["quality_report"] = {WHOLE: self.tables.write("quality_report", quality.quality_report(star))}
+            reports = quality.quality_report_parts(star, REPORT_PARTS)
+            parts["quality_report"] = {str(i): self.tables.write("quality_report", report)
+                                       for i, report in enumerate(reports)}
         self.tables.release(parts)
         return self._report(parts, counts)
 

@@ -234,6 +234,11 @@ def quality_report(star: StarSchema) -> DataFrame:
     rules of a model come from one pass over it; each key rule is one
     aggregation.
     """
+    return quality_report_parts(star, 1)[0]
+
+
+def quality_report_parts(star: StarSchema, number: int) -> list[DataFrame]:
+    """The rows of ``quality_report`` in so many tables; smaller plans need less memory on the driver."""
     keys: dict[str, list[list[str]]] = {}
     for model, col in STAGING_KEYS + OTHER_KEYS:
         keys.setdefault(model, []).append([col])
@@ -254,7 +259,8 @@ def quality_report(star: StarSchema) -> DataFrame:
     parts.append(_failures("revenue_reconciles", "fct_orders", "order_total_revenue",
                            check_revenue_reconciles(star, orders=star.fct_orders, items=star.fct_order_items)))
     parts.append(_failures("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))
-    return _union(parts).selectExpr("*", "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status")
+    return [_union(parts[i::number]).selectExpr("*", "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status")
+            for i in range(number)]
 
 
 # Models in which a second key column tells the rows of an order apart.
