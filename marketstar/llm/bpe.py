@@ -15,6 +15,7 @@ and its text travels to the tasks, so executors need no copy.
 from __future__ import annotations
 
 import functools
+import heapq
 import itertools
 import json
 import unicodedata
@@ -35,9 +36,6 @@ _PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{
 #: Stands for the end of a word; this byte never occurs in UTF-8.
 _END = b"\xff"
 
-#: Rank of a pair that never merges.
-_NEVER = 1 << 62
-
 #: Pairs of tokens whose test result a worker keeps, and words whose ids it keeps; others are worked out again.
 KNOWN_PAIRS, KNOWN_WORDS = 1 << 20, 1 << 16
 
@@ -84,18 +82,24 @@ class Vocabulary:
         symbols = [bytes([b]) for b in word.removesuffix(_END)]
         if word.endswith(_END):
             symbols[-1] += _END
-        parts = [self.ids[x] for x in symbols]
-        next_pair = self.merges.get
-        ranks = [next_pair(pair, _NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) != _NEVER:
-            at = ranks.index(best)
-            parts[at:at + 2] = [best & 0xFFFFFFFF]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = next_pair((parts[at - 1], parts[at]), _NEVER)
-            if at < len(ranks):
-                ranks[at] = next_pair((parts[at], parts[at + 1]), _NEVER)
-        return parts
+        parts = [*(self.ids[x] for x in symbols), None]  # merged symbols and the end are None and pair with nothing
+        end = len(parts) - 1
+        after, before = [*range(1, end + 1), end], [end, *range(end)]
+        rank = self.merges.get
+        waiting = [(found, at) for at, pair in enumerate(zip(parts, parts[1:])) if (found := rank(pair)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            best, at = heapq.heappop(waiting)
+            right = after[at]
+            if rank((parts[at], parts[right])) != best:
+                continue  # one of the two has been merged since
+            parts[at], parts[right] = best & 0xFFFFFFFF, None
+            after[at] = after[right]
+            before[after[at]] = at
+            for left in (before[at], at):
+                if (found := rank((parts[left], parts[after[left]]))) is not None:
+                    heapq.heappush(waiting, (found, left))
+        return [x for x in parts if x is not None]
 
     def propose(self, word: bytes) -> list[int]:
         """The longest known token, then the longest after it, and so on."""
