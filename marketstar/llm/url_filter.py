@@ -11,19 +11,24 @@ and its own unjudged pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.session import checkpoint_root
 
-#: Share of a host's score that it passes on, and the number of times.
-DAMPING, STEPS = 0.85, 8
+#: Share of a host's score that it passes on at each step.
+DAMPING = 0.85
+#: Share of all scores that may still be on its way at the end, and the steps after which no graph has more.
+TOLERANCE = 0.01
+STEPS = math.ceil(math.log(TOLERANCE) / math.log(DAMPING)) - 1
 
 #: A host is blocked above this share of distrust.
 THRESHOLD = 0.5
 
 _HOST = r"://([^/?#]*)"
-_LINK = r"""(?i)href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'>\s]+)"""
+_LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'>\s]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -104,27 +109,30 @@ def _distrust(judged: DataFrame, edges: DataFrame) -> DataFrame:
                   F.count_if(F.col("rule").isNull()).cast("double").alias("open")))
     checkpoint_root(judged.sparkSession)
     edges, seeds = edges.checkpoint(), seeds.checkpoint()
-    trust = _spread(seeds.select("host", F.col("trust").alias("seed")), edges, "source", "target")
-    doubt = _spread(seeds.select("host", F.col("distrust").alias("seed")), edges, "target", "source")
+    # Trust follows the links, distrust goes against them. Both travel together, told apart by ``kind``.
+    ways = (edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
+            .unionAll(edges.select(F.lit("distrust"), "target", "source", "weight")))
+    kinds = F.explode(F.create_map(F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust")))
+    scores = _spread(seeds.select("host", kinds.alias("kind", "seed")), ways)
     return (seeds.select("host", "open")
-            .join(trust.withColumnRenamed("score", "trust"), "host", "left")
-            .join(doubt.withColumnRenamed("score", "distrust"), "host", "left")
+            .join(scores.groupBy("host").pivot("kind", ["trust", "distrust"]).agg(F.sum("score")), "host", "left")
             .na.fill(0.0)
             .select("host", (F.col("distrust") / F.greatest(F.col("distrust") + F.col("trust") + F.col("open"),
                                                             F.lit(1e-9))).alias("distrust")))
 
 
-def _spread(seeds: DataFrame, edges: DataFrame, giver: str, taker: str) -> DataFrame:
-    """Personalised PageRank of every host that the seeds reach, in units of pages."""
-    total = F.sum("weight").over(Window.partitionBy(giver))
-    shares = edges.select(F.col(giver).alias("host"), F.col(taker).alias("to"),
-                          (DAMPING * F.col("weight") / total).alias("share"))
-    seeds = seeds.where("seed > 0").select("host", ((1 - DAMPING) * F.col("seed")).alias("score"))
+def _spread(seeds: DataFrame, ways: DataFrame) -> DataFrame:
+    """Personalised PageRank of every host that the seeds of a kind reach, in units of pages."""
+    key = ["kind", "host"]
+    totals = ways.groupBy(key).agg(F.sum("weight").alias("total"))
+    shares = ways.join(totals, key).select(*key, "to", (DAMPING * F.col("weight") / F.col("total")).alias("share"))
+    shares = shares.checkpoint()
+    seeds = seeds.where("seed > 0").select(*key, F.col("seed").alias("score"))
     scores = seeds
     for step in range(1, STEPS + 1):
-        passed = scores.join(shares, "host").select(F.col("to").alias("host"),
-                                                    (F.col("score") * F.col("share")).alias("score"))
-        scores = seeds.unionAll(passed).groupBy("host").agg(F.sum("score").alias("score"))
+        passed = scores.join(shares, key).select("kind", F.col("to").alias("host"),
+                                                 (F.col("score") * F.col("share")).alias("score"))
+        scores = seeds.unionAll(passed).groupBy(key).agg(F.sum("score").alias("score"))
         if step % 4 == 0:
             scores = scores.checkpoint()
-    return scores.select("host", (F.col("score") / (1 - DAMPING)).alias("score"))
+    return scores
