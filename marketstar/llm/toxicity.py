@@ -4,8 +4,9 @@ People hide insults from filters: ``l0ser``, ``l o s e r``, ``l-o-s-e-r``,
 ``looooser``. Such a word is treated as the output of a noisy channel. Every
 character may stand for itself, for a letter it looks like, for a repeat or for
 nothing, and the most likely reading under a character trigram model of the
-corpus is taken (Viterbi decoding). A linear model then scores the words and word
-beginnings of the restored text.
+corpus is taken (Viterbi decoding). A run of single characters may also hold several
+words: ``a l o s e r`` reads as ``a loser``. A linear model then scores the words and
+word beginnings of the restored text.
 """
 
 from __future__ import annotations
@@ -27,16 +28,18 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou", "#": "aeiou"}
 #: Signs that can be put between letters without meaning anything.
 FILLERS = ".-_*!#~'+|"
-#: Log-probabilities of the channel: a lookalike, a dropped filler, a dropped repeat.
-SWAP, FILL, REPEAT = -1.0, -1.0, -0.5
+#: Log-probabilities of the channel: a lookalike, a dropped filler, a word that ends within a spaced run.
+SWAP, FILL, GAP = -1.0, -1.0, -1.0
+#: Log-probabilities of a dropped repeat: of a letter written twice, which is mostly meant, and of longer runs.
+TWICE, REPEAT = -6.0, -0.5
 
 #: Word beginnings that count as features besides the whole word, in bytes.
 STEMS = (4, 5, 6)
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _TRIM = ".,;:?\"()[]{}<>"
-_DISGUISED = (r"[a-z][0-9@$!|+*#._~-]+[a-z]|^[0-9@$!|(*#][a-z]{2}|[a-z]{2}[0-9@$]$|"
-              + "|".join(x * 3 for x in _LETTERS))
+#: Words with a letter and a lookalike or filler, or with a doubled letter. Plain numbers and prices are left alone.
+_DISGUISED = (r"[a-z].*[0-9@$!|+(*#._~'-]|[0-9@$!|+(*#._~'-].*[a-z]|" + "|".join(x * 2 for x in _LETTERS))
 
 #: Character classes of the language model: 0 ends a word, 1-26 are letters, the rest bytes beyond ASCII.
 _CLASS = np.array([0] * 256)
@@ -83,30 +86,41 @@ def letter_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return np.log((trigrams + 5 * low) / (trigrams.sum(2, keepdims=True) + 5)).astype(np.float32)
 
 
-def restore(word: str, letters: np.ndarray) -> str:
-    """The most likely plain spelling of a lower-case word, by Viterbi decoding over its possible readings."""
-    states = {(0, 0): (0.0, "")}
-    before = ""
+def restore(word: str, letters: np.ndarray, spaced: bool = False) -> str:
+    """The most likely plain spelling of a lower-case word, by Viterbi decoding over its possible readings.
+
+    With ``spaced``, the characters stood apart, so that words may end between any two of
+    them. The result then has a space between its words.
+    """
+    # A state is the last two character classes; it keeps its chance and its text as linked pairs.
+    states = {(0, 0): (0.0, None)}
     for i, seen in enumerate(word):
         readings = [(x, SWAP) for x in LOOKALIKES.get(seen, "")]
+        if seen.isalpha() or not (readings or seen in FILLERS):
+            readings.append((seen, 0.0))
+        if spaced and i:
+            readings += [(" " + x, cost + GAP) for x, cost in readings]
         if seen in FILLERS:
             readings.append(("", FILL))
-        if seen == before:
-            readings.append(("", REPEAT))
-        if not readings or seen.isalpha():
-            readings.append((seen, 0.0))
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
+        if i and seen == word[i - 1]:
+            readings.append(("", REPEAT if seen in (word[i - 2:i - 1], word[i + 1:i + 2]) else TWICE))
+        coded = [(x, cost, [int(_CLASS[byte]) for byte in x.encode()]) for x, cost in readings]
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (chance, text) in states.items():
-            for letter, cost in readings:
+            for letter, cost, kinds in coded:
                 c, d, total = a, b, chance + cost
-                for byte in letter.encode():
-                    k = int(_CLASS[byte])
+                for k in kinds:
                     total += float(letters[c, d, k])
                     c, d = d, k
                 if (c, d) not in reached or total > reached[c, d][0]:
-                    reached[c, d] = total, text + letter
-        states, before = reached, seen
-    return max((chance + float(letters[a, b, 0]), text) for (a, b), (chance, text) in states.items())[1]
+                    reached[c, d] = total, (text, letter)
+        states = reached
+    text = max(states.items(), key=lambda x: x[1][0] + float(letters[*x[0], 0]))[1][1]
+    plain = []
+    while text:
+        text, letter = text
+        plain.append(letter)
+    return "".join(reversed(plain))
 
 
 def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,8 +130,7 @@ def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
     coded = flat.dictionary_encode()
     plain = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _TRIM)
     codes, owner = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(texts_read), np.diff(bounds))
-    spelled, spelled_owner = _spelled_out(plain, codes, owner)
-    plain = pa.concat_arrays([plain, pa.array([*spelled, ""], pa.string())])  # every text has the empty word
+    spelled, spelled_owner = _spelled_out(plain, codes, owner, letters)
 
     disguised = np.flatnonzero(pc.match_substring_regex(plain, _DISGUISED).to_numpy(zero_copy_only=False))
     if len(disguised):
@@ -125,6 +138,7 @@ def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
         mask[disguised] = True
         restored = [restore(x, letters) for x in plain.take(pa.array(disguised)).to_pylist()]
         plain = pc.replace_with_mask(plain, pa.array(mask), pa.array(restored, pa.string()))
+    plain = pa.concat_arrays([plain, pa.array([*spelled, ""], pa.string())])  # every text has the empty word
 
     more = np.arange(len(plain) - len(spelled) - 1, len(plain) - 1)
     owner = np.concatenate([owner, np.array(spelled_owner, np.int64), np.arange(texts_read)])
@@ -136,7 +150,8 @@ def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys, np.searchsorted(owner, np.arange(texts_read + 1)) * wide, np.ones(len(keys))
 
 
-def _spelled_out(plain: pa.Array, codes: np.ndarray, owner: np.ndarray) -> tuple[list[str], list[int]]:
+def _spelled_out(plain: pa.Array, codes: np.ndarray, owner: np.ndarray,
+                 letters: np.ndarray) -> tuple[list[str], list[int]]:
     """Words written as three or more single characters in a row, and the text each stands in."""
     single = (pc.utf8_length(plain).to_numpy(zero_copy_only=False) == 1)[codes] if len(codes) else np.zeros(0, bool)
     change = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]])))
@@ -147,8 +162,10 @@ def _spelled_out(plain: pa.Array, codes: np.ndarray, owner: np.ndarray) -> tuple
         cuts = [begin, *(np.flatnonzero(np.diff(owner[begin:end])) + begin + 1), end]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b - a >= 3:
-                spelled.append("".join(plain.take(pa.array(codes[a:b])).to_pylist()))
-                owners.append(int(owner[a]))
+                run = "".join(plain.take(pa.array(codes[a:b])).to_pylist())
+                found = restore(run, letters, spaced=True).split()
+                spelled += found
+                owners += [int(owner[a])] * len(found)
     return spelled, owners
 
 

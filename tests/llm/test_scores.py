@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -125,6 +127,42 @@ def test_toxicity_scores_see_through_disguises(labelled):
     assert len(found) == 603 and found[900] == found[901] < 0.5
 
 
+def test_disguised_words_are_restored(spark):
+    # Made-up insults, written plainly in the corpus and in disguise in the words to restore.
+    plain = "you are a loser and a slut they said he is an ass or a stupid asshole but she is all good and sees hello"
+    letters = toxicity.letter_model(documents(spark, [(i, plain) for i in range(50)]))
+    wanted = {"$1ut": "slut", "@$$hole": "asshole", "a$$": "ass", "stuupid": "stupid", "l-o-s-e-r": "loser",
+              "loooooser": "loser", "hello": "hello", "all": "all", "good": "good"}
+    assert {x: toxicity.restore(x, letters) for x in wanted} == wanted
+    assert toxicity.restore("al0ser", letters, spaced=True) == "a loser"
+
+    same = [("you are a l o s e r", "you are a loser"), ("he is an @$$hole", "he is an asshole")]
+    for hidden, open_text in same:
+        keys, bounds, _ = toxicity.features(pa.array([hidden, open_text]), letters)
+        assert set(keys[bounds[1]:]) <= set(keys[:bounds[1]])
+
+
+def plain_restored(word, letters):
+    """The best chance among all readings of a word without repeats or fillers, by trying each."""
+    found = []
+    readings = [[(x, toxicity.SWAP) for x in toxicity.LOOKALIKES.get(c, "")] or [(c, 0.0)] for c in word]
+    for reading in itertools.product(*readings):
+        a, b, chance = 0, 0, 0.0
+        for letter, cost in [*reading, (" ", 0.0)]:
+            k = int(toxicity._CLASS[ord(letter)])
+            chance, a, b = chance + cost + float(letters[a, b, k]), b, k
+        found.append((chance, "".join(x for x, _ in reading)))
+    return max(found)[1]
+
+
+def test_decoding_equals_trying_every_reading(spark):
+    rng = random.Random(8)
+    letters = toxicity.letter_model(documents(spark, [(i, "".join(rng.choices("abcgilost ", k=60))) for i in range(40)]))
+    for _ in range(200):
+        word = "".join(rng.sample("abt0134567", k=6))
+        assert toxicity.restore(word, letters) == plain_restored(word, letters)
+
+
 def test_models_without_labels_or_documents(spark, labelled):
     docs, labels = labelled
     weights = quality.train(docs, labels.where("false"))
@@ -208,6 +246,28 @@ def test_url_rules_and_link_graph(spark):
     assert url_filter.judge(pages.where("false"), rules).count() == 0
 
 
+def test_settled_trust_equals_plain_page_rank(spark):
+    """A chain of twelve hosts behind a seed, and a ring: scores equal those of a plain loop run to the end."""
+    links = {f"h{i}": [f"h{i + 1}"] for i in range(12)} | {"h12": ["h0", "r1"], "r1": ["r2", "r2", "h3"], "r2": ["r1"]}
+    rows = [(i, f"http://{host}/{path}", " ".join(f"<a href='//{x}/y'>z</a>" for x in to))
+            for i, (host, to, path) in enumerate([(h, t, "a") for h, t in links.items()] + [("h0", [], "good"), ("r2", [], "bad")])]
+    rules = spark.createDataFrame([("h0", "/good", "allow"), ("r2", "/bad", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["host"]: r["distrust"] for r in url_filter.judge(pages, rules).collect()}
+
+    def spread(seed, ways):
+        score = dict.fromkeys(links, 0.0)
+        for _ in range(300):
+            score = {x: float(x == seed) + sum(url_filter.DAMPING * score[y] * to.count(x) / len(to) for y, to in ways.items())
+                     for x in links}
+        return score
+
+    back = {x: [y for y, to in links.items() for z in to if z == x] for x in links}
+    trust, doubt = spread("h0", links), spread("r2", {x: to for x, to in back.items() if to})
+    for host in links:
+        assert found[host] == pytest.approx(doubt[host] / (doubt[host] + trust[host] + 1), abs=0.02)
+
+
 def plain_neighbours(rows, queries, k):
     result = []
     for q in queries:
@@ -232,3 +292,15 @@ def test_neighbours_are_found_with_ties_and_odd_vectors(spark):
     assert len(hits) >= 0.9 * 60
     assert neighbours.search(vectors.where("vec_id < 3"), queries).count() == 2 + 11 * 3  # query 0 is one of them
     assert neighbours.search(vectors.where("false"), queries).count() == 0
+
+
+def test_very_long_word_is_merged_in_seconds():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    word = "".join(random.Random(1).choices("acgt", k=300_000))
+    started = time.monotonic()
+    found = vocabulary.merge(word.encode() + b"\xff")
+    assert time.monotonic() - started < 30
+    assert found == tokenizers.Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids
