@@ -39,6 +39,11 @@ _END = b"\xff"
 #: Pairs of tokens whose test result a worker keeps, and words whose ids it keeps; others are worked out again.
 KNOWN_PAIRS, KNOWN_WORDS = 1 << 20, 1 << 16
 
+#: Words of more symbols are merged with a heap.
+LONG_WORD = 200
+#: The rank of two symbols that never merge.
+_NEVER = 1 << 62
+
 
 def token_names(source: str) -> list[str]:
     """The name of each token id in a vocabulary file's text, special tokens included."""
@@ -82,7 +87,24 @@ class Vocabulary:
         symbols = [bytes([b]) for b in word.removesuffix(_END)]
         if word.endswith(_END):
             symbols[-1] += _END
-        parts = [*(self.ids[x] for x in symbols), None]  # merged symbols and the end are None and pair with nothing
+        parts = [self.ids[x] for x in symbols]
+        if len(parts) > LONG_WORD:
+            return self._merge_long(parts)
+        next_pair = self.merges.get
+        ranks = [next_pair(pair, _NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != _NEVER:
+            at = ranks.index(best)
+            parts[at:at + 2] = [best & 0xFFFFFFFF]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = next_pair((parts[at - 1], parts[at]), _NEVER)
+            if at < len(ranks):
+                ranks[at] = next_pair((parts[at], parts[at + 1]), _NEVER)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """As ``merge``, with the waiting pairs in a heap: slower for short words, but never quadratic."""
+        parts = [*parts, None]  # merged symbols and the end are None and pair with nothing
         end = len(parts) - 1
         after, before = [*range(1, end + 1), end], [end, *range(end)]
         rank = self.merges.get
