@@ -38,8 +38,10 @@ STEMS = (4, 5, 6)
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _TRIM = ".,;:?\"()[]{}<>"
-#: Words with a letter and a lookalike or filler, or with a doubled letter. Plain numbers and prices are left alone.
-_DISGUISED = (r"[a-z].*[0-9@$!|+(*#._~'-]|[0-9@$!|+(*#._~'-].*[a-z]|" + "|".join(x * 2 for x in _LETTERS))
+#: What ends a word without belonging to it: punctuation, and signs three times or more, as in ``what###``.
+_TAIL = r"(?:[!.,;:?\"()\[\]{}<>]|" + "|".join(rf"\{x}{{3,}}" for x in "*#$%@~+_|=-") + ")+$"
+#: Words with a letter and a lookalike or filler, or with a letter three times. Plain numbers and prices are left alone.
+_DISGUISED = (r"[a-z].*[0-9@$!|+(*#._~'-]|[0-9@$!|+(*#._~'-].*[a-z]|" + "|".join(x * 3 for x in _LETTERS))
 
 #: Character classes of the language model: 0 ends a word, 1-26 are letters, the rest bytes beyond ASCII.
 _CLASS = np.array([0] * 256)
@@ -128,15 +130,13 @@ def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
     flat, bounds = words_of.words(texts)
     texts_read = len(bounds) - 1
     coded = flat.dictionary_encode()
-    plain = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _TRIM)
+    plain = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), _TAIL, ""), _TRIM)
     codes, owner = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(texts_read), np.diff(bounds))
     spelled, spelled_owner = _spelled_out(plain, codes, owner, letters)
 
-    disguised = np.flatnonzero(pc.match_substring_regex(plain, _DISGUISED).to_numpy(zero_copy_only=False))
-    if len(disguised):
-        mask = np.zeros(len(plain), bool)
-        mask[disguised] = True
-        restored = [restore(x, letters) for x in plain.take(pa.array(disguised)).to_pylist()]
+    mask = pc.match_substring_regex(plain, _DISGUISED).to_numpy(zero_copy_only=False) | _oddly_doubled(plain, letters)
+    if mask.any():
+        restored = [restore(x, letters) for x in plain.filter(pa.array(mask)).to_pylist()]
         plain = pc.replace_with_mask(plain, pa.array(mask), pa.array(restored, pa.string()))
     plain = pa.concat_arrays([plain, pa.array([*spelled, ""], pa.string())])  # every text has the empty word
 
@@ -150,6 +150,19 @@ def features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys, np.searchsorted(owner, np.arange(texts_read + 1)) * wide, np.ones(len(keys))
 
 
+def _oddly_doubled(plain: pa.Array, letters: np.ndarray) -> np.ndarray:
+    """Whether a word has a doubled letter that decoding would drop: the single letter is far likelier there."""
+    data, offsets = words_of.string_bytes(plain)
+    kinds = np.zeros(len(data) + len(plain) + 2, np.int64)  # a word end before each word and after the last
+    kinds[np.arange(len(data)) + np.repeat(np.arange(len(plain)), np.diff(offsets)) + 1] = _CLASS[data]
+    at = np.flatnonzero((kinds[1:-2] == kinds[2:-1]) & (kinds[1:-2] > 0) & (kinds[1:-2] <= len(_LETTERS))) + 1
+    before, letter, after = kinds[at - 1], kinds[at], kinds[at + 2]
+    gain = letters[before, letter, after] - letters[before, letter, letter] - letters[letter, letter, after]
+    found = np.zeros(len(plain), bool)
+    found[np.searchsorted(offsets[:-1] + np.arange(len(plain)) + 1, at[gain > -TWICE], side="right") - 1] = True
+    return found
+
+
 def _spelled_out(plain: pa.Array, codes: np.ndarray, owner: np.ndarray,
                  letters: np.ndarray) -> tuple[list[str], list[int]]:
     """Words written as three or more single characters in a row, and the text each stands in."""
