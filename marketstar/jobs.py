@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.plans import approximate, dashboard, history, lanes, measures, quality, warehouse
+from marketstar.plans import approximate, backlog, dashboard, history, lanes, measures, quality, warehouse
 from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
@@ -161,6 +161,13 @@ def customer_location_history(spark, source_dir):
     return history.customer_location_history(orders_with_person(s.stg_orders, s.stg_customers))
 
 
+def return_after_first_order(spark, source_dir):
+    s = _star(spark, source_dir)
+    return history.return_after_first_order(purchases(
+        s.stg_orders, s.stg_customers, s.int_order_revenue,
+        also=("order_delivered_customer_date", "order_estimated_delivery_date")))
+
+
 def approx_monthly_active_customers(spark, source_dir, relative_error: float = 0.01):
     s = _star(spark, source_dir)
     return approximate.approx_monthly_active_customers(orders_with_person(s.stg_orders, s.stg_customers),
@@ -201,6 +208,11 @@ def delivery_lanes(spark, source_dir):
                                 s.raw["geolocation"])
 
 
+def delivery_backlog(spark, source_dir):
+    s = _star(spark, source_dir)
+    return backlog.delivery_backlog(orders_with_person(s.stg_orders, s.stg_customers), s.calendar)
+
+
 def approx_delivery_days_quantiles(spark, source_dir):
     s = _star(spark, source_dir)
     return approximate.approx_delivery_days_quantiles(orders_with_person(s.stg_orders, s.stg_customers))

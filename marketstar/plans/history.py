@@ -1,4 +1,4 @@
-"""Persons over time: how they move between segments, and where they lived when."""
+"""Persons over time: how they move between segments, where they lived when, and whether they buy again."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.calendar import month_start, months_between_starts
+from marketstar.functions.delivery import on_time_flag
 from marketstar.functions.scoring import frequency_score, rfm_segment
 from marketstar.operators.ranking import tile_ends
 from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
@@ -139,3 +140,32 @@ def customer_location_history(located_orders: DataFrame) -> DataFrame:
                  F.min(F.when(~own, F.col("first"))).alias("valid_to"),
                  F.sum(F.when(own, F.col("orders"))).alias("order_count"))
             .select("customer_id", "version", "at.*", "valid_from", "valid_to", "order_count"))
+
+
+def return_after_first_order(bought: DataFrame) -> DataFrame:
+    """The share of persons who have bought again by each day after their first order, by whether that came on time.
+
+    ``bought`` holds each valid purchase with its person and delivery dates. Persons who have not
+    bought again count as long as they have been observed, up to the latest purchase of all, so
+    recent customers do not lower the share (Kaplan-Meier estimate). One row for each number of
+    days after which someone returns; a first order that was not delivered is a group of its own.
+    """
+    placed = F.col("order_purchase_timestamp")
+    on_time = on_time_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
+    days = (bought.select("customer_id", "order_id", placed, F.to_date(placed).alias("day"), on_time.alias("on_time"))
+            .groupBy("customer_id", "day")
+            .agg(F.count(F.lit(1)).alias("orders"), F.min_by("on_time", F.struct(placed, "order_id")).alias("on_time")))
+    # A person has at most one row for each day here, and a group in the windows further down too.
+    person = Window.partitionBy("customer_id").orderBy("day")
+    first = days.select("*", F.row_number().over(person).alias("number"), F.lead("day").over(person).alias("following"))
+    wait = F.when(F.col("orders") > 1, 0).otherwise(F.date_diff("following", "day"))
+    observed = F.date_diff(bought.agg(F.max(F.to_date(placed))).scalar(), F.col("day"))
+    persons = (first.where("number = 1")
+               .select(F.col("on_time").alias("is_on_time_delivery"), wait.alias("wait"), observed.alias("observed"))
+               .groupBy("is_on_time_delivery", F.coalesce("wait", "observed").alias("days"))
+               .agg(F.count(F.lit(1)).alias("persons"), F.count("wait").alias("returned")))
+    group = Window.partitionBy("is_on_time_delivery")
+    steps = persons.select("is_on_time_delivery", "days", F.sum("persons").over(group.orderBy(F.desc("days"))).alias(
+        "persons_at_risk"), "returned").where("returned > 0")
+    stayed_away = F.product(1 - F.col("returned") / F.col("persons_at_risk")).over(group.orderBy("days"))
+    return steps.withColumn("return_rate", 1 - stayed_away)

@@ -29,11 +29,12 @@ def valid_orders(stg_orders: DataFrame, exclude=EXCLUDED_STATUSES) -> DataFrame:
     return stg_orders.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*exclude))
 
 
-def purchases(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame) -> DataFrame:
-    """Valid orders that have a customer row and at least one line, with person and revenue."""
+def purchases(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
+              also: tuple[str, ...] = ()) -> DataFrame:
+    """Valid orders that have a customer row and at least one line, with person, revenue and the columns ``also``."""
     people = stg_customers.select("customer_order_id", "customer_id")
     return (valid_orders(stg_orders)
-            .select("order_id", "customer_order_id", "order_purchase_timestamp")
+            .select("order_id", "customer_order_id", "order_purchase_timestamp", *also)
             .join(people, "customer_order_id")
             .join(order_revenue.select("order_id", "order_total_revenue"), "order_id"))
 
