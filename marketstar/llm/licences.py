@@ -15,7 +15,7 @@ from importlib import resources
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm import text as words_of
@@ -67,7 +67,7 @@ _KINDS = (((_CODES >= 48) & (_CODES <= 57)) | ((_CODES >= 65) & (_CODES <= 90))
           | (_CODES >= 128)).astype(np.uint8)
 
 
-def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "path",
+def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = "path",
          templates: dict[str, str] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """``id_column``, ``path``, ``licence``, ``similarity``, ``origin`` and ``directory`` of every document.
 
@@ -79,10 +79,11 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     that of a line; among equals the best, then the first.
 
     A null or empty text has no notice but can inherit. A null path inherits
-    nothing. Repeated rows each get a row, and other columns are ignored.
+    nothing, and without a ``path_column`` no directories are looked at. Repeated
+    rows each get a row, and other columns are ignored.
     """
-    plain = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"),
-                        docs[path_column].alias("path"))
+    path = F.lit(None).cast("string") if path_column is None else docs[path_column]
+    plain = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"), path.alias("path"))
     terms = [*HEADERS.items(), *_full_texts()]
     short, long = pa.array(list(templates.values())), pa.array([text for _, text in terms])
     words = words_of.distinct(np.concatenate([words_of.token_hashes(x, _KINDS, fold_case=True)[0] for x in (short, long)]))
@@ -90,18 +91,28 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     notices, passages = _vectors(short, words, weights), _vectors(long, words, weights, damped=True)
     names = [*templates, *(name for name, _ in terms)]
 
-    own = plain.mapInArrow(_notices(names, words, weights, notices, passages, similarity),
-                           "id long, path string, licence string, similarity double, share double")
-    folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
-    own = own.withColumn("folder", F.when(F.col("path").isNotNull(), folder))
-    above = _nearest(own)
+    def matched(rows: DataFrame) -> DataFrame:
+        found = rows.mapInArrow(_notices(names, words, weights, notices, passages, similarity),
+                                "id long, path string, licence string, similarity double, share double")
+        return found.withColumn("folder", _folder())
+
+    if path_column is None:
+        return matched(plain).select(
+            F.col("id").alias(id_column), "path", "licence", "similarity",
+            F.when(F.col("licence").isNotNull(), "notice").alias("origin"), F.lit(None).cast("string").alias("directory"))
+    above = _nearest(plain.select(_folder().alias("folder")), matched(plain.where(F.col("path").rlike(FILE_NAME))))
     inherited = F.col("licence").isNull() & F.col("found").isNotNull()
-    return (own.join(above, "folder", "left").select(
+    return (matched(plain).join(above, "folder", "left").select(
         F.col("id").alias(id_column), "path", F.coalesce("licence", "found.licence").alias("licence"), "similarity",
         F.when(F.col("licence").isNotNull(), "notice").when(inherited, "directory").alias("origin"),
         F.when(inherited, F.col("found.directory")).alias("directory")))
 
 
+def _folder() -> Column:
+    """The directory of a path; null for a null path."""
+    return F.when(F.col("path").isNotNull(), F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1))
+
+
 def _full_texts() -> list[tuple[str, str]]:
     """The terms of each licence with its SPDX identifier."""
     files = sorted(resources.files("marketstar.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
@@ -203,15 +214,15 @@ def _notices(names: list[str], words: np.ndarray, weights: np.ndarray, notices:
     return run
 
 
-def _nearest(own: DataFrame) -> DataFrame:
+def _nearest(folders: DataFrame, licence_files: DataFrame) -> DataFrame:
     """For each folder the licence of the nearest directory that states one, itself included."""
-    stated = (own.where(F.col("path").rlike(FILE_NAME) & (F.col("share") >= FILE_SHARE))
+    stated = (licence_files.where(F.col("share") >= FILE_SHARE)
               .groupBy(F.col("folder").alias("directory"))
               .agg(F.min(F.struct(-F.col("similarity"), F.col("path"), F.col("licence"))).alias("best"))
               .select("directory", F.col("best.licence").alias("licence")))
     names = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda i: F.array_join(F.slice(names, 1, i), "/"))
-    return (own.select("folder").where("folder is not null").distinct()
+    return (folders.where("folder is not null").distinct()
             .select("folder", F.explode(F.array_distinct(above)).alias("directory"))
             .join(stated, "directory")
             .groupBy("folder").agg(F.max_by(F.struct("directory", "licence"), F.length("directory")).alias("found")))

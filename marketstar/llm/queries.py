@@ -80,8 +80,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licence by its own notice; the documents have no paths, so none is inherited."""
-    return licences.scan(_table(spark, folder, "documents").withColumn("path", F.lit(None).cast("string")))
+    """Each document's licence: its own notice or, where the documents have a ``path``, that of the nearest directory."""
+    docs = _table(spark, folder, "documents")
+    return licences.scan(docs, path_column="path" if "path" in docs.columns else None)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketstar.llm import bpe, ftrl, licences, lm_scoring, neighbours, quality, text, toxicity, url_filter
+from marketstar.llm import (bpe, ftrl, licences, lm_scoring, neighbours, quality, queries, text, toxicity,
+                            url_filter)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -215,6 +216,19 @@ def test_full_terms_and_headers_over_several_lines_are_known(spark):
     assert {path: found[i] for i, (path, _, _) in enumerate(rows)} == {path: name for path, _, name in rows}
 
 
+def test_documents_inherit_only_where_they_have_paths(spark, tmp_path):
+    rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.txt", "one two three")]
+    docs = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    docs.write.parquet(f"{tmp_path}/with/documents.parquet")
+    docs.drop("path").write.parquet(f"{tmp_path}/without/documents.parquet")
+    scans = [queries.document_licences(spark, f"{tmp_path}/{folder}") for folder in ("with", "without")]
+    found = [{r["doc_id"]: (r["licence"], r["origin"], r["directory"]) for r in scan.collect()} for scan in scans]
+    assert found == [{1: ("MIT", "notice", None), 2: ("MIT", "directory", "a")},
+                     {1: ("MIT", "notice", None), 2: (None, None, None)}]
+    plan = scans[1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan
+
+
 def test_only_licence_files_pass_a_licence_on(spark):
     names = ["LICENSE", "licence.txt", "LICENSE-MIT", "LICENSE-2.0.txt", "COPYING.LESSER", "NOTICE.md",
              "5375", "license.py", "license_check.py", "notices/a.txt", "x-license"]
