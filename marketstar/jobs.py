@@ -248,7 +248,7 @@ def check_no_negative_revenue(spark, source_dir): return quality.check_no_negati
 def check_revenue_reconciles(spark, source_dir): return quality.check_revenue_reconciles(_star(spark, source_dir))
 def check_rfm_reconciles(spark, source_dir): return quality.check_rfm_reconciles(_star(spark, source_dir))
 # Models the data tests read several times; the report keeps them for its one pass.
-REPORT_SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders", "dim_customers", "fct_orders",
+REPORT_SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders", "dim_customers", "fct_orders_wide",
                         "fct_order_items", "fct_customer_rfm")
 
 
@@ -259,7 +259,7 @@ def quality_report(spark, source_dir):
     the report runs once; its 86 rows are then kept in a reliable checkpoint
     and the models released, so the returned table is a scan of stored rows.
     """
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir).sharing_orders()
     checkpoint_root(spark)
     shared: list[DataFrame] = []
     try:

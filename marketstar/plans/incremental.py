@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from marketstar.plans import quality, rfm
 from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
 from marketstar.plans.star import StarSchema
+from marketstar.plans.warehouse import shared_models
 from marketstar.session import shared_work_dir
 from marketstar.sources.release import Parts, ReleasedTables
 from marketstar.sources.schemas import RAW_SCHEMAS
@@ -46,6 +48,9 @@ OF_PERSONS = ("dim_customers", "fct_orders", "fct_order_items")
 CHANGED_BY = {"dim_products": {"products", "category_translation"}, "dim_sellers": {"sellers"},
               "fct_order_items": {"products", "category_translation"}}
 
+#: Marts that are stored by purchase month.
+BY_MONTH = ("fct_orders", "fct_order_items")
+
 #: Queries that the report of all data tests is spread over.
 REPORT_PARTS = 8
 
@@ -70,7 +75,13 @@ class IncrementalWarehouse:
     def raw(self, parts: Parts | None = None) -> RawTables:
         """The raw tables as of the last merged batch: everything landed, later rows in place of earlier ones."""
         parts = self.tables.parts() if parts is None else parts
-        return RawTables({name: _latest(self._landed(name, parts), name) for name in RAW_SCHEMAS})
+        return RawTables({name: self._current(self._landed(name, parts), name, parts) for name in RAW_SCHEMAS})
+
+    def _current(self, landed: DataFrame, name: str, parts: Parts) -> DataFrame:
+        """Those of the landed rows that no later batch replaces. Within a batch each key has one row."""
+        if len(parts.get(f"raw_{name}", {})) > 1:
+            return _latest(landed, name)
+        return landed.drop(BATCH)
 
     def _landed(self, name: str, parts: Parts) -> DataFrame:
         """All landed rows of a raw table with the number of their batch."""
@@ -94,29 +105,37 @@ class IncrementalWarehouse:
         parts = {table: dict(held) for table, held in before.items()}
         parts.setdefault("batches", {})[known] = str(number)
         for name, rows in batch.items():
-            landed = self.tables.write(f"raw_{name}", rows.withColumn(BATCH, F.lit(number)))
+            landed = self.tables.write(f"raw_{name}", _one_per_key(rows, name).withColumn(BATCH, F.lit(number)))
             parts.setdefault(f"raw_{name}", {})[str(number)] = landed
 
-        star = StarSchema(self.spark, self.raw(parts), self.calendar)
-        touched = None
-        if before and set(OF_PERSONS) & set(self.marts):
-            touched = self._touched_persons(parts, batch)
-            theirs = StarSchema(self.spark, self._rows_of(touched, parts), self.calendar)
+        raw = self.raw(parts)
+        complete = len(self.marts) == len(MART_KEYS)
+        if complete:  # the tests read every table several times
+            raw = raw.with_tables(**{name: self._kept(name, raw[name]) for name in REPLACED_BY
+                                     if len(parts.get(f"raw_{name}", {})) > 1})
         counts = {}
-        for name in self.marts:
-            whole = name not in before or CHANGED_BY.get(name, set()) & set(batch)
-            if name == "fct_customer_rfm":
-                persons = self.tables.read("dim_customers", parts) if "dim_customers" in parts else star.dim_customers
-                rows = rfm.fct_customer_rfm(persons.where(F.col("order_count").isNotNull()))
-                counts[name] = self._replace(name, rows, parts)
-            elif whole:
-                counts[name] = self._replace(name, star.model(name), parts)
-            elif name in OF_PERSONS:
-                counts[name] = self._replace(name, theirs.model(name), parts, touched)
-        if len(self.marts) == len(MART_KEYS):
+        with ExitStack() as stack:
+            def models(tables: RawTables) -> StarSchema:
+                star = StarSchema(self.spark, tables, self.calendar)
+                return stack.enter_context(shared_models(star)) if len(self.marts) > 1 else star
+
+            star, touched = models(raw), None
+            if before and set(OF_PERSONS) & set(self.marts):
+                touched = self._touched_persons(parts, batch)
+                theirs = models(self._rows_of(touched, parts))
             for name in self.marts:
-                star.__dict__[name] = self.tables.read(name, parts)
-            reports = quality.quality_report_parts(star, REPORT_PARTS)
+                whole = name not in before or CHANGED_BY.get(name, set()) & set(batch)
+                if name == "fct_customer_rfm":
+                    persons = self.tables.read("dim_customers", parts) if "dim_customers" in parts else star.dim_customers
+                    rows = rfm.fct_customer_rfm(persons.where(F.col("order_count").isNotNull()))
+                    counts[name] = self._replace(name, rows, parts)
+                elif whole:
+                    counts[name] = self._replace(name, star.model(name), parts)
+                elif name in OF_PERSONS:
+                    counts[name] = self._replace(name, theirs.model(name), parts, touched)
+        if complete:
+            stored = star.with_marts({name: self.tables.read(name, parts) for name in self.marts})
+            reports = quality.quality_report_parts(stored, REPORT_PARTS)
             parts["quality_report"] = {str(i): self.tables.write("quality_report", report)
                                        for i, report in enumerate(reports)}
         self.tables.release(parts)
@@ -145,17 +164,19 @@ class IncrementalWarehouse:
         orders, customers = self._landed("order_headers", parts), self._landed("order_customers", parts)
         theirs = F.col("customer_unique_id") == persons["customer_id"]
         keys = customers.join(persons, theirs, "left_semi").select("customer_id").distinct()
-        located = self._kept("customers", _latest(customers.join(keys, "customer_id", "left_semi"), "order_customers")
+        located = self._kept("customers", self._current(customers.join(keys, "customer_id", "left_semi"),
+                                                         "order_customers", parts)
                              .join(persons, theirs, "left_semi"))
         candidates = orders.join(located, "customer_id", "left_semi").select("order_id").distinct()
-        placed = self._kept("orders", _latest(orders.join(candidates, "order_id", "left_semi"), "order_headers")
+        placed = self._kept("orders", self._current(orders.join(candidates, "order_id", "left_semi"),
+                                                       "order_headers", parts)
                             .join(located, "customer_id", "left_semi"))
         found = {"order_headers": placed, "order_customers": located}
         for name in ("order_items", "order_reviews"):
-            rows = _latest(self._landed(name, parts), name)
+            rows = self._current(self._landed(name, parts), name, parts)
             found[name] = self._kept(name, rows.join(placed, "order_id", "left_semi"))
         for name in ("products", "category_translation"):
-            found[name] = _latest(self._landed(name, parts), name)
+            found[name] = self._current(self._landed(name, parts), name, parts)
         return RawTables(found)
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
@@ -171,7 +192,7 @@ class IncrementalWarehouse:
         """
         rows = rows.withColumn(PART, _part_of(name))
         if name not in parts:
-            parts[name] = self.tables.write_split(name, rows, PART)
+            parts[name] = self._written(name, rows)
             return self.tables.read(name, parts).count(), 0
         rows = self._kept(name, rows)
         stored = self.tables.read(name, parts).withColumn(PART, _part_of(name))
@@ -186,9 +207,28 @@ class IncrementalWarehouse:
                 others = among(stored).join(persons, "customer_id", "left_anti")
                 merged = merged.unionByName(others.select(rows.columns))
             kept = {part: path for part, path in parts[name].items() if part not in different}
-            parts[name] = kept | self.tables.write_split(name, merged, PART)
+            parts[name] = kept | self._written(name, merged)
         return inserted, changed
 
+    def _written(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """The folder of each part; a mart of one part is written as it comes, without moving its rows."""
+        if name in BY_MONTH:
+            return self.tables.write_split(name, rows, PART)
+        return {WHOLE: self.tables.write(name, rows.drop(PART))}
+
+
+def _one_per_key(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a batch, one for each key where later rows replace earlier ones.
+
+    Whole rows are grouped only if two of them share the hash of their key.
+    """
+    if name not in REPLACED_BY:
+        return rows
+    hashes = rows.groupBy(F.xxhash64(REPLACED_BY[name])).agg(F.count(F.lit(1)).alias("rows"))
+    if hashes.where("rows > 1").isEmpty():
+        return rows
+    return _latest(rows.withColumn(BATCH, F.lit(0)), name)
+
 
 def _latest(landed: DataFrame, name: str) -> DataFrame:
     """The rows of the last batch that brought each key; all rows of tables that accumulate."""
@@ -201,7 +241,7 @@ def _latest(landed: DataFrame, name: str) -> DataFrame:
 
 def _part_of(name: str) -> Column:
     """Facts of orders are stored by purchase month, other marts in one part."""
-    if name in ("fct_orders", "fct_order_items"):
+    if name in BY_MONTH:
         return F.coalesce(F.date_format("order_date_key", "yyyy-MM"), F.lit("undated"))
     return F.lit(WHOLE)
 

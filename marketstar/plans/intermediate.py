@@ -46,8 +46,12 @@ def int_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame,
     Order ids are unique in the order table and the revenue table has one row
     per order, so counting the joined rows counts distinct orders.
     """
-    return (purchases(stg_orders, stg_customers, order_revenue)
-            .groupBy("customer_id")
+    return per_person(purchases(stg_orders, stg_customers, order_revenue))
+
+
+def per_person(bought: DataFrame) -> DataFrame:
+    """Lifetime figures of each person over their purchases, one row for each order."""
+    return (bought.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("order_total_revenue").alias("total_revenue"),
                  F.min("order_purchase_timestamp").alias("first_order_date"),
@@ -55,3 +59,8 @@ def int_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame,
             .select("customer_id", "order_count", "total_revenue",
                     (F.col("total_revenue").cast("double") / F.col("order_count")).alias("avg_order_value"),
                     "first_order_date", "last_order_date"))
+
+
+def int_customer_orders_from_facts(orders: DataFrame) -> DataFrame:
+    """As ``int_customer_orders``, from order facts that already hold person, revenue and line count."""
+    return per_person(valid_orders(orders).where(F.col("item_count").isNotNull()))

@@ -7,6 +7,7 @@ the dependency order; Catalyst plans each query that reads the models.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +45,36 @@ class StarSchema:
         return getattr(self, name)
 
     def with_stored_marts(self, folder: str) -> "StarSchema":
-        """A copy whose dimension and fact models are read from tables stored under ``folder``.
+        """A copy whose dimension and fact models are read from tables stored under ``folder``."""
+        return self.with_marts({name: read_table(self.spark, f"{folder.rstrip('/')}/{name}")
+                                for name, kind in MODEL_ORDER if kind == "table"})
 
-        Staging and intermediate models stay views over the raw tables. Tests
+    def with_marts(self, tables: Mapping[str, DataFrame]) -> "StarSchema":
+        """A copy that reads all dimension and fact models from ``tables``.
+
+        Staging models and the revenue of orders stay views over the raw tables, and the
+        persons' lifetime figures are a view over the stored order fact. Tests
         and reports over stored marts plan shallow scans instead of rebuilding
         the marts.
         """
         stored = StarSchema(self.spark, self.raw, self.calendar)
-        for name, kind in MODEL_ORDER:
-            if kind == "table":
-                stored.__dict__[name] = read_table(self.spark, f"{folder.rstrip('/')}/{name}")
+        stored.__dict__.update(tables)
+        stored.__dict__["int_customer_orders"] = intermediate.int_customer_orders_from_facts(stored.fct_orders)
         return stored
 
+    def sharing_orders(self) -> "StarSchema":
+        """A copy for runs that build all marts: orders meet persons, revenue and reviews once, in ``order_base``.
+
+        The person models, the sequence and the line fact then read that table, which
+        should be persisted, instead of joining the raw tables again.
+        """
+        shared = StarSchema(self.spark, self.raw, self.calendar)
+        base = shared.order_base
+        shared.__dict__["int_customer_orders"] = intermediate.int_customer_orders_from_facts(base)
+        shared.__dict__["dim_customers"] = marts.dim_customers_from_orders(base, shared.int_customer_orders)
+        shared.__dict__["fct_orders_wide"] = shared.__dict__["typed_orders"] = marts.fct_orders_wide(base, base)
+        return shared
+
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:

@@ -103,3 +103,13 @@ def test_a_bad_file_or_a_stop_keeps_the_previous_delivery(spark, tmp_path, deliv
     assert {name: contents(tables.read(name)) for name in delivery} == before
     assert land_release(spark, changed, tables.root) == {}
     assert tables.read("sellers").count() == 2
+
+
+def test_tables_of_one_batch_are_read_without_moving_rows(spark, tmp_path):
+    sellers = golden_tables(spark)["sellers"]
+    store = IncrementalWarehouse(spark, str(tmp_path / "state"), marts=["dim_sellers"])
+    store.merge({"sellers": sellers.union(sellers)})
+    landed = store.raw()["sellers"]
+    assert "Exchange" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert contents(landed) == contents(sellers) and contents(store.mart("dim_sellers")) == contents(
+        StarSchema(spark, golden_tables(spark)).dim_sellers)
