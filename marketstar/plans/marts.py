@@ -101,12 +101,8 @@ def dim_customers(stg_orders: DataFrame, stg_customers: DataFrame, customer_orde
     A person whose orders are all canceled, unavailable or without lines keeps
     a row with null metrics and is not a repeat buyer.
     """
-    return dim_customers_from_orders(orders_with_person(stg_orders, stg_customers), customer_orders)
-
-
-def dim_customers_from_orders(located_orders: DataFrame, customer_orders: DataFrame) -> DataFrame:
-    """As ``dim_customers``, from orders that already hold their person and address."""
-    return (latest_location(located_orders).join(customer_orders, "customer_id", "left")
+    located = latest_location(orders_with_person(stg_orders, stg_customers))
+    return (located.join(customer_orders, "customer_id", "left")
             .select("customer_id", "customer_city", "customer_state", "customer_zip_code_prefix",
                     "order_count", "total_revenue", "avg_order_value", "first_order_date",
                     "last_order_date",
@@ -148,7 +144,7 @@ def with_order_type(base: DataFrame, located_orders: DataFrame) -> DataFrame:
 
 def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
                order_reviews: DataFrame) -> DataFrame:
-    """The order fact without the per-person sequence, plus the address at order time.
+    """The order fact without the per-person sequence, plus the state at order time.
 
     Delivery and revenue reports read this; only reports that need the
     sequence pay for ranking each person's orders. The joins on ``order_id``
@@ -168,7 +164,7 @@ def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: D
                 on_time_flag(delivered, estimated).alias("is_on_time_delivery"),
                 "order_total_revenue", "merchandise_revenue", "freight_revenue", "item_count",
                 "review_score", F.to_date("order_purchase_timestamp").alias("order_date_key"),
-                "customer_state", "customer_city", "customer_zip_code_prefix"))
+                "customer_state"))
 
 
 def fct_orders_wide(base: DataFrame, located_orders: DataFrame) -> DataFrame:

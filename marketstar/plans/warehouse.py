@@ -9,8 +9,6 @@ Writing the same input twice gives the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -29,36 +27,29 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 # Models that several marts read; a build keeps them between the mart writes.
-SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders", "fct_orders_wide")
+SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders")
 
 
-@contextmanager
-def shared_models(star: StarSchema) -> Iterator[StarSchema]:
-    """The star for building several marts: the models they share are computed once.
+def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
+    """Publish the views, store the seven marts under ``target_dir`` and return the stored star.
 
-    They are persisted (memory, spilling to disk) until the block ends; a lost
-    executor only recomputes its blocks from lineage.
+    The models several marts share are persisted (memory, spilling to disk)
+    for the length of the build, so each is computed once; a lost executor
+    only recomputes its blocks from lineage.
     """
-    star = star.sharing_orders()
+    target = target_dir.rstrip("/")
     shared: list[DataFrame] = []
     try:
         for name in SHARED_MODELS:
             shared.append(star.model(name).persist(StorageLevel.MEMORY_AND_DISK))
-        yield star
-    finally:
-        for df in shared:
-            df.unpersist()
-
-
-def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
-    """Publish the views, store the seven marts under ``target_dir`` and return the stored star."""
-    target = target_dir.rstrip("/")
-    with shared_models(star) as building:
         for name, kind in MODEL_ORDER:
             if kind == "view":
-                publish_view(building.model(name), name)
+                publish_view(star.model(name), name)
             else:
-                publish_table(building.model(name), f"{target}/{name}")
+                publish_table(star.model(name), f"{target}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
     return star.with_stored_marts(target)
 
 
