@@ -31,6 +31,23 @@ def repeated_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+def key_digest(*columns: str) -> list[Column]:
+    """128 bits that stand for a key, as two numbers, ``_key0`` and ``_key1``; nulls count as values.
+
+    Counting and comparing keys needs only their equality, and ids of 32 letters make up most of a shuffle.
+    """
+    parts = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(salt), *parts).alias(f"_key{salt}") for salt in (0, 1)]
+
+
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """As ``orphan_keys``, but without the values: only the child rows of each that has no parent."""
+    values = (child.where(F.col(column).isNotNull()).groupBy(*key_digest(column))
+              .agg(F.count(F.lit(1)).alias("child_rows")))
+    parents = parent.where(F.col(parent_column).isNotNull()).select(*key_digest(parent_column))
+    return values.join(parents, ["_key0", "_key1"], "left_anti").select("child_rows")
+
+
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null child values with no equal parent value, with the child rows holding each.
 

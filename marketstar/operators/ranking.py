@@ -61,10 +61,11 @@ def with_group_position(df: DataFrame, group_col: str, time_col: str, id_col: st
     daily = df.groupBy(F.col(group_col).alias("_group"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = (Window.partitionBy("_group").orderBy(F.col("_day").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, -1))
-    before = daily.select("_group", "_day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    before = daily.select("_group", "_day", F.sum("_rows").over(earlier).alias("_before")).where("_before > 0")
     numbered = df.withColumn("_place", F.row_number().over(Window.partitionBy(group_col, day).orderBy(*order)))
-    return (numbered.join(before, F.col(group_col).eqNullSafe(F.col("_group")) & day.eqNullSafe(F.col("_day")))
-            .select(*df.columns, (F.col("_before") + F.col("_place")).alias(position_col)))
+    same_day = F.col(group_col).eqNullSafe(F.col("_group")) & day.eqNullSafe(F.col("_day"))
+    return (numbered.join(before, same_day, "left")  # a group's first day, often its only one, has no row there
+            .select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias(position_col)))
 
 
 def with_tiles(df: DataFrame, keys: dict[str, str], id_col: str, tiles: int, accuracy: int = 10_000) -> DataFrame:

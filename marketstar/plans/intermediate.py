@@ -39,14 +39,19 @@ def purchases(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: Da
             .join(order_revenue.select("order_id", "order_total_revenue"), "order_id"))
 
 
-def int_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame,
-                        order_revenue: DataFrame) -> DataFrame:
+def purchases_among(orders: DataFrame) -> DataFrame:
+    """The rows of ``purchases``, from orders already joined to their person and revenue (``marts.order_base``)."""
+    return (valid_orders(orders).where(F.col("item_count").isNotNull())
+            .select("order_id", "customer_id", "order_purchase_timestamp", "order_total_revenue"))
+
+
+def int_customer_orders(purchased: DataFrame) -> DataFrame:
     """Per person over valid orders with lines: count, lifetime and mean value, first and last purchase.
 
     Order ids are unique in the order table and the revenue table has one row
     per order, so counting the joined rows counts distinct orders.
     """
-    return (purchases(stg_orders, stg_customers, order_revenue)
+    return (purchased
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("order_total_revenue").alias("total_revenue"),

@@ -95,14 +95,13 @@ def latest_location(located_orders: DataFrame) -> DataFrame:
                     "_loc.customer_zip_code_prefix"))
 
 
-def dim_customers(stg_orders: DataFrame, stg_customers: DataFrame, customer_orders: DataFrame) -> DataFrame:
+def dim_customers(located_orders: DataFrame, customer_orders: DataFrame) -> DataFrame:
     """Person dimension: latest location, lifetime metrics and the repeat-buyer flag.
 
     A person whose orders are all canceled, unavailable or without lines keeps
     a row with null metrics and is not a repeat buyer.
     """
-    located = latest_location(orders_with_person(stg_orders, stg_customers))
-    return (located.join(customer_orders, "customer_id", "left")
+    return (latest_location(located_orders).join(customer_orders, "customer_id", "left")
             .select("customer_id", "customer_city", "customer_state", "customer_zip_code_prefix",
                     "order_count", "total_revenue", "avg_order_value", "first_order_date",
                     "last_order_date",
@@ -123,28 +122,32 @@ def order_sequence(orders: DataFrame) -> DataFrame:
     Counts orders of every status. Orders are numbered within a person's day,
     so one person with a third of all orders still spreads over many tasks.
     """
-    narrow = orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    numbered = with_group_position(narrow, "customer_id", "order_purchase_timestamp", "order_id", "_sequence")
+    person = F.unhex(F.md5("customer_id")).alias("person")  # half as long as the ids, which only tell persons apart
+    narrow = orders.select("order_id", person, "order_purchase_timestamp")
+    numbered = with_group_position(narrow, "person", "order_purchase_timestamp", "order_id", "_sequence")
     return numbered.select("order_id", F.col("_sequence").cast("int").alias("customer_order_sequence"))
 
 
-def with_order_type(base: DataFrame, located_orders: DataFrame) -> DataFrame:
-    """The order fact with 'New' for each person's first order and 'Returning' for the others.
+def first_orders(located_orders: DataFrame) -> DataFrame:
+    """The id of each person's first order: the least by purchase time, then order id.
 
-    The first order is the least by purchase time, then order id: an ordinary
-    aggregate, so reports that need only the type number no orders.
+    An ordinary aggregate, so reports that need only the order type number no orders.
     """
     placed = F.col("order_purchase_timestamp")
-    first = (located_orders.groupBy("customer_id")
-             .agg(F.min(F.struct(placed.isNull(), placed, F.col("order_id"))).alias("_first"))
-             .select("_first.order_id", F.lit("New").alias("_type")))
-    return (base.join(first, "order_id", "left")
+    return (located_orders.groupBy("customer_id")
+            .agg(F.min(F.struct(placed.isNull(), placed, F.col("order_id"))).alias("_first"))
+            .select("_first.order_id"))
+
+
+def with_order_type(base: DataFrame, first: DataFrame) -> DataFrame:
+    """The order fact with 'New' for each person's first order and 'Returning' for the others."""
+    return (base.join(first.withColumn("_type", F.lit("New")), "order_id", "left")
             .withColumn("customer_order_type", F.coalesce("_type", F.lit("Returning"))).drop("_type"))
 
 
 def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,
-               order_reviews: DataFrame) -> DataFrame:
-    """The order fact without the per-person sequence, plus the state at order time.
+               order_reviews: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The order fact without the per-person sequence, plus the state at order time and the columns ``also``.
 
     Delivery and revenue reports read this; only reports that need the
     sequence pay for ranking each person's orders. The joins on ``order_id``
@@ -164,7 +167,7 @@ def order_base(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: D
                 on_time_flag(delivered, estimated).alias("is_on_time_delivery"),
                 "order_total_revenue", "merchandise_revenue", "freight_revenue", "item_count",
                 "review_score", F.to_date("order_purchase_timestamp").alias("order_date_key"),
-                "customer_state"))
+                "customer_state", *also))
 
 
 def fct_orders_wide(base: DataFrame, located_orders: DataFrame) -> DataFrame:
@@ -202,10 +205,10 @@ ORDER_SIDE_COLUMNS = ("order_id", "customer_id", "customer_order_id", "order_sta
 
 def _lines(stg_order_items: DataFrame, orders: DataFrame, stg_products: DataFrame | None, columns) -> DataFrame:
     order_side = orders.select(*ORDER_SIDE_COLUMNS, *[c for c in ("customer_order_type",) if c in columns])
-    lines = stg_order_items.join(order_side, "order_id")
-    if stg_products is not None:
+    lines = stg_order_items
+    if stg_products is not None:  # before the orders, while a line is still short
         lines = lines.join(stg_products.select("product_id", "category_name"), "product_id", "left")
-    return lines.withColumn("item_total_revenue", F.col("price") + F.col("freight_value")).select(*columns)
+    return lines.join(order_side, "order_id").withColumn("item_total_revenue", F.col("price") + F.col("freight_value")).select(*columns)
 
 
 def order_lines(stg_order_items: DataFrame, base: DataFrame, stg_products: DataFrame | None = None) -> DataFrame:

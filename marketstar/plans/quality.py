@@ -202,18 +202,19 @@ def _row_rules() -> dict[str, list[tuple[str, str, str]]]:
 def _row_rule_counts(df: DataFrame, model: str, rules, key: list[str] | None = None) -> DataFrame:
     """All row-level rules of one model, and optionally its key rule, from one aggregate.
 
-    With a key, rows are first grouped by the key (the row-rule counts
-    combine map-side), and the second level counts the non-null keys held by
-    more than one row; a model's rules then cost one shuffle in all.
+    With a key, rows are first grouped by the digest of the key (the row-rule
+    counts combine map-side), and the second level counts the non-null keys held
+    by more than one row; a model's rules then cost one short shuffle in all.
     """
     names = [f"r{i}" for i in range(len(rules))]
     cells = [f"'{test}', '{col}', {name}" for name, (test, col, _) in zip(names, rules)]
     if key:
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
-                                       *[F.expr(f"count_if({cond})").alias(n) for n, (_, _, cond) in zip(names, rules)])
-        filled = " AND ".join(f"{k} IS NOT NULL" for k in key) if len(key) == 1 else "TRUE"
+        missing = F.col(key[0]).isNull() if len(key) == 1 else F.lit(False)
+        per_key = df.groupBy(*checks.key_digest(*key), missing.alias("_missing")).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.expr(f"count_if({cond})").alias(n) for n, (_, _, cond) in zip(names, rules)])
         counts = per_key.selectExpr(*[f"sum({n}) AS {n}" for n in names],
-                                    f"count_if(_rows > 1 AND {filled}) AS _key")
+                                    "count_if(_rows > 1 AND NOT _missing) AS _key")
         kind = "unique" if len(key) == 1 else "unique_combination"
         cells.append(f"'{kind}', '{', '.join(key)}', _key")
     else:
@@ -255,7 +256,7 @@ def quality_report_parts(star: StarSchema, number: int) -> list[DataFrame]:
             parts.append(_row_rule_counts(_model(star, model), model, [], key))
     for child, col, parent, pcol in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
         parts.append(_failures("relationship", child, col,
-                               checks.orphan_keys(star.model(child), col, star.model(parent), pcol), "child_rows"))
+                               checks.orphan_rows(star.model(child), col, star.model(parent), pcol), "child_rows"))
     parts.append(_failures("revenue_reconciles", "fct_orders", "order_total_revenue",
                            check_revenue_reconciles(star, orders=star.fct_orders, items=star.fct_order_items)))
     parts.append(_failures("rfm_reconciles", "fct_customer_rfm", "customer_id", check_rfm_reconciles(star)))

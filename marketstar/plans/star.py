@@ -34,6 +34,7 @@ class StarSchema:
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
+        self._given: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR):
@@ -50,11 +51,15 @@ class StarSchema:
         and reports over stored marts plan shallow scans instead of rebuilding
         the marts.
         """
-        stored = StarSchema(self.spark, self.raw, self.calendar)
-        for name, kind in MODEL_ORDER:
-            if kind == "table":
-                stored.__dict__[name] = read_table(self.spark, f"{folder.rstrip('/')}/{name}")
-        return stored
+        return self.with_models(**{name: read_table(self.spark, f"{folder.rstrip('/')}/{name}")
+                                   for name, kind in MODEL_ORDER if kind == "table"})
+
+    def with_models(self, **models: DataFrame) -> "StarSchema":
+        """A copy that takes these models as given, also for building the others."""
+        other = type(self)(self.spark, self.raw, self.calendar)
+        other._given = self._given | models
+        other.__dict__.update(other._given)
+        return other
 
     # staging
     @cached_property
@@ -90,9 +95,18 @@ class StarSchema:
     def int_order_revenue(self) -> DataFrame:
         return intermediate.int_order_revenue(self.stg_order_items)
 
+    @cached_property
+    def located_orders(self) -> DataFrame:
+        """Orders of any status with the person and place on their customer row."""
+        return marts.orders_with_person(self.stg_orders, self.stg_customers)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return intermediate.purchases(self.stg_orders, self.stg_customers, self.int_order_revenue)
+
     @cached_property
     def int_customer_orders(self) -> DataFrame:
-        return intermediate.int_customer_orders(self.stg_orders, self.stg_customers, self.int_order_revenue)
+        return intermediate.int_customer_orders(self.purchases)
 
     # marts
     @cached_property
@@ -101,7 +115,7 @@ class StarSchema:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return marts.dim_customers(self.stg_orders, self.stg_customers, self.int_customer_orders)
+        return marts.dim_customers(self.located_orders, self.int_customer_orders)
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -117,6 +131,12 @@ class StarSchema:
         return marts.order_base(self.stg_orders, self.stg_customers, self.int_order_revenue,
                                 self.stg_order_reviews)
 
+    @cached_property
+    def order_base_with_place(self) -> DataFrame:
+        """As ``order_base``, with all that the person dimension reads of an order."""
+        return marts.order_base(self.stg_orders, self.stg_customers, self.int_order_revenue, self.stg_order_reviews,
+                                also=("customer_city", "customer_zip_code_prefix"))
+
     @cached_property
     def order_lines(self) -> DataFrame:
         """Line fact without the order type (no look at a person's other orders needed)."""
@@ -127,14 +147,18 @@ class StarSchema:
         """Line fact without order type and category (products are not read)."""
         return marts.order_lines(self.stg_order_items, self.order_base)
 
+    @cached_property
+    def first_orders(self) -> DataFrame:
+        return marts.first_orders(self.located_orders)
+
     @cached_property
     def typed_orders(self) -> DataFrame:
         """Order fact with the order type but without the sequence."""
-        return marts.with_order_type(self.order_base, marts.orders_with_person(self.stg_orders, self.stg_customers))
+        return marts.with_order_type(self.order_base, self.first_orders)
 
     @cached_property
     def fct_orders_wide(self) -> DataFrame:
-        return marts.fct_orders_wide(self.order_base, marts.orders_with_person(self.stg_orders, self.stg_customers))
+        return marts.fct_orders_wide(self.order_base, self.located_orders)
 
     @cached_property
     def fct_orders(self) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.plans import quality
+from marketstar.plans.intermediate import purchases_among
 from marketstar.plans.star import MODEL_ORDER, StarSchema
+from marketstar.session import shared_work_dir
 from marketstar.sources.stored import publish_table
 
 
@@ -26,31 +28,40 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-# Models that several marts read; a build keeps them between the mart writes.
-SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders")
+# Grouped models that marts, data tests and row counts read; a build stores them once.
+GROUPED_MODELS = ("int_order_revenue", "stg_order_reviews")
 
 
 def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
     """Publish the views, store the seven marts under ``target_dir`` and return the stored star.
 
-    The models several marts share are persisted (memory, spilling to disk)
-    for the length of the build, so each is computed once; a lost executor
-    only recomputes its blocks from lineage.
+    The orders are joined to their person, revenue and review once, and all marts of persons,
+    orders and lines read the result. It is persisted (memory, spilling to disk) for the length
+    of the build; a lost executor only recomputes its blocks from lineage. Grouped models are
+    stored in the shared work folder, where the data tests find them too.
     """
-    target = target_dir.rstrip("/")
-    shared: list[DataFrame] = []
+    target, work = target_dir.rstrip("/"), shared_work_dir(star.spark, "models")
+
+    def grouped(models: StarSchema, *names: str) -> dict[str, DataFrame]:
+        return {name: publish_table(models.model(name), f"{work}/{name}") for name in names}
+
+    kept = star.with_models(**grouped(star, *GROUPED_MODELS))
+    orders = kept.order_base_with_place.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name in SHARED_MODELS:
-            shared.append(star.model(name).persist(StorageLevel.MEMORY_AND_DISK))
+        building = kept.with_models(order_base=orders, located_orders=orders, purchases=purchases_among(orders))
+        persons = grouped(building, "int_customer_orders")
+        kept, building = kept.with_models(**persons), building.with_models(**persons)
         for name, kind in MODEL_ORDER:
             if kind == "view":
-                publish_view(star.model(name), name)
-            else:
-                publish_table(star.model(name), f"{target}/{name}")
+                publish_view(kept.model(name), name)
+                continue
+            stored = publish_table(building.model(name), f"{target}/{name}")
+            if name == "fct_orders":
+                first = stored.where("customer_order_type = 'New'").select("order_id").distinct()
+                building = building.with_models(first_orders=first)
     finally:
-        for df in shared:
-            df.unpersist()
-    return star.with_stored_marts(target)
+        orders.unpersist()
+    return kept.with_stored_marts(target)
 
 
 def model_row_counts(stored: StarSchema) -> DataFrame:

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from marketstar.plans import quality, warehouse
+from marketstar.operators import checks
+from marketstar.plans import intermediate, marts, quality, warehouse
 from marketstar.plans.star import MODEL_ORDER, StarSchema
 from marketstar.sources.schemas import RAW_SCHEMAS
 from marketstar.sources.stored import publish_table, read_table
@@ -127,3 +128,20 @@ def test_a_rebuild_that_stops_during_its_write_leaves_the_old_table(spark, tmp_p
             "if(id = 199, cast(raise_error('stopped midway') as bigint), id) AS id"), path)
     assert read_table(spark, path).count() == 100
     assert publish_table(spark.range(7), path).count() == 7
+
+
+def test_a_build_joins_orders_to_persons_once(spark, odd_star, tmp_path, monkeypatch):
+    """Marts, data tests and row counts share one table of orders and the grouped models."""
+    built = []
+    joined, grouped = marts.orders_with_person, intermediate.int_order_revenue
+    monkeypatch.setattr(marts, "orders_with_person", lambda *a: built.append("orders") or joined(*a))
+    monkeypatch.setattr(intermediate, "int_order_revenue", lambda *a: built.append("revenue") or grouped(*a))
+    star = StarSchema(spark, odd_star.raw)
+    warehouse.warehouse_build(star, str(tmp_path / "marts"))
+    assert sorted(built) == ["orders", "revenue"]
+
+
+def test_digests_tell_nulls_and_columns_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", "b"), ("b", "a"), (None, None), ("ab", ""), ("a", "b")]
+    digests = spark.createDataFrame(rows, "x string, y string").select(*checks.key_digest("x", "y")).collect()
+    assert len(set(digests)) == len(set(rows)) == 6
