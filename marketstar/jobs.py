@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.plans import approximate, backlog, dashboard, history, lanes, measures, quality, warehouse
@@ -17,7 +16,7 @@ from marketstar.plans.freshness import source_freshness as _freshness
 from marketstar.plans.intermediate import purchases
 from marketstar.plans.marts import orders_with_person
 from marketstar.plans.star import StarSchema
-from marketstar.session import checkpoint_root, shared_work_dir
+from marketstar.session import shared_work_dir
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -247,28 +246,16 @@ def check_delivery_after_purchase(spark, source_dir):
 def check_no_negative_revenue(spark, source_dir): return quality.check_no_negative_revenue(_star(spark, source_dir))
 def check_revenue_reconciles(spark, source_dir): return quality.check_revenue_reconciles(_star(spark, source_dir))
 def check_rfm_reconciles(spark, source_dir): return quality.check_rfm_reconciles(_star(spark, source_dir))
-# Models the data tests read several times; the report keeps them for its one pass.
-REPORT_SHARED_MODELS = ("int_order_revenue", "order_base", "int_customer_orders", "dim_customers", "fct_orders",
-                        "fct_order_items", "fct_customer_rfm")
 
 
 def quality_report(spark, source_dir):
     """Every declared data test, one row per rule with its failures and status.
 
-    The models the tests share are persisted (memory, spilling to disk) while
-    the report runs once; its 86 rows are then kept in a reliable checkpoint
-    and the models released, so the returned table is a scan of stored rows.
+    The marts are built and stored first, in a new folder under the shared checkpoint folder,
+    so each is computed once for all its tests. The 86 rows are kept in a reliable checkpoint.
     """
-    star = _star(spark, source_dir)
-    checkpoint_root(spark)
-    shared: list[DataFrame] = []
-    try:
-        for name in REPORT_SHARED_MODELS:
-            shared.append(star.model(name).persist(StorageLevel.MEMORY_AND_DISK))
-        return quality.quality_report(star).checkpoint(eager=True)
-    finally:
-        for df in shared:
-            df.unpersist()
+    stored = warehouse.build_marts(_star(spark, source_dir), shared_work_dir(spark, "report"))
+    return quality.quality_report(stored).checkpoint(eager=True)
 
 
 def warehouse_quality_failures(spark, source_dir, target_dir: str | None = None):
