@@ -96,15 +96,22 @@ class IncrementalWarehouse:
         ``quality_report``. Failed tests do not stop a merge.
         """
         before = self.tables.parts()
+        number = len(before.get("batches", {}))
+
+        def land(name: str, rows: DataFrame) -> str:
+            return self.tables.write(f"raw_{name}", rows.withColumn(BATCH, F.lit(number)))
+
+        # Landed first, so that the query behind a batch runs once, however often its rows are read below.
+        folders = {name: land(name, rows) for name, rows in batch.items()}
+        batch = {name: self.spark.read.parquet(folder).drop(BATCH) for name, folder in folders.items()}
         known = _fingerprint(batch)
         if known in before.get("batches", {}):
             return self._report(before, {})
-        number = len(before.get("batches", {}))
         parts = {table: dict(held) for table, held in before.items()}
         parts.setdefault("batches", {})[known] = str(number)
         for name, rows in batch.items():
-            landed = self.tables.write(f"raw_{name}", _one_per_key(rows, name).withColumn(BATCH, F.lit(number)))
-            parts.setdefault(f"raw_{name}", {})[str(number)] = landed
+            single = _one_per_key(rows, name)
+            parts.setdefault(f"raw_{name}", {})[str(number)] = folders[name] if single is rows else land(name, single)
 
         raw = self.raw(parts)
         complete = len(self.marts) == len(MART_KEYS)

@@ -113,3 +113,13 @@ def test_tables_of_one_batch_are_read_without_moving_rows(spark, tmp_path):
     assert "Exchange" not in landed._jdf.queryExecution().executedPlan().toString()
     assert contents(landed) == contents(sellers) and contents(store.mart("dim_sellers")) == contents(
         StarSchema(spark, golden_tables(spark)).dim_sellers)
+
+
+def test_the_query_behind_a_batch_runs_once(spark, tmp_path):
+    """The rows that a batch is known by are the stored ones, also where its query gives others each time."""
+    warehouse = IncrementalWarehouse(spark, str(tmp_path / "store"), marts=["dim_sellers"])
+    made_up = spark.range(5).selectExpr("cast(id AS string) AS seller_id", "'01000' AS seller_zip_code_prefix",
+                                        "uuid() AS seller_city", "'SP' AS seller_state")
+    warehouse.merge({"sellers": made_up})
+    warehouse.merge({"sellers": warehouse.raw()["sellers"]})
+    assert len(warehouse.tables.parts()["batches"]) == 1
