@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.plans import quality, rfm
+from marketstar.plans.intermediate import purchases_among
 from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
 from marketstar.plans.star import StarSchema
+from marketstar.plans.warehouse import GROUPED_MODELS
 from marketstar.session import shared_work_dir
 from marketstar.sources.release import Parts, ReleasedTables
 from marketstar.sources.schemas import RAW_SCHEMAS
@@ -52,6 +54,9 @@ BY_MONTH = ("fct_orders", "fct_order_items")
 #: Queries that the report of all data tests is spread over.
 REPORT_PARTS = 8
 
+#: Long texts of reviews, which no mart shows.
+UNREAD = ("review_comment_title", "review_comment_message")
+
 BATCH, PART, WHOLE = "_batch", "_part", "all"
 CHANGES = "model string, row_count bigint, inserted_rows bigint, changed_rows bigint"
 
@@ -119,6 +124,13 @@ class IncrementalWarehouse:
             raw = raw.with_tables(**{name: self._kept(name, raw[name]) for name in REPLACED_BY
                                      if len(parts.get(f"raw_{name}", {})) > 1})
         star = StarSchema(self.spark, raw, self.calendar)
+        if complete:
+            star = star.with_models(**{name: self._kept(name, star.model(name)) for name in GROUPED_MODELS})
+        if complete and not before:
+            orders = self._kept("placed", star.order_base_with_place)
+            building = star.with_models(order_base=orders, located_orders=orders, purchases=purchases_among(orders))
+        else:
+            building = star
         touched = None
         if before and set(OF_PERSONS) & set(self.marts):
             touched = self._touched_persons(parts, batch)
@@ -127,16 +139,17 @@ class IncrementalWarehouse:
         for name in self.marts:
             whole = name not in before or CHANGED_BY.get(name, set()) & set(batch)
             if name == "fct_customer_rfm":
-                persons = self.tables.read("dim_customers", parts) if "dim_customers" in parts else star.dim_customers
+                persons = self.tables.read("dim_customers", parts) if "dim_customers" in parts else building.dim_customers
                 rows = rfm.fct_customer_rfm(persons.where(F.col("order_count").isNotNull()))
                 counts[name] = self._replace(name, rows, parts)
             elif whole:
-                counts[name] = self._replace(name, star.model(name), parts)
+                counts[name] = self._replace(name, building.model(name), parts)
             elif name in OF_PERSONS:
                 counts[name] = self._replace(name, theirs.model(name), parts, touched)
         if complete:
-            for name in self.marts:
-                star.__dict__[name] = self.tables.read(name, parts)
+            star = star.with_models(**{name: self.tables.read(name, parts) for name in self.marts})
+            star = star.with_models(purchases=purchases_among(star.fct_orders))
+            star = star.with_models(int_customer_orders=self._kept("persons_orders", star.int_customer_orders))
             reports = quality.quality_report_parts(star, REPORT_PARTS)
             parts["quality_report"] = {str(i): self.tables.write("quality_report", report)
                                        for i, report in enumerate(reports)}
@@ -175,7 +188,7 @@ class IncrementalWarehouse:
                             .join(located, "customer_id", "left_semi"))
         found = {"order_headers": placed, "order_customers": located}
         for name in ("order_items", "order_reviews"):
-            rows = self._current(self._landed(name, parts), name, parts)
+            rows = self._current(self._landed(name, parts), name, parts).drop(*UNREAD)
             found[name] = self._kept(name, rows.join(placed, "order_id", "left_semi"))
         for name in ("products", "category_translation"):
             found[name] = self._current(self._landed(name, parts), name, parts)
