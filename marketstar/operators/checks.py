@@ -48,6 +48,20 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return values.join(parents, ["_key0", "_key1"], "left_anti").select("child_rows")
 
 
+def repeated_hashes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``_key0`` of every key held by more than one row, and of few others that share it by chance."""
+    rows = df.where(F.col(columns[0]).isNotNull()) if len(columns) == 1 else df
+    return (rows.groupBy(key_digest(*columns)[0]).agg(F.count(F.lit(1)).alias("_rows"))
+            .where("_rows > 1").select("_key0"))
+
+
+def orphan_hashes(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """``_key0`` of every non-null child value that no parent row has."""
+    values = child.where(F.col(column).isNotNull()).select(*key_digest(column)).distinct()
+    parents = parent.where(F.col(parent_column).isNotNull()).select(*key_digest(parent_column))
+    return values.join(parents, ["_key0", "_key1"], "left_anti").select("_key0")
+
+
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null child values with no equal parent value, with the child rows holding each.
 

@@ -18,6 +18,9 @@ from marketstar.session import checkpoint_root
 # and the record number inside the partition in the lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
+# Stands for the day of rows without a time; later than any date.
+_NO_DAY = (1 << 31) - 1
+
 
 def with_global_position(df: DataFrame, order_by: list[Column], position_col: str = "position",
                          total_col: str | None = None) -> DataFrame:
@@ -56,16 +59,17 @@ def with_group_position(df: DataFrame, group_col: str, time_col: str, id_col: st
     are added. One task sees a group's rows of one day, or one count for each of
     its days, never the whole group.
     """
-    day = F.to_date(time_col)
+    # Group and day are made never null, so that the numbering and the join deal the rows out alike, and only once.
+    day = F.coalesce(F.unix_date(F.to_date(time_col)), F.lit(_NO_DAY))
+    keyed = df.withColumns({group_col: F.struct(F.col(group_col).alias("value")), "_day": day})
     order = [F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()]
-    daily = df.groupBy(F.col(group_col).alias("_group"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = (Window.partitionBy("_group").orderBy(F.col("_day").asc_nulls_last())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    before = daily.select("_group", "_day", F.sum("_rows").over(earlier).alias("_before")).where("_before > 0")
-    numbered = df.withColumn("_place", F.row_number().over(Window.partitionBy(group_col, day).orderBy(*order)))
-    same_day = F.col(group_col).eqNullSafe(F.col("_group")) & day.eqNullSafe(F.col("_day"))
-    return (numbered.join(before, same_day, "left")  # a group's first day, often its only one, has no row there
-            .select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias(position_col)))
+    daily = keyed.groupBy(group_col, "_day").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group_col).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = daily.select(group_col, "_day", F.sum("_rows").over(earlier).alias("_before")).where("_before > 0")
+    numbered = keyed.withColumn("_place", F.row_number().over(Window.partitionBy(group_col, "_day").orderBy(*order)))
+    columns = [F.col(group_col)["value"].alias(c) if c == group_col else F.col(c) for c in df.columns]
+    return (numbered.join(before, [group_col, "_day"], "left")  # a group's first day, often its only, has no row there
+            .select(*columns, (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias(position_col)))
 
 
 def with_tiles(df: DataFrame, keys: dict[str, str], id_col: str, tiles: int, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Statuses whose orders never count as purchases.
@@ -24,9 +24,14 @@ def int_order_revenue(stg_order_items: DataFrame) -> DataFrame:
                     "item_count"))
 
 
+def is_valid(exclude=EXCLUDED_STATUSES) -> Column:
+    """Whether an order's status is set and not excluded."""
+    return F.col("order_status").isNotNull() & ~F.col("order_status").isin(*exclude)
+
+
 def valid_orders(stg_orders: DataFrame, exclude=EXCLUDED_STATUSES) -> DataFrame:
     """Orders whose status is set and not excluded."""
-    return stg_orders.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*exclude))
+    return stg_orders.where(is_valid(exclude))
 
 
 def purchases(stg_orders: DataFrame, stg_customers: DataFrame, order_revenue: DataFrame,

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.calendar import day_difference
 from marketstar.functions.delivery import on_time_flag
 from marketstar.operators.ranking import with_group_position
+from marketstar.plans.intermediate import is_valid
 
 
 @dataclass(frozen=True)
@@ -88,24 +89,62 @@ def latest_location(located_orders: DataFrame) -> DataFrame:
     partial step, so a person with millions of orders costs one row per task
     before the shuffle, unlike a window that sorts the whole person in one task.
     """
-    picked = F.max_by(F.struct("customer_city", "customer_state", "customer_zip_code_prefix"),
-                      F.struct("order_purchase_timestamp", "order_id"))
-    return (located_orders.groupBy("customer_id").agg(picked.alias("_loc"))
+    return (located_orders.groupBy("customer_id").agg(_latest_place().alias("_loc"))
             .select("customer_id", "_loc.customer_city", "_loc.customer_state",
                     "_loc.customer_zip_code_prefix"))
 
 
+def _latest_place() -> Column:
+    return F.max_by(F.struct("customer_city", "customer_state", "customer_zip_code_prefix"),
+                    F.struct("order_purchase_timestamp", "order_id"))
+
+
+def persons_among(orders: DataFrame) -> DataFrame:
+    """``latest_location`` and ``int_customer_orders`` side by side, from one grouping of the full order table.
+
+    ``orders`` is an ``order_base`` with city and zip code. Persons without purchases have null figures.
+    """
+    bought = is_valid() & F.col("item_count").isNotNull()
+    revenue, placed = (F.when(bought, F.col(c)) for c in ("order_total_revenue", "order_purchase_timestamp"))
+    count = F.count_if(bought)
+    return (orders.groupBy("customer_id")
+            .agg(_latest_place().alias("_loc"), F.when(count > 0, count).alias("order_count"),
+                 F.sum(revenue).alias("total_revenue"), F.min(placed).alias("first_order_date"),
+                 F.max(placed).alias("last_order_date"))
+            .select("customer_id", "_loc.customer_city", "_loc.customer_state", "_loc.customer_zip_code_prefix",
+                    "order_count", "total_revenue",
+                    (F.col("total_revenue").cast("double") / F.col("order_count")).alias("avg_order_value"),
+                    "first_order_date", "last_order_date"))
+
+
+LIFETIME_COLUMNS = ("order_count", "total_revenue", "avg_order_value", "first_order_date", "last_order_date")
+
+
 def dim_customers(located_orders: DataFrame, customer_orders: DataFrame) -> DataFrame:
     """Person dimension: latest location, lifetime metrics and the repeat-buyer flag.
 
     A person whose orders are all canceled, unavailable or without lines keeps
     a row with null metrics and is not a repeat buyer.
     """
-    return (latest_location(located_orders).join(customer_orders, "customer_id", "left")
-            .select("customer_id", "customer_city", "customer_state", "customer_zip_code_prefix",
-                    "order_count", "total_revenue", "avg_order_value", "first_order_date",
-                    "last_order_date",
-                    F.coalesce(F.col("order_count") > 1, F.lit(False)).alias("is_repeat_customer")))
+    return _with_repeat_flag(latest_location(located_orders).join(customer_orders, "customer_id", "left"))
+
+
+def _with_repeat_flag(persons: DataFrame) -> DataFrame:
+    return persons.select("customer_id", "customer_city", "customer_state", "customer_zip_code_prefix",
+                          *LIFETIME_COLUMNS,
+                          F.coalesce(F.col("order_count") > 1, F.lit(False)).alias("is_repeat_customer"))
+
+
+def models_of_persons(persons: DataFrame) -> dict[str, DataFrame]:
+    """``int_customer_orders`` and ``dim_customers`` from the rows of ``persons_among``.
+
+    Orders without a person have figures of their own in the former; in the dimension these stay null.
+    """
+    known = F.col("customer_id").isNotNull()
+    figures = {c: F.when(known, F.col(c)) for c in LIFETIME_COLUMNS}
+    return {"int_customer_orders": persons.where(F.col("order_count").isNotNull())
+            .select("customer_id", *LIFETIME_COLUMNS),
+            "dim_customers": _with_repeat_flag(persons.withColumns(figures))}
 
 
 FCT_ORDERS_COLUMNS = (

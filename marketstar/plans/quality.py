@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketstar.operators import checks
 from marketstar.plans.star import StarSchema
+from marketstar.session import shared_work_dir
+from marketstar.sources.stored import publish_table
 
 # Accepted order statuses and payment types.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created",
@@ -279,19 +281,30 @@ def quality_failures(star: StarSchema) -> DataFrame:
 
     It reads the same rules as ``quality_report``: for each test the failures there equal the number of rows
     here (uniqueness tests) or the sum of ``failing_rows`` (all others). Each model's row rules share one pass.
+    Keys are first compared by their hashes, which are stored where they fail; only the rows behind
+    these are then grouped and joined by the keys themselves.
     """
     parts = [_failing_rows(_model(star, model), model, rules) for model, rules in _row_rules().items()]
+    suspects = _suspects(star)
     for model, column in STAGING_KEYS + OTHER_KEYS:
-        repeated = checks.repeated_values(_model(star, model), column)
-        parts.append(_keyed(repeated, model, "unique", column, F.col(column), F.lit(None), F.col("occurrences")))
+        if (model, column) in suspects:
+            rows = _behind(suspects[model, column], _model(star, model), column)
+            repeated = checks.repeated_values(rows, column)
+            parts.append(_keyed(repeated, model, "unique", column, F.col(column), F.lit(None), F.col("occurrences")))
     for model, first, second in COMPOSITE_KEYS:
-        repeated = checks.repeated_combinations(star.model(model), [first, second])
-        parts.append(_keyed(repeated, model, "unique_combination", f"{first}, {second}", F.col(first), F.col(second),
-                            F.col("occurrences")))
+        if (model, first, second) in suspects:
+            rows = _behind(suspects[model, first, second], star.model(model), first, second)
+            repeated = checks.repeated_combinations(rows, [first, second])
+            parts.append(_keyed(repeated, model, "unique_combination", f"{first}, {second}", F.col(first),
+                                F.col(second), F.col("occurrences")))
     for child, column, parent, parent_column in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS:
-        rows = star.model(child)
+        if (child, column, parent, parent_column) not in suspects:
+            continue
+        hashes = suspects[child, column, parent, parent_column]
+        rows = _behind(hashes, star.model(child), column)
         key, number = F.col(rows.columns[0]).alias("_key"), _row_number(child).alias("_number")
-        parents = star.model(parent).select(F.col(parent_column).alias("_parent"))
+        parents = (_behind(hashes, star.model(parent), parent_column)
+                   .select(F.col(parent_column).alias("_parent")))
         orphans = (rows.where(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_parent"), "left_anti")
                    .groupBy(key, number, F.col(column).alias("_bad")).agg(F.count(F.lit(1)).alias("_rows")))
         parts.append(_keyed(orphans, child, "relationship", column, F.col("_key"), F.col("_number"), F.col("_rows"),
@@ -304,6 +317,34 @@ def quality_failures(star: StarSchema) -> DataFrame:
     return _union(parts)
 
 
+# So many hashes are sent to every task; with more, the rows are dealt out by them.
+FEW_KEYS = 500_000
+
+
+def _behind(hashes: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key has one of the hashes."""
+    return rows.join(hashes, checks.key_digest(*key)[0] == F.col("_key0"), "left_semi")
+
+
+def _suspects(star: StarSchema) -> dict[tuple[str, ...], DataFrame]:
+    """For each key or relationship that fails, the hashes of its failing keys; those that pass are left out."""
+    found = {(model, column): checks.repeated_hashes(_model(star, model), [column])
+             for model, column in STAGING_KEYS + OTHER_KEYS}
+    found |= {(model, *key): checks.repeated_hashes(star.model(model), key) for model, *key in COMPOSITE_KEYS}
+    found |= {(child, column, parent, parent_column):
+              checks.orphan_hashes(star.model(child), column, star.model(parent), parent_column)
+              for child, column, parent, parent_column in STAGING_RELATIONSHIPS + MART_RELATIONSHIPS}
+    stored = publish_table(_union([hashes.withColumn("rule", F.lit(i)) for i, hashes in enumerate(found.values())]),
+                           f"{shared_work_dir(star.spark, 'suspects')}/hashes")
+    numbers = {row["rule"]: row["count"] for row in stored.groupBy("rule").count().collect()}
+    kept = {}
+    for i, rule in enumerate(found):
+        if i in numbers:
+            hashes = stored.where(F.col("rule") == i).select("_key0")
+            kept[rule] = F.broadcast(hashes) if numbers[i] <= FEW_KEYS else hashes
+    return kept
+
+
 def _row_number(model: str) -> Column:
     return F.col(ROW_NUMBERS[model]) if model in ROW_NUMBERS else F.lit(None).cast("int")
 

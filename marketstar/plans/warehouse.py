@@ -15,8 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.plans import quality
-from marketstar.plans.intermediate import purchases_among
+from marketstar.plans import marts, quality
 from marketstar.plans.star import MODEL_ORDER, StarSchema
 from marketstar.session import shared_work_dir
 from marketstar.sources.stored import publish_table
@@ -36,21 +35,18 @@ def build_marts(star: StarSchema, target_dir: str) -> StarSchema:
     """Publish the views, store the seven marts under ``target_dir`` and return the stored star.
 
     The orders are joined to their person, revenue and review once, and all marts of persons,
-    orders and lines read the result. It is persisted (memory, spilling to disk) for the length
-    of the build; a lost executor only recomputes its blocks from lineage. Grouped models are
-    stored in the shared work folder, where the data tests find them too.
+    orders and lines read the result; one grouping of it gives all that is kept of persons. It is
+    persisted (memory, spilling to disk) for the length of the build; a lost executor only recomputes
+    its blocks from lineage. Grouped models are stored in the shared work folder, where the data
+    tests find them too.
     """
     target, work = target_dir.rstrip("/"), shared_work_dir(star.spark, "models")
-
-    def grouped(models: StarSchema, *names: str) -> dict[str, DataFrame]:
-        return {name: publish_table(models.model(name), f"{work}/{name}") for name in names}
-
-    kept = star.with_models(**grouped(star, *GROUPED_MODELS))
+    kept = star.with_models(**{name: publish_table(star.model(name), f"{work}/{name}") for name in GROUPED_MODELS})
     orders = kept.order_base_with_place.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        building = kept.with_models(order_base=orders, located_orders=orders, purchases=purchases_among(orders))
-        persons = grouped(building, "int_customer_orders")
-        kept, building = kept.with_models(**persons), building.with_models(**persons)
+        persons = marts.models_of_persons(publish_table(marts.persons_among(orders), f"{work}/persons"))
+        building = kept.with_models(order_base=orders, located_orders=orders, **persons)
+        kept = kept.with_models(int_customer_orders=persons["int_customer_orders"])
         for name, kind in MODEL_ORDER:
             if kind == "view":
                 publish_view(kept.model(name), name)

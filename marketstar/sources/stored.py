@@ -20,9 +20,12 @@ def _versions(spark: SparkSession, path: str, inside: str = "") -> list[int]:
 
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the table's next version and return the stored table."""
+    """Store ``df`` as the table's next version and return the stored table.
+
+    Zstandard halves ids made of hexadecimal digits, which Spark's default codec leaves as long as they are.
+    """
     following = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.parquet(f"{path.rstrip('/')}/version={following}")
+    df.write.parquet(f"{path.rstrip('/')}/version={following}", compression="zstd")
     return read_table(df.sparkSession, path)
 
 

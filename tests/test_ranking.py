@@ -52,6 +52,19 @@ def test_group_position_never_sorts_a_whole_group(frame):
     assert re.search(r"windowspecdefinition\(person#\d+, \w+#\d+, placed#\d+ ASC", numbered)
 
 
+def test_group_position_deals_the_rows_out_once(spark, frame):
+    """The rows, their daily counts, the counts by group and those of earlier days: each moves once."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_group_position(frame, "person", "placed", "order_id", "seq")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert plan.count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize(("tiles", "accuracy"), [(1, 10_000), (4, 10_000), (4, 20), (7, 50)])
 def test_tiles_equal_ntile_for_all_keys_at_once(frame, tiles, accuracy):
     got = with_tiles(frame, {"by_v": "v", "by_w": "w"}, "order_id", tiles, accuracy).select("order_id", "by_v", "by_w")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketstar.operators import checks
 from marketstar.plans import intermediate, marts, quality, warehouse
@@ -86,6 +87,50 @@ def test_offending_rows_add_up_to_the_report(spark, odd_star, tmp_path, planted)
         assert [tuple(r)[3:] for r in found["stg_products", "unique", "product_id"]] == [("p1", None, None, 2)]
 
 
+def test_keys_with_equal_hashes_are_told_apart(spark, tmp_path, monkeypatch):
+    """The offending rows stay the same if all keys share their first hash, sent to every task or not."""
+    stored = warehouse.build_marts(StarSchema(spark, with_planted_faults(spark)), str(tmp_path / "marts"))
+    want = sorted(map(str, quality.quality_failures(stored).collect()))
+    digest = checks.key_digest
+    monkeypatch.setattr(checks, "key_digest", lambda *c: [F.lit(7).cast("long").alias("_key0"), digest(*c)[1]])
+    for few in (quality.FEW_KEYS, 0):
+        monkeypatch.setattr(quality, "FEW_KEYS", few)
+        assert sorted(map(str, quality.quality_failures(stored).collect())) == want
+
+
+def test_only_keys_that_fail_are_grouped_as_text(spark, tmp_path, monkeypatch):
+    """Keys that pass are compared by short hashes; the ids themselves, most of a shuffle, stay where they are."""
+    raw = golden_tables(spark)
+    twice = raw["sellers"].unionByName(raw["sellers"].where("seller_id = 's1'"))
+    stored = warehouse.build_marts(StarSchema(spark, raw.with_tables(sellers=twice)), str(tmp_path / "marts"))
+    grouped = []
+    for name in ("repeated_values", "repeated_combinations"):
+        monkeypatch.setattr(checks, name, lambda df, key, f=getattr(checks, name): grouped.append(key) or f(df, key))
+    found = [(r.model_name, r.key_value, r.failing_rows) for r in quality.quality_failures(stored).collect()
+             if r.test_name.startswith("unique")]
+    assert sorted(found) == [("dim_sellers", "s1", 2), ("stg_sellers", "s1", 2)]
+    assert grouped == ["seller_id", "seller_id"]
+
+
+def test_persons_of_a_build_equal_the_models(spark, tmp_path):
+    """Also for persons without purchases and for orders whose customer row, made up here, names no person."""
+    raw, bought = with_planted_faults(spark), dt.datetime(2017, 4, 2)
+    raw = raw.with_tables(
+        order_headers=raw["order_headers"].unionByName(spark.createDataFrame(
+            [("o20", "k20", "delivered", bought, None, None, None, None)], RAW_SCHEMAS["order_headers"])),
+        order_customers=raw["order_customers"].unionByName(spark.createDataFrame(
+            [("k20", None, "01234", "city", "SP")], RAW_SCHEMAS["order_customers"])),
+        order_items=raw["order_items"].unionByName(spark.createDataFrame(
+            [("o20", 1, "p1", "s1", bought, Decimal("5.00"), Decimal("1.00"))], RAW_SCHEMAS["order_items"])))
+    star = StarSchema(spark, raw)
+    stored = warehouse.build_marts(star, str(tmp_path / "marts"))
+    for name in ("int_customer_orders", "dim_customers"):
+        want = star.model(name)
+        assert stored.model(name).dtypes == want.dtypes
+        assert sorted(map(str, stored.model(name).collect())) == sorted(map(str, want.collect()))
+    assert stored.int_customer_orders.where("customer_id IS NULL").count() == 1
+
+
 def stored_marts(spark, folder):
     return {name: read_table(spark, f"{folder}/{name}") for name, kind in MODEL_ORDER if kind == "table"}
 
