op9_neighbours: prepare vectors once and rank only the nearest buckets

Symptom: The nearest-neighbour search spent most of its CPU on preparing the same vectors again and on ranking hash buckets that no query visits.
Evidence: The plan read and grouped each of the two tables twice, once to count and once to search; a profile of one shard showed full sorts and distances over all buckets for each query and table.
Fix: Checkpoint the prepared vectors, test them with built-in array functions, measure distances once for each cell of a projection, and sort only buckets near enough to be visited.
Effect: at 0.6 GB of input CPU 253 -> 199 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13575 -> 6338 s, shuffle 2.01 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.51 GB, longest task 734 -> 312 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 201 -> 173 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketstar.session import checkpoint_root
+
 #: Vectors in one shard, and queries that meet a shard at once.
 SHARD_ROWS, QUERY_ROWS = 20_000, 4_000
 
@@ -36,8 +38,10 @@ RESULT = "query_id long, vec_id long, score double"
 
 def usable(vector: Column) -> Column:
     """Whether a vector is not null, has finite components only, and one that is not zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    infinite = F.lit(float("inf"))
+    least, greatest = F.array_min(vector), F.array_max(vector)  # these skip nulls; NaN is the greatest number
+    finite = ~F.array_contains(vector, infinite) & (greatest < infinite) & (least > -infinite)  # null if one is null
+    return F.coalesce(finite & ((least < 0) | (greatest > 0)), F.lit(False))
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
@@ -53,7 +57,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     length than most take no part. Rows that share an id count as one, with the
     smallest of their vectors. Other columns are ignored.
     """
-    known, asked = _tidy(vectors, id_column, vector_column), _tidy(queries, id_column, vector_column)
+    checkpoint_root(vectors.sparkSession)
+    # Checkpointed, as they are counted first and dealt out afterwards.
+    known, asked = (_tidy(rows, id_column, vector_column).checkpoint() for rows in (vectors, queries))
     length = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, total = (length["size"], length["count"]) if length else (0, 0)
     known, asked = known.where(F.size("vector") == size), asked.where(F.size("vector") == size)
@@ -122,20 +128,30 @@ def _candidates(vectors: np.ndarray, questions: np.ndarray, visits: int) -> np.n
         shift = random.random(PROJECTIONS)
         cells = np.floor(vectors @ directions / WIDTH + shift)
         buckets, bucket, sizes = np.unique(cells, axis=0, return_inverse=True, return_counts=True)
-        order = np.argsort(bucket.ravel(), kind="stable")
-        ends = np.cumsum(sizes)
         places = questions @ directions / WIDTH + shift
-        for number, place in enumerate(places):
-            gap = np.maximum(np.maximum(buckets - place, place - buckets - 1), 0)
-            likely = np.argsort((gap * gap).sum(1), kind="stable")
-            visited = likely[:np.searchsorted(np.cumsum(sizes[likely]), visits) + 1]
+        # Buckets share few cells in each projection, so a question's distance is measured once for each cell.
+        gaps = []
+        for place, column in zip(places.T[:, :, None], buckets.T):
+            cell, held = np.unique(column, return_inverse=True)
+            gaps.append((np.maximum(np.maximum(cell - place, place - cell - 1), 0) ** 2, held))
+        for number in range(len(questions)):
+            distance = sum(gap[number].take(held) for gap, held in gaps)
+            visited = _nearest(distance, max(visits, 1))  # no bucket is empty, so more are never visited
+            visited = visited[:np.searchsorted(np.cumsum(sizes[visited]), visits) + 1]
             mark = np.zeros(len(buckets), bool)
             mark[visited] = True
-            seen[number, order[np.repeat(mark, sizes)]] = True
-        assert ends[-1] == len(vectors)
+            seen[number] |= mark[bucket.ravel()]
     return seen
 
 
+def _nearest(distance: np.ndarray, number: int) -> np.ndarray:
+    """Where the smallest distances are, at least ``number`` of them, in rising order; equal ones stay in place."""
+    near = np.arange(len(distance))
+    if len(distance) > number:
+        near = np.flatnonzero(distance <= np.partition(distance, number - 1)[number - 1])
+    return near[np.argsort(distance[near], kind="stable")]
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 

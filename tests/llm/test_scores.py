@@ -308,6 +308,26 @@ def test_neighbours_are_found_with_ties_and_odd_vectors(spark):
     assert neighbours.search(vectors.where("false"), queries).count() == 0
 
 
+def test_vectors_are_prepared_once_and_odd_ones_left_out(spark):
+    inf, nan = float("inf"), float("nan")
+    data = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, -0.0]), (3, [1.0, nan]), (4, [1.0, inf]), (5, [-inf, 1.0]),
+            (6, [None, 1.0]), (7, [None, None]), (8, []), (9, None), (10, [nan, None]), (11, [inf, None])]
+    vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    kept = vectors.where(neighbours.usable(vectors["embedding"])).collect()
+    assert sorted(row["vec_id"] for row in kept) == [0, 1]
+    found = neighbours.search(vectors, vectors)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, -1.0), (1, 1, 0, -1.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(" not in plan  # rows that share an id were made one before, not again for this result
+
+
+def test_nearest_buckets_come_in_order_with_ties_in_place():
+    distance = np.array([3.0, 1.0, 2.0, 1.0, 2.0, 0.0])
+    order = np.argsort(distance, kind="stable").tolist()
+    assert [neighbours._nearest(distance, n).tolist() for n in (1, 2, 4, 6, 9)] == [
+        order[:1], order[:3], order[:5], order, order]
+
+
 def test_very_long_word_is_merged_in_seconds():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
