@@ -18,17 +18,16 @@ A batch costs work in proportion to the persons it touches:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.plans import quality, rfm
 from marketstar.plans.intermediate import purchases_among
 from marketstar.plans.marts import DEFAULT_CALENDAR, Calendar
 from marketstar.plans.star import StarSchema
-from marketstar.plans.warehouse import GROUPED_MODELS
 from marketstar.session import shared_work_dir
 from marketstar.sources.release import Parts, ReleasedTables
 from marketstar.sources.schemas import RAW_SCHEMAS
@@ -48,6 +47,9 @@ OF_PERSONS = ("dim_customers", "fct_orders", "fct_order_items")
 CHANGED_BY = {"dim_products": {"products", "category_translation"}, "dim_sellers": {"sellers"},
               "fct_order_items": {"products", "category_translation"}}
 
+#: Grouped models that the data tests read, and the raw table that each is made of.
+GROUPED_FROM = {"int_order_revenue": "order_items", "stg_order_reviews": "order_reviews"}
+
 #: Marts that are stored by purchase month.
 BY_MONTH = ("fct_orders", "fct_order_items")
 
@@ -107,9 +109,10 @@ class IncrementalWarehouse:
             return self.tables.write(f"raw_{name}", rows.withColumn(BATCH, F.lit(number)))
 
         # Landed first, so that the query behind a batch runs once, however often its rows are read below.
-        folders = {name: land(name, rows) for name, rows in batch.items()}
+        sums = {name: Observation() for name in batch}
+        folders = {name: land(name, rows.observe(sums[name], *_sums(rows))) for name, rows in batch.items()}
         batch = {name: self.spark.read.parquet(folder).drop(BATCH) for name, folder in folders.items()}
-        known = _fingerprint(batch)
+        known = _fingerprint(batch, sums)
         if known in before.get("batches", {}):
             return self._report(before, {})
         parts = {table: dict(held) for table, held in before.items()}
@@ -124,8 +127,13 @@ class IncrementalWarehouse:
             raw = raw.with_tables(**{name: self._kept(name, raw[name]) for name in REPLACED_BY
                                      if len(parts.get(f"raw_{name}", {})) > 1})
         star = StarSchema(self.spark, raw, self.calendar)
+        for name, source in GROUPED_FROM.items():
+            if source in batch:
+                parts.pop(name, None)
+            if complete and name not in parts:
+                parts[name] = {WHOLE: self.tables.write(name, star.model(name))}
         if complete:
-            star = star.with_models(**{name: self._kept(name, star.model(name)) for name in GROUPED_MODELS})
+            star = star.with_models(**{name: self.tables.read(name, parts) for name in GROUPED_FROM})
         if complete and not before:
             orders = self._kept("placed", star.order_base_with_place)
             building = star.with_models(order_base=orders, located_orders=orders, purchases=purchases_among(orders))
@@ -134,7 +142,8 @@ class IncrementalWarehouse:
         touched = None
         if before and set(OF_PERSONS) & set(self.marts):
             touched = self._touched_persons(parts, batch)
-            theirs = StarSchema(self.spark, self._rows_of(touched, parts), self.calendar)
+            whole = {name: raw[name] for name in REPLACED_BY if complete or len(parts.get(f"raw_{name}", {})) == 1}
+            theirs = StarSchema(self.spark, self._rows_of(touched, parts, whole), self.calendar)
         counts = {}
         for name in self.marts:
             whole = name not in before or CHANGED_BY.get(name, set()) & set(batch)
@@ -156,9 +165,13 @@ class IncrementalWarehouse:
         self.tables.release(parts)
         return self._report(parts, counts)
 
-    def _report(self, parts: Parts, counts: Mapping[str, tuple[int, int]]) -> DataFrame:
-        return self.spark.createDataFrame(
-            [(name, self.tables.read(name, parts).count(), *counts.get(name, (0, 0))) for name in self.marts], CHANGES)
+    def _report(self, parts: Parts, counts: Mapping[str, tuple[int | None, int]]) -> DataFrame:
+        rows = []
+        for name in self.marts:
+            total = self.tables.read(name, parts).count()
+            inserted, changed = counts.get(name, (0, 0))
+            rows.append((name, total, total if inserted is None else inserted, changed))
+        return self.spark.createDataFrame(rows, CHANGES)
 
     def _touched_persons(self, parts: Parts, batch: Mapping[str, DataFrame]) -> DataFrame:
         """The persons, now or before, of every order that the batch brings a row for."""
@@ -174,18 +187,24 @@ class IncrementalWarehouse:
         persons = customers.join(reduce(DataFrame.unionByName, keys), "customer_id", "left_semi")
         return self._kept("persons", persons.select(F.col("customer_unique_id").alias("customer_id")).distinct())
 
-    def _rows_of(self, persons: DataFrame, parts: Parts) -> RawTables:
-        """The raw rows of all orders that these persons have placed, and the whole products."""
-        orders, customers = self._landed("order_headers", parts), self._landed("order_customers", parts)
-        theirs = F.col("customer_unique_id") == persons["customer_id"]
-        keys = customers.join(persons, theirs, "left_semi").select("customer_id").distinct()
-        located = self._kept("customers", self._current(customers.join(keys, "customer_id", "left_semi"),
-                                                         "order_customers", parts)
-                             .join(persons, theirs, "left_semi"))
-        candidates = orders.join(located, "customer_id", "left_semi").select("order_id").distinct()
-        placed = self._kept("orders", self._current(orders.join(candidates, "order_id", "left_semi"),
-                                                       "order_headers", parts)
-                            .join(located, "customer_id", "left_semi"))
+    def _rows_of(self, persons: DataFrame, parts: Parts, whole: Mapping[str, DataFrame]) -> RawTables:
+        """The raw rows of all orders that these persons have placed, and the whole products.
+
+        ``whole`` holds the current rows of tables for which these lie ready. In others, only the keys that
+        were theirs in any batch are brought up to date. Rows without a key are nobody's.
+        """
+        def current(name: str, theirs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            key = REPLACED_BY[name]
+            if name in whole:
+                return theirs(whole[name].where(F.col(key).isNotNull()))
+            landed = self._landed(name, parts)
+            keys = theirs(landed).select(key).distinct()
+            return theirs(self._current(landed.join(keys, key, "left_semi"), name, parts))
+
+        located = self._kept("customers", current("order_customers", lambda rows: rows.join(
+            persons, F.col("customer_unique_id") == persons["customer_id"], "left_semi")))
+        placed = self._kept("orders", current("order_headers", lambda rows: rows.join(
+            located, "customer_id", "left_semi")))
         found = {"order_headers": placed, "order_customers": located}
         for name in ("order_items", "order_reviews"):
             rows = self._current(self._landed(name, parts), name, parts).drop(*UNREAD)
@@ -200,15 +219,16 @@ class IncrementalWarehouse:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def _replace(self, name: str, rows: DataFrame, parts: Parts, persons: DataFrame | None = None) -> tuple[int, int]:
+    def _replace(self, name: str, rows: DataFrame, parts: Parts, persons: DataFrame | None = None) -> tuple[int | None, int]:
         """Put ``rows`` in place of the mart's rows of these persons, or of all its rows.
 
-        Only parts with a difference are written. Returns the numbers of inserted and changed rows.
+        Only parts with a difference are written. Returns the numbers of inserted and changed rows; None
+        stands for all rows of a new mart.
         """
         rows = rows.withColumn(PART, _part_of(name))
         if name not in parts:
             parts[name] = self._written(name, rows)
-            return self.tables.read(name, parts).count(), 0
+            return None, 0
         rows = self._kept(name, rows)
         stored = self.tables.read(name, parts).withColumn(PART, _part_of(name))
         replaced = stored if persons is None else stored.join(persons, "customer_id", "left_semi")
@@ -280,12 +300,22 @@ def _differences(before: DataFrame, after: DataFrame, key: list[str]) -> tuple[i
     return sum(row.inserted for row in found), sum(row.changed for row in found), sorted(different)
 
 
-def _fingerprint(batch: Mapping[str, DataFrame]) -> str:
-    """Digest of the rows of a batch, whatever their order: for each table their number and the sums of two hashes."""
+SUMS = ("number", "sum0", "sum1")
+
+
+def _sums(rows: DataFrame) -> list[Column]:
+    """The number of rows and the sums of two hashes of them, whatever their order.
+
+    They are observed in the tasks that write the rows, where Spark counts each partition once.
+    """
+    hashes = (F.xxhash64(F.lit(salt), *sorted(rows.columns)).cast("decimal(38,0)") for salt in (0, 1))
+    return [column.alias(name) for name, column in zip(SUMS, (F.count(F.lit(1)), *map(F.sum, hashes)))]
+
+
+def _fingerprint(batch: Mapping[str, DataFrame], sums: Mapping[str, Observation]) -> str:
+    """Digest of the rows of a batch, from what was observed of each table (``_sums``)."""
     digest = hashlib.sha256()
     for name in sorted(batch):
-        columns = sorted(batch[name].columns)
-        sums = batch[name].agg(F.count(F.lit(1)), *(
-            F.sum(F.xxhash64(F.lit(salt), *columns).cast("decimal(38,0)")) for salt in (0, 1))).first()
-        digest.update(f"{name} {columns} {tuple(sums)}\n".encode())
+        found = sums[name].get
+        digest.update(f"{name} {sorted(batch[name].columns)} {tuple(found[x] for x in SUMS)}\n".encode())
     return digest.hexdigest()

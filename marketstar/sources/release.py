@@ -61,8 +61,8 @@ class ReleasedTables:
         """
         folder = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
         df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
-        found = self.spark.read.parquet(folder).select(column).distinct().collect()
-        return {str(row[0]): f"{folder}/{column}={row[0]}" for row in found}
+        holders = {file.split("/")[-2] for file in self.spark.read.parquet(folder).inputFiles()}
+        return {holder.removeprefix(f"{column}="): f"{folder}/{holder}" for holder in holders}
 
     def release(self, parts: Mapping[str, Mapping[str, str]]) -> None:
         """Make ``parts`` the current contents of all tables, at once."""

@@ -44,13 +44,22 @@ def test_late_orders_moved_persons_and_new_categories(spark, tmp_path):
 
     store = IncrementalWarehouse(spark, str(tmp_path / "state"))
     store.merge({name: raw[name] for name in RAW_TABLE_NAMES})
+    before = store.tables.parts()
     report = {row.model: tuple(row)[1:] for row in store.merge(batch).collect()}
+    after = store.tables.parts()
+    assert after["stg_order_reviews"] == before["stg_order_reviews"]  # the batch has no reviews
+    assert after["int_order_revenue"] != before["int_order_revenue"]
+    assert contents(store.mart("int_order_revenue")) == contents(full.int_order_revenue)
     for name in MART_KEYS:
         assert contents(store.mart(name)) == contents(full.model(name)), name
     assert report["fct_orders"] == (9, 1, 5)  # o1 is no first order any more; o2, o4, o7 and o8 change too
     assert report["dim_date"] == (1096, 0, 0)
     assert report["dim_products"] == (3, 0, 1)
 
+    some = IncrementalWarehouse(spark, str(tmp_path / "state"), marts=["dim_sellers"])
+    some.merge({"order_items": batch["order_items"].where("order_id = 'o2'")})
+    assert "int_order_revenue" not in some.tables.parts()  # out of date, and made again when it is next read
+
 
 def test_only_changed_months_are_written(spark, tmp_path):
     raw = golden_tables(spark)
